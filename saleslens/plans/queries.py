@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleslens.operators import approx as _approx
 from saleslens.operators import cleaning as _cleaning
 from saleslens.operators import features as _features
+from saleslens.operators import forecast as _forecast
 from saleslens.operators import profiling as _profiling
 from saleslens.operators import reports as _reports
-from saleslens.plans.staging import cleaned_lines, parsed_lines
-from saleslens.sources.tables import read_order_lines
+from saleslens.operators import rfm as _rfm
+from saleslens.operators import slices as _slices
+from saleslens.operators import stats as _stats
+from saleslens.plans.staging import cleaned_lines, customer_table, parsed_lines
+from saleslens.sources.tables import read_order_lines, read_slice_requests
 
 # --- raw order lines: profiling and single cleaning steps -------------------
 
@@ -192,3 +197,156 @@ def worst_loss_lines_per_region(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports.rolling_revenue(cleaned_lines(spark, data_dir), 3)
+
+
+# --- exploratory statistics --------------------------------------------------
+
+
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.monthly_totals(cleaned_lines(spark, data_dir))
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.histogram(cleaned_lines(spark, data_dir))
+
+
+def histogram_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.histogram_by_category(cleaned_lines(spark, data_dir))
+
+
+def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.density_curve(cleaned_lines(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.correlation_matrix(cleaned_lines(spark, data_dir))
+
+
+def correlation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.correlation_by_region(cleaned_lines(spark, data_dir))
+
+
+def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.category_totals(cleaned_lines(spark, data_dir))
+
+
+def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.region_totals(cleaned_lines(spark, data_dir))
+
+
+def sample_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stats.sample_lines(cleaned_lines(spark, data_dir), 1000, 42)
+
+
+# --- customer segmentation ---------------------------------------------------
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rfm.rfm_metrics(cleaned_lines(spark, data_dir))
+
+
+def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _rfm.recency_score(_rfm.rfm_metrics(cleaned_lines(spark, data_dir)))
+    return scored.select("customer_id", "recency", "r_score")
+
+
+def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _rfm.frequency_score(_rfm.rfm_metrics(cleaned_lines(spark, data_dir)))
+    return scored.select("customer_id", "frequency", "f_score")
+
+
+def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = _rfm.monetary_score(_rfm.rfm_metrics(cleaned_lines(spark, data_dir)))
+    return scored.select("customer_id", "monetary", "m_score")
+
+
+def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rfm.rfm_segment_counts(customer_table(spark, data_dir))
+
+
+def rfm_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rfm.rfm_segment_revenue(customer_table(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rfm.approx_rfm_scores(cleaned_lines(spark, data_dir))
+
+
+# --- dashboard slices ----------------------------------------------------------
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.filter_options(cleaned_lines(spark, data_dir))
+
+
+def filter_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.filter_sales(cleaned_lines(spark, data_dir))
+
+
+def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_kpis(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def slice_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_monthly_sales(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def slice_state_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_state_profit(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def slice_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_category_totals(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def slice_discount_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_discount_points(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def discount_profit_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.discount_profit_trend(_slices.filter_sales(cleaned_lines(spark, data_dir)))
+
+
+def slice_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_top_products(_slices.filter_sales(cleaned_lines(spark, data_dir)), 10)
+
+
+def slice_kpis_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_kpis_per_request(
+        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir)
+    )
+
+
+def slice_monthly_sales_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_monthly_sales_per_request(
+        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir)
+    )
+
+
+def slice_top_products_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_top_products_per_request(
+        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir), 10
+    )
+
+
+# --- estimates and forecast ------------------------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_distinct_customers_by_month(cleaned_lines(spark, data_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_sales_quantiles(cleaned_lines(spark, data_dir))
+
+
+def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_median_impute(read_order_lines(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx.approx_top_products(cleaned_lines(spark, data_dir), 10)
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecast.monthly_revenue_forecast(cleaned_lines(spark, data_dir), 6)

@@ -35,3 +35,13 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled, deduplicated and parsed lines of a folder, before features
     (the raw columns of the staged cleaned lines)."""
     return cleaned_lines(spark, data_dir).select(*RAW_COLUMNS)
+
+
+def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored customer table (RFM metrics, scores, segment) of a folder,
+    staged like the cleaned lines."""
+    from saleslens.operators.rfm import rfm_segments
+
+    path = table_path(data_dir, "order_lines")
+    key = ("customer_table", path, input_fingerprint(spark, path))
+    return stage(spark, key, lambda: rfm_segments(cleaned_lines(spark, data_dir)))
