@@ -19,8 +19,21 @@ from saleslens.operators import reports as _reports
 from saleslens.operators import rfm as _rfm
 from saleslens.operators import slices as _slices
 from saleslens.operators import stats as _stats
+from saleslens.plans import jobs as _jobs
 from saleslens.plans.staging import cleaned_lines, customer_table, parsed_lines
-from saleslens.sources.tables import read_order_lines, read_slice_requests
+from saleslens.sources.tables import (
+    read_order_lines,
+    read_slice_requests,
+    read_workbook_files,
+    table_path,
+)
+from saleslens.workspace import fresh_path, input_fingerprint, work_path
+
+
+def _output_dir(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
+    """Stable output folder of a job for one input table."""
+    fp = input_fingerprint(spark, table_path(data_dir, table))
+    return work_path(spark, "outputs", job, fp)
 
 # --- raw order lines: profiling and single cleaning steps -------------------
 
@@ -350,3 +363,45 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast.monthly_revenue_forecast(cleaned_lines(spark, data_dir), 6)
+
+
+# --- jobs ------------------------------------------------------------------------
+
+
+def clean_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _output_dir(spark, data_dir, "order_lines", "clean_sales_export")
+    return _jobs.clean_sales_export(spark, read_order_lines(spark, data_dir), out).output
+
+
+def workbook_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _jobs.workbook_folder_ingest(read_workbook_files(spark, data_dir))
+
+
+def clean_workbooks_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _output_dir(spark, data_dir, "workbook_files", "clean_workbooks_export")
+    return _jobs.clean_workbooks_export(spark, read_workbook_files(spark, data_dir), out).output
+
+
+def customer_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _output_dir(spark, data_dir, "order_lines", "customer_segmentation_job")
+    return _jobs.customer_segmentation_job(spark, cleaned_lines(spark, data_dir), out).output
+
+
+def exploratory_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _jobs.exploratory_stats_job(cleaned_lines(spark, data_dir)).output
+
+
+def sales_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    location = _output_dir(spark, data_dir, "order_lines", "sales_table")
+    return _jobs.sales_table_load(spark, cleaned_lines(spark, data_dir), location).output
+
+
+def sales_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    location = _output_dir(spark, data_dir, "order_lines", "sales_table")
+    table = _jobs.sales_table_load(spark, cleaned_lines(spark, data_dir), location).output
+    return _jobs.sales_reports_refresh(table).output
+
+
+def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_path(spark, "csv_roundtrip")
+    return _jobs.cleaned_csv_roundtrip(spark, cleaned_lines(spark, data_dir), path)
