@@ -163,3 +163,32 @@ def approx_rfm_scores(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
         segment_label().alias("rfm_segment"),
     )
+
+
+# DuckDB statement of the customer metrics over a view named cleaned_lines.
+RFM_METRICS_SQL = """
+SELECT customer_id,
+       CAST(date_diff('day', max(order_date),
+            (SELECT max(order_date) FROM cleaned_lines) + INTERVAL 1 DAY) AS INTEGER) AS recency,
+       count(DISTINCT order_id) AS frequency,
+       coalesce(sum(sales), 0) AS monetary
+FROM cleaned_lines GROUP BY customer_id
+"""
+
+# Quintile scores by the rank rule, for checking the distributed ranks.
+RFM_SCORES_SQL = """
+SELECT customer_id, recency, frequency, monetary,
+       CAST(6 - CASE WHEN n_r <= 1 THEN 1
+                     ELSE greatest(1, ceil(5.0 * (rank_r - 1) / (n_r - 1))) END AS INTEGER) AS r_score,
+       CAST(CASE WHEN n_f <= 1 THEN 1
+                 ELSE greatest(1, ceil(5.0 * (pos_f - 1) / (n_f - 1))) END AS INTEGER) AS f_score,
+       CAST(CASE WHEN n_m <= 1 THEN 1
+                 ELSE greatest(1, ceil(5.0 * (rank_m - 1) / (n_m - 1))) END AS INTEGER) AS m_score
+FROM (
+  SELECT *,
+         rank() OVER (ORDER BY recency) AS rank_r, count(recency) OVER () AS n_r,
+         row_number() OVER (ORDER BY frequency, customer_id) AS pos_f, count(*) OVER () AS n_f,
+         rank() OVER (ORDER BY monetary) AS rank_m, count(monetary) OVER () AS n_m
+  FROM (""" + RFM_METRICS_SQL + """) m
+) r
+"""

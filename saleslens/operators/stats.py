@@ -2,9 +2,8 @@
 
 Groupings follow the exploratory tools: a null key is left out and an
 all-null sum is 0. Distribution statistics are single aggregation passes
-whose per-column parameters (minimum, maximum, bandwidth) are joined in
-from a small statistics table on the column name, so nothing is collected
-on the driver and no step pairs every row with every bin or grid point.
+whose per-column parameters (minimum, maximum, bandwidth) come from a small
+statistics table, so no step pairs every row with every bin.
 """
 
 from __future__ import annotations
@@ -108,45 +107,82 @@ def histogram_by_category(df: DataFrame, cols=("sales", "profit"), bins: int = 5
     return _histogram(df.where(F.col("category").isNotNull()), cols, bins, ["category"])
 
 
+def _kernel_sums(params: dict, points: int):
+    """Per Arrow batch of (column_name, value, wt): the weighted Gaussian
+    kernel sums at every grid point, as (column_name, point, s) rows."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc: dict[str, np.ndarray] = {}
+        for pdf in batches:
+            for name, grp in pdf.groupby("column_name", sort=False):
+                p = params[name]
+                grid = p["lo"] + np.arange(points) * p["step"]
+                v = grp["value"].to_numpy(dtype="float64")
+                w = grp["wt"].to_numpy(dtype="float64")
+                total = acc.setdefault(name, np.zeros(points))
+                for start in range(0, len(v), 4096):
+                    z = (grid[None, :] - v[start:start + 4096, None]) / p["h"]
+                    total += np.exp(-0.5 * z * z).T @ w[start:start + 4096]
+        rows = [(name, j + 1, float(t)) for name, tot in acc.items() for j, t in enumerate(tot)]
+        yield pd.DataFrame(rows, columns=["column_name", "point", "s"])
+
+    return run
+
+
 def density_curve(
     df: DataFrame, cols=("sales", "profit"), points: int = 200, bins: int = 50
 ) -> DataFrame:
-    """Gaussian kernel density (Scott's bandwidth) on an evenly spaced grid
-    from minimum to maximum, and the density scaled to histogram counts.
-
-    Equal values are collapsed with their count first; the grid points are
-    evaluated as ``points`` sum aggregates in one pass (partial aggregation
-    keeps the shuffle to one row per column per task), then unpivoted.
+    """Gaussian kernel density (Scott's bandwidth h = sd * n^(-1/5)) on
+    ``points`` evenly spaced grid points from minimum to maximum, and the
+    density scaled to histogram counts (n * bin width). Columns with zero
+    variance or fewer than two values give no rows.
+
+    Equal values are collapsed with their count first. Each task then adds
+    its values' kernel terms at all grid points with vectorised NumPy over
+    Arrow batches (rows x grid in blocks), emitting one partial sum per grid
+    point; a grouped sum combines the tasks. Only the per-column parameters
+    (four numbers each) reach the driver.
     """
+    spark = df.sparkSession
     long = _long(df, cols, [])
-    weighted = long.groupBy("column_name", "value").agg(F.count("*").alias("wt"))
-    params = long.groupBy("column_name").agg(
+    stats_rows = long.groupBy("column_name").agg(
         F.count("*").alias("n"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
-    ).where((F.col("n") >= 2) & (F.col("sd") > 0))
-    params = params.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)) \
-                   .withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1))
-    joined = weighted.join(F.broadcast(params), "column_name")
-    sums = []
-    for j in range(points):
-        x = F.col("lo") + F.lit(j) * F.col("step")
-        z = (x - F.col("value")) / F.col("h")
-        sums.append(F.sum(F.exp(-0.5 * z * z) * F.col("wt")).alias(f"k{j}"))
-    agg = joined.groupBy("column_name", "n", "h", "lo", "hi", "step").agg(*sums)
+    ).collect()
+    params = {}
+    for r in stats_rows:
+        if r["n"] >= 2 and r["sd"] is not None and r["sd"] > 0:
+            params[r["column_name"]] = {
+                "n": r["n"], "lo": r["lo"], "hi": r["hi"],
+                "h": r["sd"] * r["n"] ** -0.2, "step": (r["hi"] - r["lo"]) / (points - 1),
+            }
+    schema = "column_name string, point int, x double, density double, scaled_count double"
+    if not params:
+        return spark.createDataFrame([], schema)
+    weighted = (
+        long.where(F.col("column_name").isin(list(params)))
+        .groupBy("column_name", "value").agg(F.count("*").cast("double").alias("wt"))
+    )
+    partial = weighted.mapInPandas(
+        _kernel_sums(params, points), "column_name string, point int, s double"
+    )
+    sums = partial.groupBy("column_name", "point").agg(F.sum("s").alias("s"))
+    meta = spark.createDataFrame(
+        [(k, float(v["n"]), v["lo"], v["hi"], v["h"], v["step"]) for k, v in params.items()],
+        "column_name string, n double, lo double, hi double, h double, step double",
+    )
     norm = 1.0 / math.sqrt(2 * math.pi)
-    entries = F.array(*[
-        F.struct(F.lit(j + 1).alias("point"), F.col(f"k{j}").alias("s")) for j in range(points)
-    ])
-    out = agg.select(
-        "column_name", "n", "h", "lo", "hi", "step", F.explode(entries).alias("e")
-    ).select(
+    out = sums.join(F.broadcast(meta), "column_name").select(
         "column_name",
-        F.col("e.point").cast("int").alias("point"),
-        (F.col("lo") + (F.col("e.point") - 1) * F.col("step")).alias("x"),
-        (F.col("e.s") * norm / (F.col("n") * F.col("h"))).alias("density"),
-        F.col("n"), F.col("hi"), F.col("lo"),
+        "point",
+        (F.col("lo") + (F.col("point") - 1) * F.col("step")).alias("x"),
+        (F.col("s") * norm / (F.col("n") * F.col("h"))).alias("density"),
+        "n", "hi", "lo",
     )
     return out.select(
         "column_name", "point", "x", "density",
@@ -216,3 +252,27 @@ def sample_lines(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
         .limit(n)
         .select("row_id", "discount", "profit", "category")
     )
+
+
+# DuckDB statements over a view named cleaned_lines, used to check the
+# grouped totals.
+MONTHLY_TOTALS_SQL = """
+SELECT order_yearmonth, coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit
+FROM cleaned_lines WHERE order_yearmonth IS NOT NULL GROUP BY order_yearmonth
+"""
+
+CATEGORY_TOTALS_SQL = """
+SELECT category, coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit
+FROM cleaned_lines WHERE category IS NOT NULL GROUP BY category
+"""
+
+REGION_TOTALS_SQL = """
+SELECT region, coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit
+FROM cleaned_lines WHERE region IS NOT NULL GROUP BY region
+"""
+
+STATS_SQL = {
+    "monthly_totals": MONTHLY_TOTALS_SQL,
+    "category_totals": CATEGORY_TOTALS_SQL,
+    "region_totals": REGION_TOTALS_SQL,
+}

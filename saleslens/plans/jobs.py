@@ -52,19 +52,22 @@ def _export_cleaned(spark: SparkSession, cleaned: DataFrame, export_dir: str) ->
     )
 
 
-def clean_sales_export(spark: SparkSession, raw: DataFrame, export_dir: str) -> JobResult:
+def clean_sales_export(
+    spark: SparkSession, raw: DataFrame, export_dir: str, cleaned: DataFrame | None = None
+) -> JobResult:
     """Profile raw lines, count exact copies, clean, derive features, validate
-    and export the cleaned lines as CSV plus a text summary."""
+    and export the cleaned lines as CSV plus a text summary. ``cleaned`` may
+    pass lines already cleaned from ``raw`` (a staged copy) to reuse them."""
     profile = profiling.profile_table(raw)
     missing = profiling.missing_value_report(raw)
     copies = cleaning.count_duplicates(raw)
     write_csv(profile, f"{export_dir}/profile")
     write_csv(missing, f"{export_dir}/missing_values")
     write_csv(copies, f"{export_dir}/duplicates")
-    cleaned = clean_sales(raw)
-    staged = f"{export_dir}/cleaned_parquet"
-    cleaned.write.mode("overwrite").parquet(staged)
-    cleaned = spark.read.parquet(staged)
+    if cleaned is None:
+        staged = f"{export_dir}/cleaned_parquet"
+        clean_sales(raw).write.mode("overwrite").parquet(staged)
+        cleaned = spark.read.parquet(staged)
     result = _export_cleaned(spark, cleaned, export_dir)
     result.reports.update({"profile": profile, "missing_values": missing, "duplicates": copies})
     return result

@@ -370,7 +370,8 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _output_dir(spark, data_dir, "order_lines", "clean_sales_export")
-    return _jobs.clean_sales_export(spark, read_order_lines(spark, data_dir), out).output
+    raw = read_order_lines(spark, data_dir)
+    return _jobs.clean_sales_export(spark, raw, out, cleaned_lines(spark, data_dir)).output
 
 
 def workbook_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,18 +46,19 @@ def _key(row):
                  for v in row)
 
 
-def _close(a, b, rel):
+def _close(a, b, rel, abs_tol=0.0):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         if a == "NaN" or b == "NaN":
             return a == b
         a, b = float(a), float(b)
-        return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
+        return abs(a - b) <= max(rel * max(1.0, abs(a), abs(b)), abs_tol)
     return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-6, ordered=False):
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-6, ordered=False,
+                     abs_tol: float = 0.0):
     names, drows = duck_rows(data_dir, sql)
     srows = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     drows = [tuple(_norm(v) for v in r) for r in drows]
@@ -67,5 +68,5 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-6, order
         srows.sort(key=_key)
         drows.sort(key=_key)
     bad = [(s, d) for s, d in zip(srows, drows)
-           if not all(_close(a, b, rel) for a, b in zip(s, d))]
+           if not all(_close(a, b, rel, abs_tol) for a, b in zip(s, d))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
