@@ -213,7 +213,11 @@ def competition_rank(
     Equal values are first collapsed to one row with their count (partial
     aggregation absorbs hot values), the distinct values are ranked with
     ``exclusive_prefix_sum``, and the ranks are joined back on the value.
+    The input is checkpointed first: a floating-point sum recomputed in two
+    branches can differ in its last bit, and the join must see one value.
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     counts = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(value_col)
