@@ -385,14 +385,14 @@ def worst_loss_lines(df: DataFrame, k: int = 20) -> DataFrame:
 
 
 def worst_loss_lines_per_region(df: DataFrame, k: int = 20) -> DataFrame:
-    """The k largest single-line losses within each region. The per-region
-    top-k is salted, so a region holding most lines is still split over many
-    tasks."""
+    """The k largest single-line losses within each region. Spark applies a
+    partial group limit before the shuffle, so even a region holding most
+    lines sends at most k rows per task to its final ranking."""
     losses = df.where(F.col("profit") < 0).withColumn("_p2", round_half_up("profit"))
     ranked = top_k_per_group(
         losses, ["region"],
         [F.col("_p2").asc(), F.col("row_id").asc(), F.col("ingested_at").asc()],
-        k, "loss_rank", salt_buckets=64,
+        k, "loss_rank",
     )
     return ranked.select(
         "region", "loss_rank", "row_id", "order_id", "customer_name", "category",

@@ -13,6 +13,7 @@ def top_k_per_group(
     k: int,
     rank_col: str,
     salt_buckets: int | None = None,
+    salt_cols: list[str] | None = None,
 ) -> DataFrame:
     """The first k rows of each group in ``order``, numbered 1..k in
     ``rank_col``.
@@ -20,12 +21,14 @@ def top_k_per_group(
     A ``row_number() <= k`` filter lets Spark plan a partial group limit
     before the shuffle, so each task forwards at most k rows per group. With
     ``salt_buckets`` the rows of a group are first spread over that many
-    salted sub-groups (hash of the whole row) that each keep their own top k,
+    salted sub-groups (hash of ``salt_cols``, default the whole row) that
+    each keep their own top k,
     so even a group holding most rows is sorted by many tasks; the final
     ranking then sees at most ``k * salt_buckets`` rows per group.
     """
     if salt_buckets and salt_buckets > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)]),
+                      F.lit(salt_buckets))
         w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
         df = (
             df.withColumn("_salt", salt)
