@@ -80,7 +80,7 @@ def check_constraints(df: DataFrame) -> DataFrame:
     checks = [
         ("row_id", "not_null", None, F.count_if(F.col("row_id").isNull())),
         ("row_id", "unique", None,
-         F.count(F.col("row_id")) - F.countDistinct("row_id")),
+         F.count(F.lit(1)) - F.countDistinct("row_id")),
     ]
     for c, width in TEXT_WIDTHS.items():
         if c in df.columns:

@@ -175,10 +175,13 @@ def merge_additive(
         merged = j.select(*cols)
     else:
         merged = delta.withColumnRenamed("_batch", "last_batch")
+    # Aggregate tables are bounded by the calendar (months, or days x
+    # regions), so each rewrite goes out as one file per partition.
     staged = fresh_path(spark, "stream_merge")
-    merged.write.parquet(staged)
+    merged.coalesce(1).write.parquet(staged)
     (
         spark.read.parquet(staged)
+        .repartition(partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
