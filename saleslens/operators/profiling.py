@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from saleslens.operators.cleaning import missing_flags
 from saleslens.schema import DECIMAL_LIMITS, TEXT_WIDTHS
@@ -103,5 +102,10 @@ def check_constraints(df: DataFrame) -> DataFrame:
     return agg.select(F.explode(entries).alias("e")).select("e.*")
 
 
-def cast_to_sql_type(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    return df.select(*[F.col(c).cast(types[c]) if c in types else F.col(c) for c in df.columns])
+# DuckDB statement over the raw order_lines view, used to check count_duplicates.
+COUNT_DUPLICATES_SQL = """
+SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines) d)
+         AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines) d) AS duplicate_rows
+FROM order_lines
+"""

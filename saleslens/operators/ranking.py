@@ -18,8 +18,6 @@ module provides two exact replacements:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,10 +227,3 @@ def competition_rank(
     if distinct_values <= BROADCAST_RANK_ROWS:
         table = F.broadcast(table)
     return df.join(table, on=value_col, how="left"), n
-
-
-def position_bins(n: int, q: int = 5) -> list[int]:
-    """Bin of each rank 1..n under the quantile-bin rule (for small checks)."""
-    if n <= 1:
-        return [1] * n
-    return [max(1, math.ceil(q * (r - 1) / (n - 1))) for r in range(1, n + 1)]

@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 from saleslens.functions.expressions import quintile_bin
 from saleslens.operators.ranking import competition_rank, row_position
 
-SEGMENT_RULES = """Champions: r, f and m all at least 4
-Loyal Customers: f at least 4 and m at least 3
-Promising: r at least 4 and f at least 2
-At Risk: r at most 2 and f at least 3
-Hibernating: r at most 2 and f at most 2
-Need Attention: otherwise"""
-
-
 def rfm_metrics(df: DataFrame) -> DataFrame:
     """recency (days before the day after the latest order date, at least 1),
     frequency (distinct orders) and monetary (total sales) per customer."""

@@ -278,3 +278,60 @@ def slice_top_products_per_request(
     return req_sel.join(top, "sel_id").select(
         "request_id", "product_rank", "product_name", "sales", "profit", "quantity"
     )
+
+
+# DuckDB statements of the slice figures with no selection (every line), over
+# a view named cleaned_lines; used to check the queries.
+SLICE_KPIS_SQL = """
+SELECT coalesce(sum(sales), 0) AS total_sales, coalesce(sum(profit), 0) AS total_profit,
+       CASE WHEN coalesce(sum(sales), 0) = 0 THEN 0
+            ELSE coalesce(sum(profit), 0) / sum(sales) * 100 END AS profit_margin_pct,
+       count(DISTINCT order_id) AS orders, avg(discount) * 100 AS avg_discount_pct
+FROM cleaned_lines
+"""
+
+SLICE_MONTHLY_SALES_SQL = """
+SELECT order_yearmonth, coalesce(sum(sales), 0) AS sales
+FROM cleaned_lines WHERE order_yearmonth IS NOT NULL GROUP BY order_yearmonth
+"""
+
+SLICE_STATE_PROFIT_SQL = """
+SELECT state, coalesce(sum(profit), 0) AS profit
+FROM cleaned_lines WHERE state IS NOT NULL GROUP BY state
+"""
+
+SLICE_CATEGORY_TOTALS_SQL = """
+SELECT category, coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit
+FROM cleaned_lines WHERE category IS NOT NULL GROUP BY category
+"""
+
+SLICE_TOP_PRODUCTS_SQL = """
+SELECT product_name, coalesce(sum(sales), 0) AS sales, coalesce(sum(profit), 0) AS profit,
+       coalesce(sum(quantity), 0) AS quantity
+FROM cleaned_lines WHERE product_name IS NOT NULL GROUP BY product_name
+ORDER BY sales DESC, product_name LIMIT 10
+"""
+
+FILTER_OPTIONS_SQL = """
+SELECT dimension, value, first_row_id,
+       CAST(rank() OVER (PARTITION BY dimension ORDER BY first_row_id) AS INTEGER) AS position
+FROM (SELECT 'region' AS dimension, region AS value, min(row_id) AS first_row_id
+      FROM cleaned_lines WHERE region IS NOT NULL GROUP BY region
+      UNION ALL
+      SELECT 'category', category, min(row_id) FROM cleaned_lines
+      WHERE category IS NOT NULL GROUP BY category) f
+"""
+
+SLICE_DISCOUNT_POINTS_SQL = """
+SELECT row_id, discount, profit, category, product_name FROM cleaned_lines
+"""
+
+SLICE_SQL = {
+    "slice_kpis": SLICE_KPIS_SQL,
+    "slice_monthly_sales": SLICE_MONTHLY_SALES_SQL,
+    "slice_state_profit": SLICE_STATE_PROFIT_SQL,
+    "slice_category_totals": SLICE_CATEGORY_TOTALS_SQL,
+    "slice_top_products": SLICE_TOP_PRODUCTS_SQL,
+    "slice_discount_points": SLICE_DISCOUNT_POINTS_SQL,
+    "filter_options": FILTER_OPTIONS_SQL,
+}
