@@ -2,9 +2,10 @@
 
 Jobs that must cut lineage (stable range partitions for exact ranks) or that
 reuse one cleaned table across many reports write into the shared folder
-named by the session's ``spark.checkpoint.dir``. That folder must be visible
-to every executor (HDFS, object store, NFS); the library never falls back to
-a machine-local temporary folder.
+named by the session's ``spark.checkpoint.dir`` (or, when unset, a folder in
+the session's SQL warehouse). That folder must be visible to every executor
+(HDFS, object store, NFS); the library never uses a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
@@ -21,17 +22,21 @@ _staged: dict[tuple, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering it with the Spark context
-    when only the configuration names it."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``), registered
+    with the Spark context when only the configuration names it.
+
+    A session that names none gets a folder below its SQL warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on storage shared by
+    all executors because managed tables live there.
+    """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = warehouse.rstrip("/") + "/_saleslens_checkpoints"
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
