@@ -1,4 +1,4 @@
--- Cleaned lines of the order_lines table, written for DuckDB: the reference
+-- Cleaned lines of the order_lines table, written for DuckDB: an independent
 -- statement of what clean_sales computes (fill with exact medians and modes
 -- over all raw rows, drop exact copies, parse dates and numbers, postal code
 -- to text, then the twelve derived columns).

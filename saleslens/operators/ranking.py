@@ -111,7 +111,7 @@ def exact_order_statistics(
                         nxt[(c, k)] = [r["lo"], r["hi"], below + acc, r["n"]]
                     break
                 acc += r["n"]
-            else:  # pragma: no cover - counts always cover the rank
+            else:
                 raise RuntimeError(f"selection lost rank {k} of {c}")
         probes = nxt
     return sizes, result

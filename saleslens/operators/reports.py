@@ -586,7 +586,44 @@ FROM cleaned_lines WHERE profit < 0
 ORDER BY round(profit, 2), row_id, ingested_at LIMIT 20
 """
 
+YOY_GROWTH_BY_CATEGORY_SQL = """
+SELECT category, order_year, annual_revenue, annual_profit, total_orders,
+       lag(annual_revenue) OVER w AS prev_year_revenue,
+       round((annual_revenue - lag(annual_revenue) OVER w)
+             / nullif(lag(annual_revenue) OVER w, 0) * 100, 2) AS revenue_growth_yoy_pct,
+       round((annual_profit - lag(annual_profit) OVER w)
+             / nullif(lag(annual_profit) OVER w, 0) * 100, 2) AS profit_growth_yoy_pct
+FROM (SELECT category, order_year, round(sum(sales), 2) AS annual_revenue,
+             round(sum(profit), 2) AS annual_profit, count(DISTINCT order_id) AS total_orders
+      FROM cleaned_lines GROUP BY category, order_year) y
+WINDOW w AS (PARTITION BY category ORDER BY order_year NULLS LAST)
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category, product_rank, product_name, sub_category, revenue, profit, units_sold
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST,
+                     product_name NULLS LAST, sub_category NULLS LAST) AS INTEGER) AS product_rank
+      FROM (SELECT category, product_name, sub_category, round(sum(sales), 2) AS revenue,
+                   round(sum(profit), 2) AS profit, CAST(sum(quantity) AS DOUBLE) AS units_sold
+            FROM cleaned_lines GROUP BY category, product_name, sub_category) g) r
+WHERE product_rank <= 10
+"""
+
+WORST_LOSS_LINES_PER_REGION_SQL = """
+SELECT region, loss_rank, row_id, order_id, customer_name, category, revenue, profit, discount,
+       profit_margin_pct
+FROM (SELECT region, row_id, order_id, customer_name, category, round(sales, 2) AS revenue,
+             round(profit, 2) AS profit, discount, round(profit_margin, 2) AS profit_margin_pct,
+             CAST(row_number() OVER (PARTITION BY region ORDER BY round(profit, 2), row_id,
+                                     ingested_at) AS INTEGER) AS loss_rank
+      FROM cleaned_lines WHERE profit < 0) r
+WHERE loss_rank <= 20
+"""
+
 REPORT_SQL = {
+    "yoy_growth_by_category": YOY_GROWTH_BY_CATEGORY_SQL,
+    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+    "worst_loss_lines_per_region": WORST_LOSS_LINES_PER_REGION_SQL,
     "executive_summary": EXECUTIVE_SUMMARY_SQL,
     "monthly_sales_trend": MONTHLY_SALES_TREND_SQL,
     "yoy_growth": YOY_GROWTH_SQL,
