@@ -11,7 +11,6 @@ folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 
@@ -88,7 +87,13 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_parent(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(os.path.dirname(p), exist_ok=True)
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """Write an intermediate result once to the work folder and return a scan
+    of it: later steps neither recompute it nor depend on the executors that
+    made it, and joins see its real size. The copy goes when the session ends."""
+    spark = df.sparkSession
+    path = fresh_path(spark, kind)
+    df.write.mode("errorifexists").parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
