@@ -90,3 +90,27 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, lower: bool = False) -> tu
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     return Rolling(data).of(start, end), np.searchsorted(starts, start, "right") - 1
+
+
+def packed(to: np.ndarray, n: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal entries to ``n`` parts: one row per part, with its number in
+    ``part`` and each column's values as bytes. Millions of small entries then
+    pass through a shuffle as a few rows."""
+    order = np.argsort(to.astype(np.uint16) if n < 1 << 16 else to, kind="stable")
+    ends = np.cumsum(np.bincount(to, minlength=n))
+    used = np.flatnonzero(np.diff(ends, prepend=0))
+    cuts = [(ends[i - 1] if i else 0, ends[i]) for i in used]
+    out = {"part": pa.array(used, pa.int64())}
+    for name, values in columns.items():
+        values = values[order]
+        out[name] = pa.array([values[a:b].tobytes() for a, b in cuts], pa.binary())
+    return pa.record_batch(out)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], **dtypes: type) -> list[np.ndarray]:
+    """All entries of a partition of packed rows, as one array a column."""
+    held: list[list[bytes]] = [[] for _ in dtypes]
+    for batch in batches:
+        for rows, name in zip(held, dtypes, strict=True):
+            rows += batch[name].to_pylist()
+    return [np.frombuffer(b"".join(rows), dtype) for rows, dtype in zip(held, dtypes.values(), strict=True)]
