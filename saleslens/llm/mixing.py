@@ -90,22 +90,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: each as often as the mix takes it whole, and
-    the one at each source's cut once more with only its first words."""
+    """The documents of the mix, with the columns of ``docs``: each as often as
+    the mix takes it whole, and the one at each source's cut once more with
+    only its first words. Documents of which the mix takes nothing go."""
     takes = (mix_sources(docs, **options).where("taken > 0")
-             .groupBy("doc_id", F.col("source").alias("take_source"), "size").agg(
-                 F.min("taken").alias("taken"), F.max("taken").alias("most_taken")))
-    rows = docs.withColumn("take_size", _size(F.col("text"))).withColumnRenamed("doc_id", "own_id")
-    same = (F.col("own_id").eqNullSafe(F.col("doc_id")) & F.col("source").eqNullSafe(F.col("take_source"))
-            & (F.col("take_size") == F.col("size")))
-    whole = F.floor(F.col("most_taken") / F.col("size")).cast("int")
-    part = (F.col("most_taken") % F.col("size")).cast("int")
-    texts = F.concat(F.array_repeat("text", whole),
+             .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
+             .agg(F.max("taken").alias("_taken")))
+    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+            & (_size(F.col("text")) == F.col("_size")))
+    part = (F.col("_taken") % F.col("_size")).cast("int")
+    texts = F.concat(F.array_repeat("text", F.floor(F.col("_taken") / F.col("_size")).cast("int")),
                      F.when(part > 0, F.array(F.array_join(F.slice(words(F.col("text")), 1, part), " ")))
                      .otherwise(F.array().cast("array<string>")))
-    out = rows.join(takes, same).withColumn("text", F.explode(texts)).withColumn(
-        "n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    return docs.join(takes, same).withColumn("text", F.explode(texts)).select(*docs.columns)
 
 
 def document_mix(spark, data_dir: str) -> DataFrame:
