@@ -2,15 +2,15 @@
 
 Jobs that must cut lineage (stable range partitions for exact ranks) or that
 reuse one cleaned table across many reports write into the shared folder
-named by the session's ``spark.checkpoint.dir`` (or, when unset, a folder in
-the session's SQL warehouse). That folder must be visible to every executor
-(HDFS, object store, NFS); the library never uses a machine-local temporary
-folder.
+named by the session's ``spark.checkpoint.dir``, which every executor must see
+(HDFS, object store, NFS). Only a local session may leave it unset.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import threading
 import uuid
 
@@ -24,9 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), registered
     with the Spark context when only the configuration names it.
 
-    A session that names none gets a folder below its SQL warehouse
-    (``spark.sql.warehouse.dir``), which a cluster keeps on storage shared by
-    all executors because managed tables live there.
+    A session on one machine that names none gets a temporary folder; on a
+    cluster that is an error, since executors would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -34,8 +33,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_saleslens_checkpoints"
+        if not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="saleslens-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
