@@ -69,7 +69,7 @@ def followed_by_next(docs: DataFrame) -> tuple[DataFrame, int]:
     n = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"))
     # One row per range reaches the driver, whatever the number of documents.
-    firsts = [r[0] for r in ids.repartitionByRange(n, "id").groupBy(F.spark_partition_id())
+    firsts = [r["id"] for r in ids.repartitionByRange(n, "id").groupBy(F.spark_partition_id())
               .agg(F.min("id").alias("id")).orderBy("id").collect()]
     last = len(firsts) - 1
 
