@@ -9,12 +9,15 @@ The distance is a metric, which bounds where a document's partners can be:
    part, and every part that occurs is the pivot of a region: the documents
    that lie at distance 0 from it. Sets near the end of a size range, whose
    partners may lie in the next one, also enter the regions of that range.
-3. Regions that share documents form a cluster, cut into blocks that all hold
+3. The documents that share a region are dealt to regions once more, now by
+   their rarest n-grams: a document can differ from a partner in so many at
+   most, so they have one in common among one more than that.
+4. Regions that share documents form a cluster, cut into blocks that all hold
    the cluster's pivots. In a block a pivot's distances to all others are
    taken, and the triangle inequality leaves a window of documents that can be
    partners of one at a given distance; each document is compared with those
    in its window until no other group can join its own.
-4. Documents that are not in the largest group of a cluster with several blocks
+5. Documents that are not in the largest group of a cluster with several blocks
    are compared in the same way with all its blocks.
 """
 
@@ -133,6 +136,12 @@ def _same_region(docs: DataFrame, width: int, similarity: float) -> DataFrame:
             key, own = (np.concatenate(x) for x in zip(*found, strict=True))
             yield packed((key % np.uint64(n)).astype(np.int64), n, keys=key, sets=own)
 
+    return _meet(docs.select("text").mapInArrow(keys, "part bigint, keys binary, sets binary"), n)
+
+
+def _meet(regions: DataFrame, n: int) -> DataFrame:
+    """Edges from every set to the smallest of each of its regions."""
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, own = unpacked(batches, keys=np.uint64, sets=np.int64)
         order = np.lexsort((own, key))
@@ -143,8 +152,41 @@ def _same_region(docs: DataFrame, width: int, similarity: float) -> DataFrame:
         for i in range(0, len(pair), 100_000):
             yield pa.record_batch({"a": pair[i : i + 100_000, 0], "b": pair[i : i + 100_000, 1]})
 
-    dealt = docs.select("text").mapInArrow(keys, "part bigint, keys binary, sets binary").repartition(n, "part")
-    return dealt.mapInArrow(meet, "a bigint, b bigint").distinct()
+    return regions.repartition(n, "part").mapInArrow(meet, "a bigint, b bigint").distinct()
+
+
+def _same_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges as above, for regions of the sets that have a shingle in common
+    among the rarest of each. All sets rank shingles alike: by the number of
+    sets that hold them, then by hash."""
+    n = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = lambda x: (x.view(np.uint64) % np.uint64(n)).astype(np.int64)
+
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
+            if held:
+                key = np.concatenate(held)
+                yield packed(part(key), n, keys=key, sets=np.repeat(batch["set_id"].to_numpy(), [len(x) for x in held]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own = unpacked(batches, keys=np.uint64, sets=np.int64)
+        _, number, times = np.unique(key, return_inverse=True, return_counts=True)
+        yield packed(part(own), n, keys=key, sets=own, times=times[number].astype(np.int32))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own, times = unpacked(batches, keys=np.uint64, sets=np.int64, times=np.int32)
+        order = np.lexsort((key, times, own))
+        key, own, times = key[order], own[order], times[order]
+        _, first, size = np.unique(own, return_index=True, return_counts=True)
+        most = size - -(-percent * size // 100) + 1
+        keep = (np.arange(len(own)) - np.repeat(first, size) < np.repeat(most, size)) & (times > 1)
+        yield packed(part(key[keep]), n, keys=key[keep], sets=own[keep])
+
+    columns = "part bigint, keys binary, sets binary"
+    counted = (sets.select("set_id", "shingles").mapInArrow(by_shingle, columns).repartition(n, "part")
+               .mapInArrow(count, columns + ", times binary"))
+    return _meet(counted.repartition(n, "part").mapInArrow(rarest, columns), n)
 
 
 def block_groups(sets: list[np.ndarray], group: np.ndarray, similarity: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -221,12 +263,15 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     similarity = percent / 100
     known = docs.where("doc_id is not null")
     sets = stored(_set_table(docs, width), "jaccard")
-    clusters = stored(connected_components(_same_region(known, width, similarity)).select(
+    near = stored(_same_region(known, width, similarity), "jaccard")
+    near = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "jaccard")
+    shingles = stored(_with_shingles(known, sets, near, width), "jaccard")
+    clusters = stored(connected_components(_same_rare_shingles(shingles, percent)).select(
         F.col("node").alias("set_id"), F.col("root").alias("cluster")), "jaccard")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     members = clusters.join(sizes, "cluster").withColumn("n_blocks", blocks)
-    members = stored(_with_shingles(known, sets, clusters, width).join(members, "set_id"), "jaccard")
+    members = stored(shingles.join(members, "set_id"), "jaccard")
 
     own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
     by_hash = Window.partitionBy("cluster").orderBy(F.xxhash64("set_id", F.lit(1)))
