@@ -1,7 +1,7 @@
 """Whole columns of texts as flat NumPy arrays.
 
 The functions work on Arrow batches inside Spark tasks. A batch is cut into
-chunks of a few megabytes, so that the arrays made from one stay small; only a
+chunks of half a megabyte, so that the arrays made from one stay small; only a
 text that is longer than that makes a larger chunk.
 """
 
@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
-CHUNK_ROWS = 2048
+CHUNK_BYTES = 1 << 19
+CHUNK_ROWS = 512
+#: Entries that a task gathers before it hands them on.
+MOST_ENTRIES = 300_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 #: A random 64-bit number for each byte; the same in every process.

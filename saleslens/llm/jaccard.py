@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.llm.arrays import chunks, mixed, packed, unpacked, word_hashes
+from saleslens.llm.arrays import MOST_ENTRIES, chunks, mixed, packed, unpacked, word_hashes
 from saleslens.llm.components import connected_components
 from saleslens.sources.tables import read_table
 from saleslens.workspace import stored
@@ -126,15 +126,21 @@ def _same_region(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     packed arrays, dealt by their last digits; most regions hold one set."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def deal(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        key, own = (np.concatenate(x) for x in zip(*found, strict=True))
+        return packed((key % np.uint64(n)).astype(np.int64), n, keys=key, sets=own)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-            for _, data, starts in chunks(batch):
-                h, at = shingle_sets(data, starts, width)
-                owner, key = region_keys(h, at, similarity)
-                found.append((key, set_ids(h, at)[owner]))
-            key, own = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield packed((key % np.uint64(n)).astype(np.int64), n, keys=key, sets=own)
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        for _, data, starts in (chunk for batch in batches for chunk in chunks(batch)):
+            h, at = shingle_sets(data, starts, width)
+            owner, key = region_keys(h, at, similarity)
+            found.append((key, set_ids(h, at)[owner]))
+            if sum(len(key) for key, _ in found) > MOST_ENTRIES:
+                yield deal(found)
+                found = []
+        if found:
+            yield deal(found)
 
     return _meet(docs.select("text").mapInArrow(keys, "part bigint, keys binary, sets binary"), n)
 
@@ -163,7 +169,7 @@ def _same_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     part = lambda x: (x.view(np.uint64) % np.uint64(n)).astype(np.int64)
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             held = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
             if held:
                 key = np.concatenate(held)

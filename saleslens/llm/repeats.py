@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslens.llm.arrays import Rolling, chunks, packed, unpacked
+from saleslens.llm.arrays import MOST_ENTRIES, Rolling, chunks, packed, unpacked
 from saleslens.sources.tables import read_table
 from saleslens.workspace import stored
 
@@ -77,6 +77,17 @@ def _deal(entries: list[tuple[np.ndarray, ...]], n: int) -> pa.RecordBatch:
     return packed(to.astype(np.int64), n, key=key, anchor=anchor, doc=doc, text_id=text_id, start=start, size=size)
 
 
+def _dealt(entries: Iterator[tuple[np.ndarray, ...]], n: int) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, ...]] = []
+    for some in entries:
+        held.append(some)
+        if sum(len(x[0]) for x in held) > MOST_ENTRIES:
+            yield _deal(held, n)
+            held = []
+    if held:
+        yield _deal(held, n)
+
+
 def _spans_by_document(entries: DataFrame, n: int) -> DataFrame:
     """Compare the entries and return, per document, the spans that are
     covered and those still open (as packed starts and sizes)."""
@@ -123,40 +134,31 @@ def remove_repeats(docs: DataFrame, length: int = 100, k: int = 40) -> DataFrame
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_id"), "text")
 
-    def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = []
-            for part, data, starts in chunks(batch):
-                first, last, key, anchor = runs(data, starts, length, k)
-                row = np.searchsorted(starts, first, "right") - 1
-                entries.append((key, anchor, part["id"].to_numpy()[row], part["text_id"].to_numpy()[row],
-                                first - starts[row], (last - first + length).astype(np.int32)))
-            if entries:
-                yield _deal(entries, n)
-
-    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = []
-            for part, data, starts in chunks(batch):
-                rolling = Rolling(data)
-                spans = zip(part["open_starts"].to_pylist(), part["open_sizes"].to_pylist(), starts[:-1], strict=True)
-                spans = [(np.frombuffer(a, np.int64) + s, np.frombuffer(b, np.int32)) for a, b, s in spans]
-                row = np.repeat(np.arange(len(spans)), [len(a) for a, _ in spans])
-                first, size = (np.concatenate(x) for x in zip(*spans, strict=True))
-                each = size - length + 1
-                at = np.repeat(first - (np.cumsum(each) - each), each) + np.arange(each.sum())
-                row = np.repeat(row, each)
-                key = rolling.of(at, at + length)
-                entries.append((key, key, part["id"].to_numpy()[row], part["text_id"].to_numpy()[row],
-                                at - starts[row], np.full(len(at), length, np.int32)))
-            if entries:
-                yield _deal(entries, n)
-
-    entries = own.select("id", "text_id", "text").mapInArrow(text_runs, _ENTRY_SCHEMA)
+    def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for part, data, starts in (chunk for batch in batches for chunk in chunks(batch)):
+            first, last, key, anchor = runs(data, starts, length, k)
+            row = np.searchsorted(starts, first, "right") - 1
+            yield (key, anchor, part["id"].to_numpy()[row], part["text_id"].to_numpy()[row],
+                   first - starts[row], (last - first + length).astype(np.int32))
+
+    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for part, data, starts in (chunk for batch in batches for chunk in chunks(batch)):
+            spans = zip(part["open_starts"].to_pylist(), part["open_sizes"].to_pylist(), starts[:-1], strict=True)
+            spans = [(np.frombuffer(a, np.int64) + s, np.frombuffer(b, np.int32)) for a, b, s in spans]
+            row = np.repeat(np.arange(len(spans)), [len(a) for a, _ in spans])
+            first, size = (np.concatenate(x) for x in zip(*spans, strict=True))
+            each = size - length + 1
+            at = np.repeat(first - (np.cumsum(each) - each), each) + np.arange(each.sum())
+            row = np.repeat(row, each)
+            key = Rolling(data).of(at, at + length)
+            yield (key, key, part["id"].to_numpy()[row], part["text_id"].to_numpy()[row],
+                   at - starts[row], np.full(len(at), length, np.int32))
+
+    entries = own.select("id", "text_id", "text").mapInArrow(lambda x: _dealt(text_runs(x), n), _ENTRY_SCHEMA)
     by_run = stored(_spans_by_document(entries, n), "repeats")
     still_open = by_run.where("length(open_starts) > 0").select("id", "text_id", "open_starts", "open_sizes")
     texts = own.select("id", "text_id", "text").join(still_open, ["id", "text_id"])
-    by_string = _spans_by_document(texts.mapInArrow(single_strings, _ENTRY_SCHEMA), n)
+    by_string = _spans_by_document(texts.mapInArrow(lambda x: _dealt(single_strings(x), n), _ENTRY_SCHEMA), n)
     covered = stored(by_run.select("id", "text_id", "starts", "sizes").where("length(starts) > 0").union(
         by_string.select("id", "text_id", "starts", "sizes")).groupBy("id", "text_id").agg(
             F.collect_list("starts").alias("starts"), F.collect_list("sizes").alias("sizes")), "repeats")
