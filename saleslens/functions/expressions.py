@@ -10,12 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layouts accepted for an order date, as whole-text patterns.
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # A decimal number with optional sign and optional exponent.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_or_name(c) -> Column:
@@ -33,6 +33,17 @@ def round_half_up(c, places: int = 2) -> Column:
     return F.round(col_or_name(c), places)
 
 
+def exact_sum(c) -> Column:
+    """Sum in decimal arithmetic, as a double. Sums of equal amounts are then
+    equal whatever the order of the rows, so ranks and ties can rest on them."""
+    return F.sum(as_amount(c)).cast("double")
+
+
+def as_amount(c) -> Column:
+    """A double as an exact decimal, for sums."""
+    return col_or_name(c).cast("decimal(28,10)")
+
+
 def ratio_pct(numerator, denominator) -> Column:
     """numerator / denominator * 100; null when the denominator is 0 or null."""
     return F.try_divide(col_or_name(numerator), col_or_name(denominator)) * F.lit(100.0)

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.expressions import discount_bucket, ratio_pct, round_half_up
+from saleslens.functions.expressions import discount_bucket, exact_sum, ratio_pct, round_half_up
 from saleslens.operators.topk import top_k_per_group
 
 
 def _sum(c: str) -> Column:
-    return F.sum(F.col(c))
+    return exact_sum(c)
 
 
 def _margin(rev: str = "_rev", prof: str = "_prof") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslens.functions.expressions import quintile_bin
+from saleslens.functions.expressions import exact_sum, quintile_bin
 from saleslens.operators.ranking import competition_rank, row_position
 
 def rfm_metrics(df: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def rfm_metrics(df: DataFrame) -> DataFrame:
     per_customer = df.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.countDistinct("order_id").cast("long").alias("frequency"),
-        F.coalesce(F.sum("sales"), F.lit(0.0)).cast("double").alias("monetary"),
+        F.coalesce(exact_sum("sales"), F.lit(0.0)).alias("monetary"),
     )
     return per_customer.select(
         "customer_id",

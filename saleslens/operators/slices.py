@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslens.functions.expressions import as_amount, exact_sum
 from saleslens.operators.topk import top_k_per_group
 
 
@@ -75,7 +76,7 @@ def _dashboard_sum(s: DataFrame, key: str, measures: list[str]) -> DataFrame:
     return (
         s.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(*[F.coalesce(F.sum(m), F.lit(0.0)).cast("double").alias(m) for m in measures])
+        .agg(*[F.coalesce(exact_sum(m), F.lit(0.0)).alias(m) for m in measures])
     )
 
 
@@ -263,13 +264,13 @@ def slice_top_products_per_request(
     cell_products = (
         with_cell(lines).where(F.col("product_name").isNotNull())
         .groupBy("cell", "product_name")
-        .agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p"),
-             F.sum("quantity").alias("_q"))
+        .agg(F.sum(as_amount("sales")).alias("_s"), F.sum(as_amount("profit")).alias("_p"),
+             F.sum(as_amount("quantity")).alias("_q"))
     )
     per_sel = sel_cells.join(cell_products, "cell").groupBy("sel_id", "product_name").agg(
-        F.coalesce(F.sum("_s"), F.lit(0.0)).cast("double").alias("sales"),
-        F.coalesce(F.sum("_p"), F.lit(0.0)).cast("double").alias("profit"),
-        F.coalesce(F.sum("_q"), F.lit(0.0)).cast("double").alias("quantity"),
+        F.coalesce(F.sum("_s").cast("double"), F.lit(0.0)).alias("sales"),
+        F.coalesce(F.sum("_p").cast("double"), F.lit(0.0)).alias("profit"),
+        F.coalesce(F.sum("_q").cast("double"), F.lit(0.0)).alias("quantity"),
     )
     top = top_k_per_group(
         per_sel, ["sel_id"], [F.col("sales").desc(), F.col("product_name").asc()], k,

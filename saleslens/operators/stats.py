@@ -237,21 +237,14 @@ def correlation_by_region(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     return _correlations(df.where(F.col("region").isNotNull()), cols, ["region"])
 
 
-# Columns that identify a cleaned line for the sample's random keys.
-SAMPLE_IDENTITY = (
-    "row_id", "ingested_at", "order_id", "product_id", "customer_id", "order_date", "sales",
-    "quantity", "discount", "profit",
-)
-
-
 def sample_lines(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
     """min(n, rows) distinct lines drawn uniformly without replacement.
 
-    Each line gets a pseudo-random key from a seeded hash of its identifying
-    columns and the n smallest keys win: a top-n (bounded memory per task, no full
+    Each line gets a pseudo-random key from a seeded hash of all its columns
+    and the n smallest keys win: a top-n (bounded memory per task, no full
     sort), reproducible for a given seed whatever the partitioning.
     """
-    ident = [F.col(c) for c in SAMPLE_IDENTITY if c in df.columns]
+    ident = [F.col(c) for c in df.columns]
     key = F.xxhash64(F.lit(seed), *ident)
     tie = F.xxhash64(F.lit(seed + 1), *ident)
     return (

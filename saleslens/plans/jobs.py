@@ -21,6 +21,7 @@ from saleslens.schema import CLEAN_SCHEMA, RFM_SCHEMA
 from saleslens.sources.csv_files import read_csv, write_csv, write_text_summary
 from saleslens.sources.sales_table import upsert_sales_table
 from saleslens.sources.workbooks import read_workbooks
+from saleslens.workspace import stored
 
 
 @dataclass
@@ -165,11 +166,14 @@ def sales_reports_refresh(table: DataFrame) -> JobResult:
 
 
 def sales_table_load(spark: SparkSession, cleaned: DataFrame, location: str) -> JobResult:
-    """Create the sales table if absent, upsert the cleaned lines, audit it."""
+    """Create the sales table if absent, upsert the cleaned lines.
+    The lines are audited as they come in, before a value too wide for its
+    column can become null."""
+    constraints = stored(profiling.check_constraints(cleaned), "constraints")
     table = upsert_sales_table(spark, cleaned, location)
     return JobResult(
         output=table,
-        reports={"constraints": profiling.check_constraints(table)},
+        reports={"constraints": constraints},
         paths={"table": location},
     )
 

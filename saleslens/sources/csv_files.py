@@ -27,6 +27,11 @@ _OPTIONS = {
 }
 
 
+# When writing, a null is an empty field and an empty string two quote marks.
+# When reading, the marks are already off, so a null needs a name that no text has.
+_READ_OPTIONS = _OPTIONS | {"nullValue": "\x00", "emptyValue": ""}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write (replacing any earlier export at ``path``) and return the path."""
     df.write.mode("overwrite").options(**_OPTIONS).csv(path)
@@ -38,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     the schema's columns in order, otherwise the read fails."""
     return (
         spark.read.schema(schema)
-        .options(**_OPTIONS)
+        .options(**_READ_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")

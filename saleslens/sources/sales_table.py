@@ -65,7 +65,8 @@ def create_sales_table(spark: SparkSession, location: str) -> None:
 
 
 def read_sales_table(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(SALES_TABLE_SCHEMA).parquet(location).select(*SALES_TABLE_COLUMNS)
+    table = spark.read.schema(SALES_TABLE_SCHEMA).parquet(location).select(*SALES_TABLE_COLUMNS)
+    return table.where("row_id is not null")
 
 
 def upsert_sales_table(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
@@ -84,7 +85,11 @@ def upsert_sales_table(spark: SparkSession, lines: DataFrame, location: str) ->
         existing.join(years, existing["order_year"].eqNullSafe(years["order_year"]), "left_semi")
         .join(keys, "row_id", "left_anti")
     )
-    new_parts = kept.unionByName(incoming)
+    # Only years with a row are overwritten, so each gets one without a key,
+    # which readers leave out; a year that lost its last row is then empty.
+    marks = years.select(*[F.col("order_year") if f.name == "order_year" else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in SALES_TABLE_SCHEMA.fields])
+    new_parts = kept.unionByName(incoming).unionByName(marks)
     staged = fresh_path(spark, "sales_partitions")
     new_parts.write.parquet(staged)
     (

@@ -52,8 +52,8 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    """Concatenated text of all <t> runs below an element (rich text too)."""
-    return "".join(t.text or "" for t in elem.iter(f"{_NS}t"))
+    """Text of an element and of its rich text runs, without phonetic guides."""
+    return "".join(t.text or "" for path in (f"{_NS}t", f"{_NS}r/{_NS}t") for t in elem.findall(path))
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -211,16 +211,15 @@ def _decode_batches(batches):
 
     cols = ["source_path"] + WORKBOOK_COLUMNS
     for pdf in batches:
-        records = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            records.extend(decode_workbook(path, bytes(content) if content is not None else b""))
-        out = pd.DataFrame.from_records(records, columns=cols)
-        for c in ("row_id", "postal_code", "quantity"):
-            out[c] = out[c].astype("Int64")
-        for c in ("sales", "profit"):
-            out[c] = out[c].astype("float64")
-        out["ship_date"] = pd.to_datetime(out["ship_date"], utc=True)
-        yield out
+            records = decode_workbook(path, bytes(content) if content is not None else b"")
+            out = pd.DataFrame.from_records(list(records), columns=cols)
+            for c in ("row_id", "postal_code", "quantity"):
+                out[c] = out[c].astype("Int64")
+            for c in ("sales", "profit"):
+                out[c] = out[c].astype("float64")
+            out["ship_date"] = pd.to_datetime(out["ship_date"], utc=True)
+            yield out
 
 
 def read_workbooks(listing: DataFrame) -> DataFrame:
@@ -239,4 +238,5 @@ def read_workbooks(listing: DataFrame) -> DataFrame:
     # Ship the decoder by value so executors need no installed copy of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cloudpickle.register_pickle_by_value(saleslens.schema)
-    return listing.select("path", "content").mapInPandas(_decode_batches, INGEST_SCHEMA)
+    # One task would otherwise decode all files of a listing.
+    return listing.select("path", "content").repartition("path").mapInPandas(_decode_batches, INGEST_SCHEMA)

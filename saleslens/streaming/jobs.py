@@ -35,7 +35,7 @@ from saleslens.sources.tables import table_path
 from saleslens.workspace import fresh_path, input_fingerprint, work_path
 
 BATCH_ROWS_SCHEMA = T.StructType(
-    list(RAW_SCHEMA.fields) + [T.StructField("ingest_month", T.DateType())]
+    list(RAW_SCHEMA.fields) + [T.StructField("ingest_month", T.StringType())]
 )
 
 REQUEST_SCHEMA = (

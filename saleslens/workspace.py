@@ -93,7 +93,14 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     made it, and joins see its real size. The copy goes when the session ends."""
     spark = df.sparkSession
     path = fresh_path(spark, kind)
-    df.write.mode("errorifexists").parquet(path)
+    # Nobody asks for this result's shuffle files again, so they go at once.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
