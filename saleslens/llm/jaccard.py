@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from saleslens.llm.arrays import MOST_ENTRIES, chunks, mixed, packed, unpacked, word_hashes
 from saleslens.llm.components import connected_components
+from saleslens.llm.text import in_small_batches
 from saleslens.sources.tables import read_table
 from saleslens.workspace import stored
 
@@ -267,7 +268,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     doc_id are left out of the links and get a null component.
     """
     similarity = percent / 100
-    known = docs.where("doc_id is not null")
+    known = in_small_batches(docs).where("doc_id is not null")
     sets = stored(_set_table(docs, width), "jaccard")
     near = stored(_same_region(known, width, similarity), "jaccard")
     near = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "jaccard")

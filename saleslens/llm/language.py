@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.llm.arrays import BYTE_CODES, IS_SPACE, LOWER, chunks, mixed
+from saleslens.llm.text import in_small_batches
 from saleslens.sources.tables import read_table
 
 DIMENSIONS = 4096
@@ -96,7 +97,7 @@ def train_languages(labelled: DataFrame, sample_per_language: int = 400, centroi
     text. A text is too far from a language if its cosine is under half of
     that which all but ``rejected_share`` of the language's own texts reach.
     """
-    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
+    rows = in_small_batches(labelled).where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
     totals = dict(rows.select("text").mapInArrow(_document_counts, "slot bigint, n bigint")
                   .groupBy("slot").agg(F.sum("n")).collect())
     n_docs = totals.get(DIMENSIONS, 0)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.llm.arrays import MOST_ENTRIES, Rolling, chunks, packed, unpacked
+from saleslens.llm.text import in_small_batches
 from saleslens.sources.tables import read_table
 from saleslens.workspace import stored
 
@@ -132,7 +133,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, k: int = 40) -> DataFrame
     whole count as one document, and each of them keeps the same.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = docs.select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_id"), "text")
+    own = in_small_batches(docs).select("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text_id"), "text")
 
     def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for part, data, starts in (chunk for batch in batches for chunk in chunks(batch)):

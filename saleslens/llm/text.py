@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send texts to Python a few megabytes at a time. Its
+    default counts rows, and thousands of long texts fill a worker."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs
+
+
 def words(text: Column) -> Column:
     """The runs of characters between white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
