@@ -281,6 +281,60 @@ def slice_top_products_per_request(
     )
 
 
+def _sums_per_request(requests: DataFrame, lines: DataFrame, by: str, measures: list[str]) -> DataFrame:
+    """Sums per (request, value of ``by``) over each request's selected lines."""
+    req_sel, sels = distinct_selections(requests)
+    per_cell = with_cell(lines).where(F.col(by).isNotNull()).groupBy("cell", by).agg(
+        *[F.sum(m).alias(m) for m in measures])
+    per_sel = selection_cells(sels, lines).join(per_cell, "cell").groupBy("sel_id", by).agg(
+        *[F.coalesce(F.sum(m), F.lit(0.0)).cast("double").alias(m) for m in measures])
+    return req_sel.join(per_sel, "sel_id").select("request_id", by, *measures)
+
+
+def slice_state_profit_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Profit per (request, state), for the map of each request."""
+    return _sums_per_request(requests, lines, "state", ["profit"])
+
+
+def slice_category_totals_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sales and profit per (request, category)."""
+    return _sums_per_request(requests, lines, "category", ["sales", "profit"])
+
+
+def discount_profit_trend_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """discount_profit_trend per (request, category). Lines are reduced to the
+    count, means and squared deviations of each cell; those of a selection
+    follow from its cells'."""
+    req_sel, sels = distinct_selections(requests)
+    both = F.col("discount").isNotNull() & F.col("profit").isNotNull()
+    of_both = lambda c: F.when(both, F.col(c))
+    per_cell = with_cell(lines).where(F.col("category").isNotNull()).groupBy("cell", "category").agg(
+        F.regr_count("profit", "discount").alias("n"),
+        F.regr_avgx("profit", "discount").alias("mx"), F.regr_avgy("profit", "discount").alias("my"),
+        F.regr_sxx("profit", "discount").alias("sxx"), F.regr_syy("profit", "discount").alias("syy"),
+        F.regr_sxy("profit", "discount").alias("sxy"),
+        F.min(of_both("discount")).alias("x_min"), F.max(of_both("discount")).alias("x_max"),
+        F.min(of_both("profit")).alias("y_min"), F.max(of_both("profit")).alias("y_max"))
+    n, mx, my = F.col("n"), F.col("mx"), F.col("my")
+    per_sel = (
+        selection_cells(sels, lines).join(per_cell, "cell").groupBy("sel_id", "category").agg(
+            F.sum("n").alias("n"), F.try_divide(F.sum(n * mx), F.sum("n")).alias("mx"),
+            F.try_divide(F.sum(n * my), F.sum("n")).alias("my"),
+            F.sum(F.col("sxx") + n * mx * mx).alias("xx"), F.sum(F.col("syy") + n * my * my).alias("yy"),
+            F.sum(F.col("sxy") + n * mx * my).alias("xy"),
+            F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"),
+            F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"))
+        .withColumn("xx", F.col("xx") - n * mx * mx).withColumn("yy", F.col("yy") - n * my * my)
+        .withColumn("xy", F.col("xy") - n * mx * my)
+        .withColumn("slope", F.when(F.col("x_min") < F.col("x_max"), F.col("xy") / F.col("xx")))
+    )
+    return req_sel.join(per_sel, "sel_id").select(
+        "request_id", "category", F.col("n").cast("long").alias("n"), "slope",
+        (my - F.col("slope") * mx).alias("intercept"),
+        F.when(F.col("y_min") < F.col("y_max"), F.col("slope") * F.col("xy") / F.col("yy")).alias("r2"),
+        F.col("x_min").cast("double").alias("x_min"), F.col("x_max").cast("double").alias("x_max"))
+
+
 # DuckDB statements of the slice figures with no selection (every line), over
 # a view named cleaned_lines; used to check the queries.
 SLICE_KPIS_SQL = """

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators import approx as _approx
+from saleslens.operators import behaviour as _behaviour
 from saleslens.operators import cleaning as _cleaning
 from saleslens.operators import features as _features
 from saleslens.operators import forecast as _forecast
@@ -21,19 +22,20 @@ from saleslens.operators import slices as _slices
 from saleslens.operators import stats as _stats
 from saleslens.plans import jobs as _jobs
 from saleslens.plans.staging import cleaned_lines, customer_table, parsed_lines
+from saleslens.sources.sales_table import query_sales_table
 from saleslens.sources.tables import (
     read_order_lines,
     read_slice_requests,
     read_workbook_files,
     table_path,
 )
-from saleslens.workspace import fresh_path, input_fingerprint, work_path
+from saleslens.workspace import fresh_path, lasting_path
 
 
 def _output_dir(spark: SparkSession, data_dir: str, table: str, job: str) -> str:
     """Stable output folder of a job for one input table."""
-    fp = input_fingerprint(spark, table_path(data_dir, table))
-    return work_path(spark, "outputs", job, fp)
+    return lasting_path(spark, "outputs", job, table_path(data_dir, table))
+
 
 # --- raw order lines: profiling and single cleaning steps -------------------
 
@@ -406,3 +408,41 @@ def sales_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "csv_roundtrip")
     return _jobs.cleaned_csv_roundtrip(spark, cleaned_lines(spark, data_dir), path)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _behaviour.customer_retention(cleaned_lines(spark, data_dir))
+
+
+def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _behaviour.discount_leakage(cleaned_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _behaviour.products_bought_together(cleaned_lines(spark, data_dir))
+
+
+def slice_state_profit_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_state_profit_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
+def slice_category_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.slice_category_totals_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
+def discount_profit_trend_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _slices.discount_profit_trend_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
+CUSTOMERS_PER_REGION_AND_CATEGORY_SQL = """
+SELECT region, category, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT customer_id) AS customers
+FROM sales GROUP BY region, category
+"""
+
+
+def sales_table_sql(spark: SparkSession, data_dir: str,
+                    statement: str = CUSTOMERS_PER_REGION_AND_CATEGORY_SQL) -> DataFrame:
+    """Load the cleaned lines, then run a SQL query over the table ``sales``."""
+    sales_table_load(spark, data_dir)
+    return query_sales_table(spark, _output_dir(spark, data_dir, "order_lines", "sales_table"), statement)

@@ -2,20 +2,23 @@
 
 Stored as Parquet partitioned by order year. An upsert rewrites only the
 year partitions that hold an incoming row key (its new year and, if the key
-moved, its old one) with dynamic partition overwrite; the new content of
-those partitions is staged first in the work folder, because a path cannot
-be overwritten while it is being read. Loading the same lines again leaves
-the same rows.
+moved, its old one) with dynamic partition overwrite. The new content of
+those partitions is first written whole beside them, in ``_loads``, which
+readers of the table skip. If a load stops while it replaces partitions, the
+next one finishes it from there. Loading the same lines again leaves the same
+rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.expressions import utc_date
 from saleslens.schema import SALES_TABLE_COLUMNS, SALES_TABLE_SCHEMA
-from saleslens.workspace import fresh_path
+from saleslens.workspace import fresh_path, path_exists
 
 _MONEY = ("sales", "profit", "revenue", "cost", "discount", "profit_margin")
 
@@ -49,16 +52,9 @@ def to_table_rows(lines: DataFrame) -> DataFrame:
     return latest_per_row_id(lines).select(*exprs)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def create_sales_table(spark: SparkSession, location: str) -> None:
     """Create the empty partitioned table at ``location`` if it does not exist."""
-    if _exists(spark, location):
+    if path_exists(spark, location):
         return
     spark.createDataFrame([], SALES_TABLE_SCHEMA).write.mode("errorifexists") \
         .partitionBy("order_year").parquet(location)
@@ -69,14 +65,38 @@ def read_sales_table(spark: SparkSession, location: str) -> DataFrame:
     return table.where("row_id is not null")
 
 
+def _replace_years(spark: SparkSession, location: str, load: str) -> None:
+    """Put the years written by a load in place, then note that it is done."""
+    (
+        spark.read.schema(SALES_TABLE_SCHEMA).parquet(f"{location}/_loads/{load}").select(*SALES_TABLE_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_year")
+        .parquet(location)
+    )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/{load}.done")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
+def finish_stopped_load(spark: SparkSession, location: str) -> None:
+    """Finish a load that was written whole but not put in place."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(pattern) or []:
+        load = status.getPath().getParent().getName()
+        if not path_exists(spark, f"{location}/_loads/{load}.done"):
+            _replace_years(spark, location, load)
+
+
 def upsert_sales_table(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
     """Create the table if absent, then replace rows by row_id with the given
     cleaned lines and add new ones. Returns the table."""
     create_sales_table(spark, location)
+    finish_stopped_load(spark, location)
     incoming = to_table_rows(lines)
     staged_in = fresh_path(spark, "sales_upsert")
     incoming.write.parquet(staged_in)
-    incoming = spark.read.parquet(staged_in)
+    incoming = spark.read.schema(SALES_TABLE_SCHEMA).parquet(staged_in)
     existing = read_sales_table(spark, location)
     keys = incoming.select("row_id").distinct()
     moved_years = existing.join(keys, "row_id", "left_semi").select("order_year")
@@ -90,13 +110,16 @@ def upsert_sales_table(spark: SparkSession, lines: DataFrame, location: str) ->
     marks = years.select(*[F.col("order_year") if f.name == "order_year" else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in SALES_TABLE_SCHEMA.fields])
     new_parts = kept.unionByName(incoming).unionByName(marks)
-    staged = fresh_path(spark, "sales_partitions")
-    new_parts.write.parquet(staged)
-    (
-        spark.read.parquet(staged).select(*SALES_TABLE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_year")
-        .parquet(location)
-    )
+    load = uuid.uuid4().hex
+    new_parts.write.parquet(f"{location}/_loads/{load}")
+    _replace_years(spark, location, load)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/{load}")
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
     return read_sales_table(spark, location)
+
+
+def query_sales_table(spark: SparkSession, location: str, statement: str, table_name: str = "sales") -> DataFrame:
+    """Run one SQL query over the sales table, which it calls ``table_name``."""
+    create_sales_table(spark, location)
+    read_sales_table(spark, location).createOrReplaceTempView(table_name)
+    return spark.sql(statement)

@@ -7,13 +7,13 @@ restart that replays the last batch neither loses nor repeats rows:
 
 * the distinct-lines sink stores each batch's new rows under its own
   ``batch_id=N`` folder (rewritten on replay); a row is new when no earlier
-  batch holds an equal row. The comparison only reads earlier batches'
-  partitions for the same arrival months (exact copies share their arrival
-  stamp), so its cost follows the batch, not the history;
-* aggregate sinks are partitioned by month and updated in place: only the
-  touched month partitions are rewritten (dynamic partition overwrite), and
-  each row records the last batch applied to it, so a replayed batch is
-  applied once. Late lines simply update their (old) month.
+  batch holds an equal row. Exact copies share their arrival time, so a batch
+  is only compared with earlier rows that arrived in its own time span;
+* aggregate sinks are partitioned by month and updated in place. Each batch
+  first stores its own figures, then the months it touches are summed anew
+  from the figures of all batches. A stop while months are being replaced
+  loses nothing, since the replay writes the same months again. Late lines
+  simply update their (old) month.
 
 No watermark drops late lines: the state that grows with the data lives in
 the sinks' Parquet files, not in executor memory.
@@ -21,8 +21,6 @@ the sinks' Parquet files, not in executor memory.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +30,7 @@ from saleslens.operators.slices import slice_kpis_per_request
 from saleslens.plans.staging import cleaned_lines
 from saleslens.schema import RAW_COLUMNS, RAW_SCHEMA
 from saleslens.sources.tables import table_path
-from saleslens.workspace import fresh_path, input_fingerprint, work_path
+from saleslens.workspace import lasting_path, path_exists
 
 BATCH_ROWS_SCHEMA = T.StructType(
     list(RAW_SCHEMA.fields) + [T.StructField("ingest_month", T.StringType())]
@@ -44,12 +42,6 @@ REQUEST_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
     q = (
         stream.writeStream.foreachBatch(handler)
@@ -94,21 +86,23 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id
     """Rows of the batch not equal (in every column) to a row of an earlier
     batch in the sink, one copy each."""
     rows = batch.select(*RAW_COLUMNS).dropDuplicates().withColumn("ingest_month", _ingest_month())
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return rows
-    months = [r[0] for r in rows.select("ingest_month").distinct().collect()]
-    prior = read_sink_rows(spark, sink).where(F.col("batch_id") < batch_id)
-    if months:
-        prior = prior.where(F.col("ingest_month").isin(months) | F.col("ingest_month").isNull())
-    else:
-        prior = prior.where(F.col("ingest_month").isNull())
+    span = rows.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"),
+                    F.min("ingest_month").alias("first_month"), F.max("ingest_month").alias("last_month")).first()
+    prior = read_sink_rows(spark, sink).where(
+        (F.col("batch_id") < batch_id)
+        & (F.col("ingest_month").between(span["first_month"], span["last_month"]) | F.col("ingest_month").isNull())
+        & (F.col("ingested_at").between(span["first"], span["last"]) | F.col("ingested_at").isNull()))
     cols = RAW_COLUMNS + ["ingest_month"]
     return rows.select(*cols).subtract(prior.select(*cols))
 
 
 def write_batch_rows(rows: DataFrame, sink: str, batch_id: int) -> str:
     path = f"{sink}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy("ingest_month").parquet(path)
+    # Sorted by arrival, so that a later batch skips what is outside its span.
+    (rows.sortWithinPartitions("ingest_month", "ingested_at")
+     .write.mode("overwrite").partitionBy("ingest_month").parquet(path))
     return path
 
 
@@ -118,7 +112,7 @@ def read_sink_rows(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_distinct_sink(spark: SparkSession, sink: str) -> DataFrame:
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], RAW_SCHEMA)
     return read_sink_rows(spark, sink).select(*RAW_COLUMNS)
 
@@ -143,49 +137,24 @@ def dedup_lines(
 # --- in-place aggregate sinks -------------------------------------------------------
 
 
-def merge_additive(
-    spark: SparkSession,
-    table: str,
-    delta: DataFrame,
-    keys: list[str],
-    measures: list[str],
-    partition_col: str,
-    batch_id: int,
-) -> None:
-    """Add ``delta`` (one row per key) into the table, rewriting only the
-    partitions it touches. Keys already carrying this batch are left as they
-    are, so replaying a batch changes nothing."""
-    delta = delta.withColumn("_batch", F.lit(batch_id).cast("long"))
-    if _exists(spark, table):
-        parts = [r[0] for r in delta.select(partition_col).distinct().collect()]
-        old = spark.read.parquet(table).where(F.col(partition_col).isin(parts))
-        d, o = delta.alias("d"), old.alias("o")
-        cond = reduce(lambda a, b: a & b, [F.col(f"d.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys])
-        j = d.join(o, cond, "full")
-        applied = F.col("o.last_batch") >= F.lit(batch_id)
-        cols = [F.coalesce(F.col(f"d.{k}"), F.col(f"o.{k}")).alias(k) for k in keys]
-        for m in measures:
-            add = F.coalesce(F.col(f"o.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0))
-            cols.append(F.when(applied | F.col("d._batch").isNull(), F.col(f"o.{m}"))
-                        .otherwise(add).alias(m))
-        cols.append(F.when(applied | F.col("d._batch").isNull(), F.col("o.last_batch"))
-                    .otherwise(F.col("d._batch")).alias("last_batch"))
-        cols.append(F.coalesce(F.col(f"d.{partition_col}"), F.col(f"o.{partition_col}"))
-                    .alias(partition_col))
-        merged = j.select(*cols)
-    else:
-        merged = delta.withColumnRenamed("_batch", "last_batch")
-    # Aggregate tables are bounded by the calendar (months, or days x
-    # regions), so each rewrite goes out as one file per partition.
-    staged = fresh_path(spark, "stream_merge")
-    merged.coalesce(1).write.parquet(staged)
+def update_months(spark: SparkSession, base: str, name: str, figures: DataFrame, keys: list[str],
+                  batch_id: int) -> None:
+    """Store a batch's figures (one row per key, with its month in ``part``)
+    and rewrite the months they touch in the table ``base/name``."""
+    changes = f"{base}/{name}_by_batch"
+    own = f"{changes}/batch_id={batch_id}"
+    figures.write.mode("overwrite").parquet(own)
+    touched = spark.read.schema(figures.schema).parquet(own).select("part").distinct()
+    measures = [c for c in figures.columns if c not in (*keys, "part")]
     (
-        spark.read.parquet(staged)
-        .repartition(partition_col)
+        spark.read.schema(figures.schema).parquet(changes)
+        .join(touched, "part", "left_semi")
+        .groupBy("part", *keys).agg(*[F.sum(m).alias(m) for m in measures])
+        .repartition("part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table)
+        .partitionBy("part")
+        .parquet(f"{base}/{name}")
     )
 
 
@@ -227,7 +196,7 @@ def daily_region_delta(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
 
 def _stream_base(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, str]:
     source = table_path(data_dir, table)
-    return source, work_path(spark, "streams", job, input_fingerprint(spark, source))
+    return source, lasting_path(spark, "streams", job, source)
 
 
 def run_monthly_revenue(spark: SparkSession, source: str, base: str,
@@ -235,13 +204,13 @@ def run_monthly_revenue(spark: SparkSession, source: str, base: str,
     table = f"{base}/monthly_revenue"
 
     def after(rows: DataFrame, batch_id: int) -> None:
-        merge_additive(spark, table, monthly_delta(rows), ["order_yearmonth"],
-                       ["lines", "sales", "profit"], "part", batch_id)
+        update_months(spark, base, "monthly_revenue", monthly_delta(rows), ["order_yearmonth"], batch_id)
 
     dedup_lines(spark, source, base, max_files, after)
-    if not _exists(spark, table):
-        return spark.createDataFrame([], "order_yearmonth string, lines bigint, sales double, profit double")
-    return spark.read.parquet(table).select("order_yearmonth", "lines", "sales", "profit")
+    columns = "order_yearmonth string, lines bigint, sales double, profit double"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(table).select("order_yearmonth", "lines", "sales", "profit")
 
 
 def run_daily_region_sales(spark: SparkSession, source: str, base: str,
@@ -249,15 +218,14 @@ def run_daily_region_sales(spark: SparkSession, source: str, base: str,
     table = f"{base}/daily_region_sales"
 
     def after(rows: DataFrame, batch_id: int) -> None:
-        merge_additive(spark, table, daily_region_delta(rows), ["order_day", "region"],
-                       ["on_time_lines", "on_time_sales", "late_lines"], "part", batch_id)
+        update_months(spark, base, "daily_region_sales", daily_region_delta(rows), ["order_day", "region"],
+                      batch_id)
 
     dedup_lines(spark, source, base, max_files, after)
-    if not _exists(spark, table):
-        return spark.createDataFrame(
-            [], "order_day date, region string, on_time_lines bigint, on_time_sales double, "
-                "late_lines bigint")
-    return spark.read.parquet(table).select(
+    columns = "order_day date, region string, on_time_lines bigint, on_time_sales double, late_lines bigint"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(table).select(
         "order_day", "region", "on_time_lines", "on_time_sales", "late_lines"
     )
 
@@ -273,7 +241,7 @@ def run_slice_kpis(spark: SparkSession, source: str, lines: DataFrame, base: str
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(stream, handle, f"{base}/_checkpoint", max_files)
-    if not _exists(spark, sink):
+    if not path_exists(spark, sink):
         return spark.createDataFrame(
             [], "request_id bigint, total_sales double, total_profit double, "
                 "profit_margin_pct double, orders bigint, avg_discount_pct double")

@@ -50,6 +50,20 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def lasting_path(spark: SparkSession, kind: str, job: str, source: str) -> str:
+    """Where a job keeps its tables and progress for the input at ``source``.
+    It stays the same when that input grows and in later sessions (which each
+    get a checkpoint folder of their own below the configured one), so the next
+    run goes on there."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return "/".join([root.rstrip("/"), "saleslens", kind, job, hashlib.sha256(source.encode()).hexdigest()[:24]])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Identifies the content behind a path by the listing of its files
     (name, length, modification time), so a changed input is restaged."""
@@ -82,11 +96,6 @@ def stage(spark: SparkSession, key: tuple, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for Python-side access to a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """Write an intermediate result once to the work folder and return a scan
     of it: later steps neither recompute it nor depend on the executors that
