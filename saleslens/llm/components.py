@@ -18,8 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     forward = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .where("a > b").distinct(), "graph")
-    before = None
-    while True:
+    while not _all_stars(forward):
         both = forward.union(forward.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -27,9 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         forward = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "graph")
-        now = forward.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = forward.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return forward.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
+
+
+def _all_stars(forward: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = forward.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(
+        forward.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return nodes.agg(F.count_if(F.col("out") + F.col("in") > 1)).first()[0] == 0

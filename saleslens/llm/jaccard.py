@@ -196,13 +196,15 @@ def _same_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return _meet(counted.repartition(n, "part").mapInArrow(rarest, columns), n)
 
 
-def block_groups(sets: list[np.ndarray], group: np.ndarray, similarity: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                 radius: float) -> np.ndarray:
+def block_groups(sets: list[np.ndarray], group: np.ndarray, asks: np.ndarray,
+                 similarity: Callable[[np.ndarray, np.ndarray], np.ndarray], radius: float) -> np.ndarray:
     """Join the groups of sets that have a link between them. ``group`` gives
-    each set's group before; returns the groups after.
+    each set's group before; returns the groups after. Pairs in which neither
+    set ``asks`` are known already.
 
     Distances to a pivot are taken first. A set at distance x from the pivot
-    can only link with sets at x - radius to x + radius.
+    can only link with sets at x - radius to x + radius, and only if the smaller
+    of two sets is large enough.
     """
     size = np.array([len(s) for s in sets])
     flat = np.concatenate(sets)
@@ -218,8 +220,11 @@ def block_groups(sets: list[np.ndarray], group: np.ndarray, similarity: Callable
     everything = np.arange(len(sets))
     shared = common(0, everything)
     from_pivot = 1 - shared / (size + size[0] - shared)
-    for one in np.argsort(from_pivot, kind="stable"):
-        others = everything[(group != group[one]) & (np.abs(from_pivot - from_pivot[one]) <= radius)]
+    fresh = np.ones(len(sets), bool)
+    for one in np.flatnonzero(asks):
+        fresh[one] = False  # sets that ask later need not look back at this one
+        others = everything[fresh & (group != group[one]) & (np.abs(from_pivot - from_pivot[one]) <= radius)
+                            & similarity(np.minimum(size, size[one]), np.maximum(size, size[one]))]
         if len(others):
             both = common(one, others)
             linked = others[similarity(both, size[one] + size[others] - both)]
@@ -229,16 +234,18 @@ def block_groups(sets: list[np.ndarray], group: np.ndarray, similarity: Callable
 
 
 def _join_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Edges between the sets of each block (columns block, set_id, grp,
-    shingles) that are in one group."""
+    """Edges from every group in a block (columns block, grp, asks, shingles)
+    to the smallest of those that it has joined."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table["set_id"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        _, group = np.unique(table["grp"].to_numpy(), return_inverse=True)
-        after = block_groups(sets, group, lambda both, union: 100 * both >= percent * union, 1 - percent / 100 + 1e-9)
-        _, first, number = np.unique(after, return_index=True, return_inverse=True)
-        return pa.table({"a": ids, "b": ids[first][number]})
+        known, group = np.unique(table["grp"].to_numpy(), return_inverse=True)
+        after = block_groups(sets, group, table["asks"].to_numpy(), lambda both, union: 100 * both >= percent * union,
+                             1 - percent / 100 + 1e-9)
+        least = np.full(len(known), len(known))
+        np.minimum.at(least, after, group)
+        joined = np.unique(np.stack([known[group], known[least[after]]], axis=1), axis=0)
+        return pa.table({"a": joined[:, 0], "b": joined[:, 1]})
 
     return rows.groupBy("block").applyInArrow(run, "a bigint, b bigint").where("a <> b")
 
@@ -287,9 +294,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     placed = members.join(pivots, "set_id", "left").withColumn(
         "at", F.explode(F.when(F.col("pivot"), every_block).otherwise(F.array(own))))
-    in_blocks = placed.select(F.struct("cluster", "at").alias("block"), "set_id", F.col("set_id").alias("grp"), "shingles")
-    edges = stored(_join_blocks(in_blocks, percent), "jaccard")
-    groups = _groups(members, edges)
+    in_blocks = placed.select(F.struct("cluster", "at").alias("block"), F.col("set_id").alias("grp"),
+                              F.lit(True).alias("asks"), "shingles")
+    groups = members.select("set_id", "cluster", "n_blocks", F.col("set_id").alias("grp"))
+    groups = _joined(groups, _join_blocks(in_blocks, percent))
 
     # Clusters of several blocks: whoever is outside the largest group meets every block.
     large = groups.where("n_blocks > 1")
@@ -302,12 +310,11 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         left = members.join(groups.select("set_id", "grp"), "set_id").join(open_, "cluster")
         row = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("rows")).cast("int")
         outer = left.where("grp <> main").select("cluster", row.alias("r"), F.explode(every_block).alias("c"),
-                                                 "set_id", "grp", "shingles")
+                                                 "grp", F.lit(True).alias("asks"), "shingles")
         inner = left.select("cluster", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("r"), own.alias("c"),
-                            "set_id", "grp", "shingles")
-        cells = outer.union(inner).select(F.struct("cluster", "r", "c").alias("block"), "set_id", "grp", "shingles")
-        edges = stored(edges.union(_join_blocks(cells, percent)), "jaccard")
-        groups = _groups(members, edges)
+                            "grp", F.lit(False).alias("asks"), "shingles")
+        cells = outer.union(inner).select(F.struct("cluster", "r", "c").alias("block"), "grp", "asks", "shingles")
+        groups = _joined(groups, _join_blocks(cells, percent))
 
     linked = sets.where("n_shingles > 0 and doc_id is not null").join(groups.select("set_id", "grp"), "set_id", "left")
     linked = linked.withColumn("grp", F.coalesce("grp", "set_id"))
@@ -316,11 +323,11 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     return linked.join(least, "grp").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
-def _groups(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """set_id, cluster, n_blocks and group of every member."""
-    roots = connected_components(edges).select(F.col("node").alias("set_id"), "root")
-    return stored(members.select("set_id", "cluster", "n_blocks").join(roots, "set_id", "left").select(
-        "set_id", "cluster", "n_blocks", F.coalesce("root", "set_id").alias("grp")), "jaccard")
+def _joined(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """``groups`` (set_id, cluster, n_blocks, grp) after the edges between them."""
+    roots = connected_components(edges).select(F.col("node").alias("grp"), "root")
+    return stored(groups.join(roots, "grp", "left").select(
+        "set_id", "cluster", "n_blocks", F.coalesce("root", "grp").alias("grp")), "jaccard")
 
 
 def document_links(spark, data_dir: str) -> DataFrame:

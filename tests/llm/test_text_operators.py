@@ -14,6 +14,7 @@ import pytest
 from saleslens.llm import (
     fingerprints, jaccard, language, licenses, line_dedup, mixing, pieces, quality, repeats, scoring,
 )
+from saleslens.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, at int"
 WORDS = [a + b for a in ("ba", "lo", "mir", "ten", "su") for b in ("ka", "ne", "dor", "li", "pa", "zu")]
@@ -93,7 +94,10 @@ def test_boilerplate_goes_only_where_it_is_frequent(spark):
     assert got[5] == "story 5" and got[99] == "home\nother"
 
 
-def test_links_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1000, 4])
+def test_links_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "PIVOTS", min(block // 4, 8))
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(i) for i in range(90)]
     docs = []
@@ -113,6 +117,13 @@ def test_links_match_brute_force(spark):
     assert got == {i: (root[i], len(sets[i])) for i in sets}
 
 
+def test_components_of_paths_and_stars(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(203, 201), (203, 202)]
+    random.Random(2).shuffle(edges)
+    got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
+    assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 120), 100), **dict.fromkeys(range(201, 204), 201)}
+
+
 def test_repeats_match_brute_force(spark, rows):
     docs = [r for r in rows[:-2]]
     seen, want = set(), {}
