@@ -76,11 +76,7 @@ def check_constraints(df: DataFrame) -> DataFrame:
     """Audit against the declared sales table: key nulls and repeats, text
     longer than its declared width, and decimals out of their declared range.
     One row per (column, rule), zero counts included."""
-    checks = [
-        ("row_id", "not_null", None, F.count_if(F.col("row_id").isNull())),
-        ("row_id", "unique", None,
-         F.count(F.lit(1)) - F.countDistinct("row_id")),
-    ]
+    checks = [("row_id", "not_null", None, F.count_if(F.col("row_id").isNull()))]
     for c, width in TEXT_WIDTHS.items():
         if c in df.columns:
             checks.append((c, "max_length", str(width),
@@ -99,7 +95,12 @@ def check_constraints(df: DataFrame) -> DataFrame:
         )
         for i, (c, rule, limit, _) in enumerate(checks)
     ])
-    return agg.select(F.explode(entries).alias("e")).select("e.*")
+    # Keys are counted apart: next to the other checks each would carry all their counters.
+    spare = F.col("count") - F.col("row_id").isNotNull().cast("int")
+    unique = df.groupBy("row_id").count().agg(F.coalesce(F.sum(spare), F.lit(0)).cast("long").alias("violations")).select(
+        F.lit("row_id").alias("column_name"), F.lit("unique").alias("rule"), F.lit(None).cast("string").alias("limit_value"),
+        "violations")
+    return unique.union(agg.select(F.explode(entries).alias("e")).select("e.*"))
 
 
 # DuckDB statement over the raw order_lines view, used to check count_duplicates.

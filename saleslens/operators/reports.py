@@ -422,225 +422,3 @@ ALL_REPORTS = {
     "worst_loss_lines": worst_loss_lines,
     "rolling_revenue": rolling_revenue,
 }
-
-
-# DuckDB statements of the reports over a view named cleaned_lines (see
-# saleslens.operators.cleaning.over_cleaned_lines), used to check them.
-_MARGIN_SQL = "round(sum(profit) / nullif(sum(sales), 0) * 100, 2)"
-
-EXECUTIVE_SUMMARY_SQL = f"""
-SELECT count(DISTINCT order_id) AS total_orders,
-       count(DISTINCT customer_id) AS total_customers,
-       round(sum(sales), 2) AS total_revenue,
-       round(sum(profit), 2) AS total_profit,
-       {_MARGIN_SQL} AS overall_profit_margin_pct,
-       round(sum(sales) / nullif(count(DISTINCT order_id), 0), 2) AS avg_order_value,
-       round(avg(discount) * 100, 2) AS avg_discount_pct
-FROM cleaned_lines
-"""
-
-MONTHLY_SALES_TREND_SQL = f"""
-SELECT order_yearmonth, count(DISTINCT order_id) AS orders,
-       round(sum(sales), 2) AS monthly_revenue, round(sum(profit), 2) AS monthly_profit,
-       {_MARGIN_SQL} AS profit_margin_pct
-FROM cleaned_lines GROUP BY order_yearmonth ORDER BY order_yearmonth NULLS LAST
-"""
-
-YOY_GROWTH_SQL = """
-SELECT order_year, annual_revenue, annual_profit, total_orders,
-       lag(annual_revenue) OVER w AS prev_year_revenue,
-       round((annual_revenue - lag(annual_revenue) OVER w)
-             / nullif(lag(annual_revenue) OVER w, 0) * 100, 2) AS revenue_growth_yoy_pct,
-       round((annual_profit - lag(annual_profit) OVER w)
-             / nullif(lag(annual_profit) OVER w, 0) * 100, 2) AS profit_growth_yoy_pct
-FROM (SELECT order_year, round(sum(sales), 2) AS annual_revenue,
-             round(sum(profit), 2) AS annual_profit, count(DISTINCT order_id) AS total_orders
-      FROM cleaned_lines GROUP BY order_year) y
-WINDOW w AS (ORDER BY order_year NULLS LAST)
-ORDER BY order_year NULLS LAST
-"""
-
-REGION_PERFORMANCE_SQL = f"""
-SELECT region, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
-       round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct, round(avg(discount) * 100, 2) AS avg_discount_pct,
-       CAST(rank() OVER (ORDER BY sum(sales) DESC NULLS LAST) AS INTEGER) AS revenue_rank
-FROM cleaned_lines GROUP BY region
-"""
-
-TOP_STATES_BY_PROFIT_SQL = f"""
-SELECT state, round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct, count(DISTINCT order_id) AS orders
-FROM cleaned_lines GROUP BY state ORDER BY profit DESC NULLS LAST, state NULLS LAST LIMIT 10
-"""
-
-BOTTOM_STATES_BY_PROFIT_SQL = f"""
-SELECT state, round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct, round(avg(discount) * 100, 2) AS avg_discount_pct
-FROM cleaned_lines GROUP BY state ORDER BY profit ASC NULLS LAST, state NULLS LAST LIMIT 10
-"""
-
-CATEGORY_PERFORMANCE_SQL = f"""
-SELECT category, count(DISTINCT product_id) AS products, count(DISTINCT order_id) AS orders,
-       round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct
-FROM cleaned_lines GROUP BY category
-"""
-
-SUBCATEGORY_RANKING_SQL = f"""
-SELECT category, sub_category, round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct,
-       CAST(rank() OVER (PARTITION BY category ORDER BY sum(sales) DESC NULLS LAST) AS INTEGER)
-         AS rank_in_category
-FROM cleaned_lines GROUP BY category, sub_category
-"""
-
-TOP_PRODUCTS_SQL = """
-SELECT product_name, category, sub_category, round(sum(sales), 2) AS revenue,
-       round(sum(profit), 2) AS profit, CAST(sum(quantity) AS DOUBLE) AS units_sold
-FROM cleaned_lines GROUP BY product_name, category, sub_category
-ORDER BY revenue DESC NULLS LAST, product_name NULLS LAST, category NULLS LAST,
-         sub_category NULLS LAST
-LIMIT 10
-"""
-
-_BUCKET_SQL = """CASE WHEN discount = 0 THEN 'No Discount' WHEN discount <= 0.1 THEN '1–10%'
-     WHEN discount <= 0.2 THEN '11–20%' WHEN discount <= 0.3 THEN '21–30%'
-     WHEN discount <= 0.4 THEN '31–40%' ELSE '40%+' END"""
-
-DISCOUNT_BUCKET_IMPACT_SQL = f"""
-SELECT discount_bucket, count(*) AS transactions, round(sum(sales), 2) AS revenue,
-       round(sum(profit), 2) AS profit, {_MARGIN_SQL} AS profit_margin_pct,
-       round(avg(profit), 2) AS avg_profit_per_item
-FROM (SELECT *, {_BUCKET_SQL} AS discount_bucket FROM cleaned_lines) b
-GROUP BY discount_bucket
-"""
-
-DISCOUNT_BUCKET_BY_REGION_SQL = f"""
-SELECT region, discount_bucket, count(*) AS transactions, round(sum(sales), 2) AS revenue,
-       round(sum(profit), 2) AS profit, {_MARGIN_SQL} AS profit_margin_pct
-FROM (SELECT *, {_BUCKET_SQL} AS discount_bucket FROM cleaned_lines) b
-GROUP BY region, discount_bucket
-"""
-
-DISCOUNTED_VS_FULL_PRICE_SQL = f"""
-SELECT pricing, count(*) AS transactions, round(sum(sales), 2) AS revenue,
-       round(sum(profit), 2) AS profit, {_MARGIN_SQL} AS profit_margin_pct,
-       round(sum(sales) * 100 / sum(sum(sales)) OVER (), 2) AS revenue_share_pct
-FROM (SELECT *, CASE WHEN has_discount = 1 THEN 'Discounted' ELSE 'Full Price' END AS pricing
-      FROM cleaned_lines) p
-GROUP BY pricing
-"""
-
-SEGMENT_PERFORMANCE_SQL = """
-SELECT segment, count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
-       round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       round(avg(sales), 2) AS avg_order_value,
-       round(sum(sales) / count(DISTINCT customer_id), 2) AS revenue_per_customer
-FROM cleaned_lines GROUP BY segment
-"""
-
-SHIPPING_PERFORMANCE_SQL = f"""
-SELECT ship_mode, count(*) AS transactions, round(avg(shipping_days), 1) AS avg_ship_days,
-       round(sum(sales), 2) AS revenue, round(sum(profit), 2) AS profit,
-       {_MARGIN_SQL} AS profit_margin_pct
-FROM cleaned_lines GROUP BY ship_mode
-"""
-
-REGION_QUARTER_PERFORMANCE_SQL = """
-SELECT region, order_quarter, order_year, round(sum(sales), 2) AS revenue,
-       round(sum(profit), 2) AS profit, count(DISTINCT order_id) AS orders
-FROM cleaned_lines GROUP BY region, order_quarter, order_year
-"""
-
-MONTHLY_TREND_BY_REGION_SQL = f"""
-SELECT region, order_yearmonth, count(DISTINCT order_id) AS orders,
-       round(sum(sales), 2) AS monthly_revenue, round(sum(profit), 2) AS monthly_profit,
-       {_MARGIN_SQL} AS profit_margin_pct
-FROM cleaned_lines GROUP BY region, order_yearmonth
-"""
-
-CUMULATIVE_REVENUE_SQL = """
-SELECT order_yearmonth, round(s, 2) AS monthly_revenue,
-       round(sum(s) OVER w, 2) AS cumulative_revenue, round(sum(p) OVER w, 2) AS cumulative_profit
-FROM (SELECT order_yearmonth, sum(sales) AS s, sum(profit) AS p
-      FROM cleaned_lines GROUP BY order_yearmonth) m
-WINDOW w AS (ORDER BY order_yearmonth NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-ORDER BY order_yearmonth NULLS LAST
-"""
-
-ROLLING_REVENUE_SQL = """
-SELECT order_yearmonth, revenue,
-       round(avg(revenue) OVER (ORDER BY order_yearmonth NULLS LAST
-                                ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 2) AS rolling_3m_avg
-FROM (SELECT order_yearmonth, round(sum(sales), 2) AS revenue
-      FROM cleaned_lines GROUP BY order_yearmonth) m
-ORDER BY order_yearmonth NULLS LAST
-"""
-
-WORST_LOSS_LINES_SQL = """
-SELECT order_id, customer_name, segment, region, category, sub_category,
-       round(sales, 2) AS revenue, round(profit, 2) AS profit, discount,
-       round(profit_margin, 2) AS profit_margin_pct
-FROM cleaned_lines WHERE profit < 0
-ORDER BY round(profit, 2), row_id, ingested_at LIMIT 20
-"""
-
-YOY_GROWTH_BY_CATEGORY_SQL = """
-SELECT category, order_year, annual_revenue, annual_profit, total_orders,
-       lag(annual_revenue) OVER w AS prev_year_revenue,
-       round((annual_revenue - lag(annual_revenue) OVER w)
-             / nullif(lag(annual_revenue) OVER w, 0) * 100, 2) AS revenue_growth_yoy_pct,
-       round((annual_profit - lag(annual_profit) OVER w)
-             / nullif(lag(annual_profit) OVER w, 0) * 100, 2) AS profit_growth_yoy_pct
-FROM (SELECT category, order_year, round(sum(sales), 2) AS annual_revenue,
-             round(sum(profit), 2) AS annual_profit, count(DISTINCT order_id) AS total_orders
-      FROM cleaned_lines GROUP BY category, order_year) y
-WINDOW w AS (PARTITION BY category ORDER BY order_year NULLS LAST)
-"""
-
-TOP_PRODUCTS_PER_CATEGORY_SQL = """
-SELECT category, product_rank, product_name, sub_category, revenue, profit, units_sold
-FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST,
-                     product_name NULLS LAST, sub_category NULLS LAST) AS INTEGER) AS product_rank
-      FROM (SELECT category, product_name, sub_category, round(sum(sales), 2) AS revenue,
-                   round(sum(profit), 2) AS profit, CAST(sum(quantity) AS DOUBLE) AS units_sold
-            FROM cleaned_lines GROUP BY category, product_name, sub_category) g) r
-WHERE product_rank <= 10
-"""
-
-WORST_LOSS_LINES_PER_REGION_SQL = """
-SELECT region, loss_rank, row_id, order_id, customer_name, category, revenue, profit, discount,
-       profit_margin_pct
-FROM (SELECT region, row_id, order_id, customer_name, category, round(sales, 2) AS revenue,
-             round(profit, 2) AS profit, discount, round(profit_margin, 2) AS profit_margin_pct,
-             CAST(row_number() OVER (PARTITION BY region ORDER BY round(profit, 2), row_id,
-                                     ingested_at) AS INTEGER) AS loss_rank
-      FROM cleaned_lines WHERE profit < 0) r
-WHERE loss_rank <= 20
-"""
-
-REPORT_SQL = {
-    "yoy_growth_by_category": YOY_GROWTH_BY_CATEGORY_SQL,
-    "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
-    "worst_loss_lines_per_region": WORST_LOSS_LINES_PER_REGION_SQL,
-    "executive_summary": EXECUTIVE_SUMMARY_SQL,
-    "monthly_sales_trend": MONTHLY_SALES_TREND_SQL,
-    "yoy_growth": YOY_GROWTH_SQL,
-    "region_performance": REGION_PERFORMANCE_SQL,
-    "top_states_by_profit": TOP_STATES_BY_PROFIT_SQL,
-    "bottom_states_by_profit": BOTTOM_STATES_BY_PROFIT_SQL,
-    "category_performance": CATEGORY_PERFORMANCE_SQL,
-    "subcategory_ranking": SUBCATEGORY_RANKING_SQL,
-    "top_products": TOP_PRODUCTS_SQL,
-    "discount_bucket_impact": DISCOUNT_BUCKET_IMPACT_SQL,
-    "discount_bucket_by_region": DISCOUNT_BUCKET_BY_REGION_SQL,
-    "discounted_vs_full_price": DISCOUNTED_VS_FULL_PRICE_SQL,
-    "segment_performance": SEGMENT_PERFORMANCE_SQL,
-    "shipping_performance": SHIPPING_PERFORMANCE_SQL,
-    "region_quarter_performance": REGION_QUARTER_PERFORMANCE_SQL,
-    "monthly_trend_by_region": MONTHLY_TREND_BY_REGION_SQL,
-    "cumulative_revenue": CUMULATIVE_REVENUE_SQL,
-    "rolling_revenue": ROLLING_REVENUE_SQL,
-    "worst_loss_lines": WORST_LOSS_LINES_SQL,
-}

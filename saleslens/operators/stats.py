@@ -191,22 +191,20 @@ def density_curve(
 
 
 def _pair_stats(cols):
-    aggs = []
+    """The slopes of each pair of columns both ways, whose product is the
+    squared correlation; unlike ``corr`` they are null for a constant column."""
+    aggs = [F.regr_sxx(a, a).alias(f"sxx_{a}") for a in cols]
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy_{a}__{b}"))
-            aggs.append(F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx_{a}__{b}"))
-            aggs.append(F.regr_syy(F.col(b), F.col(a)).alias(f"syy_{a}__{b}"))
+        for b in cols[i + 1:]:
+            aggs += [F.regr_slope(b, a).alias(f"{a}__{b}"), F.regr_slope(a, b).alias(f"{b}__{a}")]
     return aggs
 
 
 def _pair_corr(a: str, b: str):
-    sxy, sxx, syy = (F.col(f"{p}_{a}__{b}") for p in ("sxy", "sxx", "syy"))
-    defined = (sxx > 0) & (syy > 0)
     if a == b:
-        return F.when(defined, F.lit(1.0))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        return F.when(F.col(f"sxx_{a}") > 0, F.lit(1.0))
+    slope, squared = F.col(f"{a}__{b}"), F.col(f"{a}__{b}") * F.col(f"{b}__{a}")
+    return F.signum(slope) * F.when(squared > 1, F.lit(1.0)).otherwise(F.sqrt(squared))
 
 
 def _correlations(df: DataFrame, cols, keys: list[str]) -> DataFrame:
