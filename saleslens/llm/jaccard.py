@@ -318,7 +318,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     linked = sets.where("n_shingles > 0 and doc_id is not null").join(groups.select("set_id", "grp"), "set_id", "left")
     linked = linked.withColumn("grp", F.coalesce("grp", "set_id"))
-    least = linked.groupBy("grp").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that the join is one of two plain tables, which Spark can split where a group is very large.
+    least = stored(linked.groupBy("grp").agg(F.min("doc_id").alias("component_id")), "jaccard")
     alone = sets.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.join(least, "grp").select("doc_id", "n_shingles", "component_id").union(alone)
 
