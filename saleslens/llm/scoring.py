@@ -3,8 +3,12 @@
 The model is a small network that predicts each token from the two tokens
 before and the two after it. It is trained on every document: tasks train
 copies on their own texts, masking a few positions of each, and the copies are
-averaged. The sum over a document's tokens of the log-probability given both
-sides is its pseudo-likelihood.
+averaged.
+
+The network's tokens are the most frequent words and classes of all others. A
+word of a class has the probability of its class, given both sides, times its
+share of that class, which comes from counts over the whole corpus. The sum of
+the logarithms over a document's words is its pseudo-likelihood.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ N_WORDS = 127
 #: Tokens: the most frequent words, then classes of the other words by hash.
 N_TOKENS = 255
 PADDING = 255
+#: Words whose shares every task holds; those of rarer words are joined.
+N_NEAR = 1 << 18
 OFFSETS = (-2, -1, 1, 2)
 HIDDEN = 32
 _BATCH = 1024
@@ -37,15 +43,37 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": word.view(np.int64), "n": n})
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words over all documents, sorted."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """word (its hash) and n, its occurrences, for every word of the documents."""
     counts = docs.select("text").mapInArrow(_word_counts, "word bigint, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(N_WORDS)
+    return stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+
+
+def frequent_words(words: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words, sorted."""
+    top = words.orderBy(F.desc("n"), "word").limit(N_WORDS)
     return np.sort(np.array([r["word"] for r in top.collect()], np.int64).view(np.uint64))
 
 
-def tokenize(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """doc_id and the text's tokens, one byte each."""
+def class_shares(words: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """word, n and log_share, the logarithm of the word's share of its class,
+    for every word outside the vocabulary. Each count is raised by one; the
+    shares of a class add up to 1."""
+    rest = words.where(~F.col("word").isin(vocabulary.view(np.int64).tolist())).withColumn(
+        "class", F.pmod("word", F.lit(N_TOKENS - N_WORDS)))
+    totals = rest.groupBy("class").agg(F.sum(F.col("n") + 1).alias("total"))
+    # Multiples of 2^-20 add up exactly, so sums don't depend on the order of the words.
+    log_share = F.round(F.log((F.col("n") + 1) / F.col("total")) * 2**20) / 2**20
+    return stored(rest.join(F.broadcast(totals), "class").select("word", "n", log_share.alias("log_share")), "words")
+
+
+def tokenize(docs: DataFrame, vocabulary: np.ndarray, shares: DataFrame) -> DataFrame:
+    """row (a number of its own), doc_id, the text's tokens, one byte each, the
+    sum of log_share over its words, and the rare words that it leaves out."""
+    top = shares.orderBy(F.desc("n"), "word").limit(N_NEAR).select("word", "log_share").toArrow()
+    near = top["word"].to_numpy().view(np.uint64)
+    order = np.argsort(near)
+    near, near_share = near[order], top["log_share"].to_numpy()[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,11 +83,21 @@ def tokenize(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
                 if len(vocabulary):
                     at = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
                     token = np.where(vocabulary[at] == word, at, token).astype(np.uint8)
-                ends = np.searchsorted(doc, np.arange(part.num_rows + 1)).astype(np.int32)
+                share, rare = np.zeros(len(word)), token >= N_WORDS
+                if len(near):
+                    at = np.minimum(np.searchsorted(near, word), len(near) - 1)
+                    held = near[at] == word
+                    share[held] = near_share[at[held]]
+                    rare &= ~held
+                every = np.arange(part.num_rows + 1)
+                ends = np.searchsorted(doc, every).astype(np.int32)
                 tokens = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(token)])
-                yield pa.record_batch({"doc_id": part["doc_id"], "tokens": tokens})
+                left = pa.ListArray.from_arrays(np.searchsorted(doc[rare], every).astype(np.int32), word[rare].view(np.int64))
+                yield pa.record_batch({"row": part["row"], "doc_id": part["doc_id"], "tokens": tokens, "rare": left,
+                                       "log_share": np.diff(np.concatenate(([0.0], np.cumsum(share)))[ends])})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, tokens binary")
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        run, "row bigint, doc_id bigint, tokens binary, rare array<bigint>, log_share double")
 
 
 def _contexts(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,12 +181,15 @@ def train_masked_model(tokens: DataFrame, rounds: int = 2, mask_every: int = 8,
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_tokens, log_likelihood (the sum over
-    all tokens, natural logarithm) and mean_log_prob (null without tokens).
+    all words, natural logarithm) and mean_log_prob (null without words).
 
     The model is trained on the same documents. Texts that are null or empty
-    have no tokens and a sum of 0; repeated rows get equal scores.
+    have no words and a sum of 0; repeated rows get equal scores.
     """
-    tokens = stored(tokenize(docs, frequent_words(docs)), "tokens")
+    words = count_words(docs)
+    vocabulary = frequent_words(words)
+    shares = class_shares(words, vocabulary)
+    tokens = stored(tokenize(docs, vocabulary, shares), "tokens")
     model = train_masked_model(tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +197,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
             for batch in (whole.slice(i, 512) for i in range(0, whole.num_rows, 512)):
                 flat, around, starts = _contexts(batch["tokens"])
                 sums = np.concatenate(([0.0], np.cumsum(model.log_probabilities(flat, around), dtype=np.float64)))
-                n, total = np.diff(starts), np.diff(sums[starts])
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"], "n_tokens": n, "log_likelihood": total,
-                    "mean_log_prob": pa.array(total / np.maximum(n, 1), mask=n == 0)})
-
-    return tokens.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double, mean_log_prob double")
+                    "row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": np.diff(starts),
+                    "total": np.diff(sums[starts]) + batch["log_share"].to_numpy()})
+
+    scored = tokens.select("row", "doc_id", "tokens", "log_share").mapInArrow(
+        score, "row bigint, doc_id bigint, n_tokens bigint, total double")
+    rare = (tokens.select("row", F.explode("rare").alias("word")).join(shares, "word")
+            .groupBy("row").agg(F.sum("log_share").alias("rare")))
+    total = F.col("total") + F.coalesce("rare", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood"),
+        F.when(F.col("n_tokens") > 0, total / F.col("n_tokens")).alias("mean_log_prob"))
 
 
 def document_scores(spark, data_dir: str) -> DataFrame:

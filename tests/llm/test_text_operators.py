@@ -190,3 +190,22 @@ def test_scores_prefer_the_usual_order(spark):
     docs = [(i, usual) for i in range(40)] + [(99, " ".join(["gold blue red green green red"] * 20))]
     got = {r["doc_id"]: r["mean_log_prob"] for r in scoring.score_documents(table(spark, docs)).collect()}
     assert got[1] > got[99]
+
+
+@pytest.mark.parametrize("near", [1 << 18, 50])
+def test_every_word_has_its_own_probability(spark, monkeypatch, near):
+    monkeypatch.setattr(scoring, "N_NEAR", near)
+    rng = random.Random(4)
+    often, seldom = [f"often{i}" for i in range(400)], [f"seldom{i}" for i in range(400)]
+    docs = [(i, " ".join(rng.choice(often) for _ in range(100))) for i in range(200)]
+    docs += [(1000, " ".join(often)), (1001, " ".join(seldom))]
+    got = {r["doc_id"]: r["mean_log_prob"] for r in scoring.score_documents(table(spark, docs)).collect()}
+    assert got[1000] > got[1001] + 2
+
+    words = scoring.count_words(table(spark, docs))
+    shares = scoring.class_shares(words, scoring.frequent_words(words)).collect()
+    assert len(shares) == 800 - scoring.N_WORDS
+    totals = {}
+    for r in shares:
+        totals[r["word"] % 128] = totals.get(r["word"] % 128, 0) + math.exp(r["log_share"])
+    assert all(math.isclose(t, 1, abs_tol=1e-4) for t in totals.values())
