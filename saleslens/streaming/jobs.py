@@ -15,6 +15,10 @@ restart that replays the last batch neither loses nor repeats rows:
   loses nothing, since the replay writes the same months again. Late lines
   simply update their (old) month.
 
+A file stream takes each path once. When a file that was read has been
+rewritten, all files are read again as further batches under a progress of
+their own; what earlier batches held is known and left out.
+
 No watermark drops late lines: the state that grows with the data lives in
 the sinks' Parquet files, not in executor memory.
 """
@@ -42,16 +46,55 @@ REQUEST_SCHEMA = (
 )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
-    q = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(target)] if fs.exists(target) else []
+
+
+def _rewritten(spark: SparkSession, source: str, checkpoint: str) -> bool:
+    """Whether a file has another time now than when the stream took it."""
+    log = f"{checkpoint}/sources/0"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    if not found or not path_exists(spark, log):
+        return False
+    # The log has encoded paths, and the two differ in the slashes after the scheme.
+    plain = lambda path: F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
+    taken = (
+        spark.read.text(log).where(F.col("value").startswith("{"))
+        .select(F.from_json("value", "path string, timestamp bigint").alias("file"))
+        .groupBy(plain(F.url_decode(F.regexp_replace("file.path", r"\+", "%2B"))).alias("path"))
+        .agg(F.max("file.timestamp").alias("taken"))
     )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    files = spark.read.format("binaryFile").load(source).select(
+        plain("path").alias("path"), F.unix_millis("modificationTime").alias("time"))
+    return not files.join(taken, "path").where("time <> taken").isEmpty()
+
+
+def _run(stream: DataFrame, handler, source: str, base: str) -> None:
+    """Hand all new input to ``handler`` with batch ids that go on rising. The
+    progress lies in ``base``, in a folder named after its first batch id."""
+    spark = stream.sparkSession
+
+    def run(first: int) -> str:
+        checkpoint = f"{base}/_checkpoint_{first}" if first else f"{base}/_checkpoint"
+        q = (
+            stream.writeStream.foreachBatch(lambda batch, batch_id: handler(batch, first + batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+        return checkpoint
+
+    first = max([0, *(int(n.rsplit("_", 1)[1]) for n in _names(spark, base) if n.startswith("_checkpoint_"))])
+    # A batch that was stopped is finished before files are read again.
+    checkpoint = run(first)
+    if _rewritten(spark, source, checkpoint):
+        run(first + 1 + max(int(n) for n in _names(spark, f"{checkpoint}/offsets") if n.isdigit()))
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -130,7 +173,7 @@ def dedup_lines(
         if after is not None:
             after(spark.read.schema(BATCH_ROWS_SCHEMA).parquet(path), batch_id)
 
-    _run(line_stream(spark, source, max_files), handle, f"{base}/_checkpoint", max_files)
+    _run(line_stream(spark, source, max_files), handle, source, base)
     return read_distinct_sink(spark, sink)
 
 
@@ -233,14 +276,20 @@ def run_daily_region_sales(spark: SparkSession, source: str, base: str,
 def run_slice_kpis(spark: SparkSession, source: str, lines: DataFrame, base: str,
                    max_files: int | None = None) -> DataFrame:
     """Answer each arriving request once against the (unchanging) cleaned lines."""
-    sink = f"{base}/answers"
+    sink, asked = f"{base}/answers", f"{base}/requests"
     stream = file_stream(spark, source, REQUEST_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = slice_kpis_per_request(batch, lines)
+        if path_exists(spark, asked):
+            prior = spark.read.schema(f"{REQUEST_SCHEMA}, batch_id bigint").parquet(asked).where(F.col("batch_id") < batch_id)
+            same = [batch[c].eqNullSafe(prior[c]) for c in batch.columns]
+            batch = batch.join(prior, same, "left_anti")
+        own = f"{asked}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        answers = slice_kpis_per_request(spark.read.schema(REQUEST_SCHEMA).parquet(own), lines)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    _run(stream, handle, f"{base}/_checkpoint", max_files)
+    _run(stream, handle, source, base)
     if not path_exists(spark, sink):
         return spark.createDataFrame(
             [], "request_id bigint, total_sales double, total_profit double, "

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,16 @@ def test_copies_in_later_batches_count_once(spark, odd_dir, ansi, monkeypatch):
         assert found(streams.run_monthly_revenue(spark, source + "/*", base)) == expected
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_rewritten_files_are_read_again(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="rewritten-")
+    tables = {t: pq.read_table(f"{small_dir}/{t}.parquet") for t in ("order_lines", "slice_requests")}
+    for n in (3, 8):
+        for name, table in tables.items():
+            pq.write_table(table.slice(0, n), f"{folder}/{name}.parquet")
+        expected = streams.monthly_delta(drop_duplicate_rows(spark.read.parquet(f"{folder}/order_lines.parquet")))
+        got = streams.stream_monthly_revenue(spark, folder)
+        assert sorted((r[0], r[1]) for r in got.collect()) == sorted((r[0], r[1]) for r in expected.collect())
+        answers = [r["request_id"] for r in streams.stream_slice_kpis(spark, folder).collect()]
+        assert sorted(answers) == sorted(tables["slice_requests"]["request_id"].to_pylist()[:n])
