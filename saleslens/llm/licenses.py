@@ -55,9 +55,14 @@ SHINGLE = 5
 WINDOW, STEP = 8, 4
 
 
+#: Punctuation and symbols at either end of a word. A run is tried from its start only.
+_WORD_ENDS = r"(?<![^\x20\x09-\x0D])[\p{P}\p{S}]++|(?<![\p{P}\p{S}])[\p{P}\p{S}]++(?![^\x20\x09-\x0D])"
+
+
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, in order; letters are lower-cased."""
-    return bound(words(F.lower(text)), lambda w: F.when(F.size(w) >= SHINGLE, F.transform(
+    """Hashes of all runs of five words, in order. Letters are lower-cased;
+    punctuation around words does not count, nor do comment marks."""
+    return bound(words(F.regexp_replace(F.lower(text), _WORD_ENDS, "")), lambda w: F.when(F.size(w) >= SHINGLE, F.transform(
         F.sequence(F.lit(0), F.size(w) - SHINGLE), lambda i: F.xxhash64(*[w[i + j] for j in range(SHINGLE)])))
         .otherwise(F.array().cast("array<bigint>")))
 

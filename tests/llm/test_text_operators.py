@@ -169,6 +169,16 @@ def test_licenses(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-4.0"], 3: []}
 
 
+def test_licenses_whatever_the_punctuation(spark):
+    header = ["Licensed under the Apache License, Version 2.0 (the \"License\");", "you may not use this file except in",
+              "compliance with the License.", "You may obtain a copy of the License at", "", "  http://example.org/license"]
+    docs = [(1, "Released under the MIT License"), (2, "It is released under the MIT License, as is."),
+            (3, "“Licensed under CC BY-NC 4.0”"), (4, "\n".join("# " + line for line in header)),
+            (5, "/*\n" + "\n".join(" * " + line for line in header) + "\n */"), (6, "-" * 50_000 + "x " + "#" * 50_000)]
+    got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(table(spark, docs)).collect()}
+    assert got == {1: ["MIT"], 2: ["MIT"], 3: ["CC-BY-NC-4.0"], 4: ["Apache-2.0"], 5: ["Apache-2.0"], 6: []}
+
+
 def test_fingerprints(spark, rows):
     docs = rows[:-2]
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(table(spark, docs)).collect()}
