@@ -88,6 +88,13 @@ def region_keys(h: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[n
     edge = size[doc] == _SMALL + 1
     owners.append(doc[edge])
     keys.append(mixed(sums[doc[edge]] - mixed(h[edge])))
+    if _SMALL / (_SMALL + 2) >= similarity:
+        # So does one of two elements more: itself without any two.
+        wide = np.flatnonzero(size == _SMALL + 2)
+        one, two = np.triu_indices(_SMALL + 2, 1)
+        begin = starts[wide][:, None]
+        owners.append(np.repeat(wide, len(one)))
+        keys.append(mixed(sums[wide][:, None] - mixed(h[begin + one]) - mixed(h[begin + two])).ravel())
     level = np.floor(np.log(np.maximum(size, 1) / (_SMALL + 1)) / np.log(_GROWTH) + 1e-9).astype(int)
     upper = np.floor(np.log(np.maximum(size, 1) / similarity / (_SMALL + 1)) / np.log(_GROWTH) + 1e-9).astype(int)
     for at, use in ((level, ~small), (upper, ~small & (upper > level))):

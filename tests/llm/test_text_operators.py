@@ -94,6 +94,21 @@ def test_boilerplate_goes_only_where_it_is_frequent(spark):
     assert got[5] == "story 5" and got[99] == "home\nother"
 
 
+def check_links(spark, docs, width, percent):
+    """Compare the groups of documents with those of all pairs."""
+    sets = {i: {tuple(t.split()[j : j + width]) for j in range(len(t.split()) - width + 1)} or {tuple(t.split())}
+            for i, t in docs}
+    root = {i: i for i in sets}
+    pairs = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    got = {r["doc_id"]: (r["component_id"], r["n_shingles"])
+           for r in jaccard.link_similar(table(spark, docs), width=width, percent=percent).collect()}
+    assert got == {i: (root[i], len(sets[i])) for i in sets}
+
+
 @pytest.mark.parametrize("block", [1000, 4])
 def test_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK", block)
@@ -106,15 +121,19 @@ def test_links_match_brute_force(spark, monkeypatch, block):
         for _ in range(rng.randint(0, 3)):
             words[rng.randrange(len(words))] = f"new{rng.randint(0, 5)}"
         docs.append((i, " ".join(words)))
-    sets = {i: {tuple(t.split()[j : j + 4]) for j in range(len(t.split()) - 3)} or {tuple(t.split())} for i, t in docs}
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a, b in itertools.combinations(sets, 2):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                root[a] = root[b] = min(root[a], root[b])
-    got = {r["doc_id"]: (r["component_id"], r["n_shingles"])
-           for r in jaccard.link_similar(table(spark, docs), width=4, percent=85).collect()}
-    assert got == {i: (root[i], len(sets[i])) for i in sets}
+    check_links(spark, docs, 4, 85)
+
+
+def test_links_of_short_texts_match_brute_force(spark):
+    """Pairs of 7 to 12 runs of five words: one text goes on where the other
+    ends, or has another last word."""
+    docs = []
+    for short, long, last in itertools.product(range(11, 17), range(11, 17), ("same", "other")):
+        if short <= long:
+            words = [f"w{len(docs)}x{i}" for i in range(long)]
+            docs.append((len(docs), " ".join(words[:short])))
+            docs.append((len(docs), " ".join(words if last == "same" else [*words[:-1], "other"])))
+    check_links(spark, docs, 5, 80)
 
 
 def test_components_of_paths_and_stars(spark):
