@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from saleslens.operators import cleaning, profiling, reports, rfm, stats
 from saleslens.operators.features import add_features
 from saleslens.plans.staging import clean_sales
-from saleslens.schema import CLEAN_SCHEMA, RFM_SCHEMA
+from saleslens.schema import CLEAN_SCHEMA, RAW_COLUMNS, RFM_SCHEMA
 from saleslens.sources.csv_files import read_csv, write_csv, write_text_summary
-from saleslens.sources.sales_table import upsert_sales_table
+from saleslens.sources.releases import current_release, new_folder, publish_release
+from saleslens.sources.sales_table import name_sales_table, upsert_sales_table, write_years
 from saleslens.sources.workbooks import read_workbooks
 from saleslens.workspace import stored
 
@@ -165,12 +166,13 @@ def sales_reports_refresh(table: DataFrame) -> JobResult:
     return JobResult(output=combined, reports=outputs)
 
 
-def sales_table_load(spark: SparkSession, cleaned: DataFrame, location: str) -> JobResult:
-    """Create the sales table if absent, upsert the cleaned lines.
+def sales_table_load(spark: SparkSession, cleaned: DataFrame, location: str, table_name: str = "sales") -> JobResult:
+    """Create the sales table if absent, upsert the cleaned lines, and let SQL
+    use it by name.
     The lines are audited as they come in, before a value too wide for its
     column can become null."""
     constraints = stored(profiling.check_constraints(cleaned), "constraints")
-    table = upsert_sales_table(spark, cleaned, location)
+    table = upsert_sales_table(spark, cleaned, location, table_name)
     return JobResult(
         output=table,
         reports={"constraints": constraints},
@@ -178,6 +180,40 @@ def sales_table_load(spark: SparkSession, cleaned: DataFrame, location: str) ->
     )
 
 
+def landed_lines(listing: DataFrame, raw: DataFrame) -> DataFrame:
+    """Raw order lines together with the rows of all listed workbooks, which
+    arrived at their file's time."""
+    times = listing.select(F.col("path").alias("source_path"), F.col("modification_time").alias("ingested_at"))
+    rows = read_workbooks(listing).join(times, "source_path")
+    return raw.select(*RAW_COLUMNS).unionByName(rows.select(*RAW_COLUMNS))
+
+
+def full_sales_refresh(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str,
+                       table_name: str = "sales") -> JobResult:
+    """Workbooks and raw order lines to cleaned lines, sales table and scored
+    customers, which are published together.
+
+    Below ``root`` the latest release names the exports (``cleaned_csv``,
+    ``summary``, ``customers_csv``) and the folders of the sales table. A run
+    that fails, for example at a file that can't be read, leaves the release
+    before it in place.
+    """
+    release, new = current_release(spark, root), new_folder()
+    cleaned = stored(clean_sales(stored(landed_lines(listing, raw), "landed_lines")), "cleaned_lines")
+    constraints = stored(profiling.check_constraints(cleaned), "constraints")
+    export = _export_cleaned(spark, cleaned, f"{root}/{new}")
+    customers = customer_segmentation_job(spark, cleaned, f"{root}/{new}")
+    publish_release(spark, root, {
+        "cleaned_csv": f"{new}/cleaned_lines", "summary": f"{new}/summary", "customers_csv": f"{new}/customers",
+        **write_years(spark, cleaned, root, release)})
+    name_sales_table(spark, root, table_name)
+    return JobResult(
+        output=customers.output,
+        reports={**export.reports, **customers.reports, "constraints": constraints},
+        paths={name: f"{root}/{folder}" for name, folder in current_release(spark, root).items()},
+    )
+
+
 def cleaned_csv_roundtrip(spark: SparkSession, cleaned: DataFrame, path: str) -> DataFrame:
     """Write cleaned lines as CSV and read them back with the fixed schema."""
     write_csv(cleaned.select(*CLEAN_SCHEMA.names), path)

@@ -446,3 +446,10 @@ def sales_table_sql(spark: SparkSession, data_dir: str,
     """Load the cleaned lines, then run a SQL query over the table ``sales``."""
     sales_table_load(spark, data_dir)
     return query_sales_table(spark, _output_dir(spark, data_dir, "order_lines", "sales_table"), statement)
+
+
+def full_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers of the workbooks and order lines together."""
+    root = _output_dir(spark, data_dir, "order_lines", "full_sales_refresh")
+    return _jobs.full_sales_refresh(
+        spark, read_workbook_files(spark, data_dir), read_order_lines(spark, data_dir), root).output

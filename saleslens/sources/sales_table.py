@@ -1,26 +1,27 @@
-"""The declared 33-column sales table: created if absent, upserted by row key.
-
-Stored as Parquet partitioned by order year. An upsert rewrites only the
-year partitions that hold an incoming row key (its new year and, if the key
-moved, its old one) with dynamic partition overwrite. The new content of
-those partitions is first written whole beside them, in ``_loads``, which
-readers of the table skip. If a load stops while it replaces partitions, the
-next one finishes it from there. Loading the same lines again leaves the same
-rows.
+"""The declared 33-column sales table: created if absent, upserted by row key,
+and known to SQL by a name.
+
+Each order year lies in a Parquet folder of its own. A load writes new folders
+for the years that it touches (an incoming row's year and, if the key moved,
+its old one) and publishes them together with the untouched ones as the next
+release. The table's name stands for the folders of one release: a query sees
+a load whole or not at all, and a result taken before a load stays readable.
+Loading the same lines again leaves the same rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.expressions import utc_date
 from saleslens.schema import SALES_TABLE_COLUMNS, SALES_TABLE_SCHEMA
-from saleslens.workspace import fresh_path, path_exists
+from saleslens.sources.releases import current_release, new_folder, publish_release
+from saleslens.workspace import stored
 
 _MONEY = ("sales", "profit", "revenue", "cost", "discount", "profit_margin")
+#: Release entries of the table: this and the order year.
+_YEAR = "sales_table/"
 
 
 def latest_per_row_id(lines: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def to_table_rows(lines: DataFrame) -> DataFrame:
     2 places (halves away from zero, from the shortest decimal text of the
     double), quantity to a whole number, ship date as its UTC date. A value
     too wide for its declared decimal becomes null (the constraint audit
-    reports it)."""
+    reports it). Lines without a row key have no place in the table."""
     exprs = []
     for f in SALES_TABLE_SCHEMA.fields:
         c = F.col(f.name)
@@ -49,77 +50,64 @@ def to_table_rows(lines: DataFrame) -> DataFrame:
         else:
             c = c.try_cast(f.dataType)
         exprs.append(c.alias(f.name))
-    return latest_per_row_id(lines).select(*exprs)
-
-
-def create_sales_table(spark: SparkSession, location: str) -> None:
-    """Create the empty partitioned table at ``location`` if it does not exist."""
-    if path_exists(spark, location):
-        return
-    spark.createDataFrame([], SALES_TABLE_SCHEMA).write.mode("errorifexists") \
-        .partitionBy("order_year").parquet(location)
-
-
-def read_sales_table(spark: SparkSession, location: str) -> DataFrame:
-    table = spark.read.schema(SALES_TABLE_SCHEMA).parquet(location).select(*SALES_TABLE_COLUMNS)
-    return table.where("row_id is not null")
-
-
-def _replace_years(spark: SparkSession, location: str, load: str) -> None:
-    """Put the years written by a load in place, then note that it is done."""
-    (
-        spark.read.schema(SALES_TABLE_SCHEMA).parquet(f"{location}/_loads/{load}").select(*SALES_TABLE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_year")
-        .parquet(location)
-    )
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/{load}.done")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
-
-
-def finish_stopped_load(spark: SparkSession, location: str) -> None:
-    """Finish a load that was written whole but not put in place."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.globStatus(pattern) or []:
-        load = status.getPath().getParent().getName()
-        if not path_exists(spark, f"{location}/_loads/{load}.done"):
-            _replace_years(spark, location, load)
+    return latest_per_row_id(lines.where("row_id is not null")).select(*exprs)
+
+
+def _select_table(root: str, release: dict[str, str]) -> str:
+    """SQL text that reads the table as it is in a release: one scan over the
+    folders of all years, which skips files of other years than asked for."""
+    folders = sorted(folder for name, folder in release.items() if name.startswith(_YEAR))
+    if not folders:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SALES_TABLE_SCHEMA.fields)
+        return f"SELECT {nothing} WHERE false"
+    return f"SELECT {', '.join(SALES_TABLE_COLUMNS)} FROM parquet.`{root}/{{{','.join(folders)}}}`"
+
+
+def read_sales_table(spark: SparkSession, root: str, release: dict[str, str] | None = None) -> DataFrame:
+    """The table of the latest release (or the given one); empty before the first."""
+    return spark.sql(_select_table(root, current_release(spark, root) if release is None else release))
+
+
+def name_sales_table(spark: SparkSession, root: str, table_name: str = "sales") -> None:
+    """Let SQL use the latest release of the table by name, in this and, where
+    the session's catalog lasts, in all later sessions."""
+    spark.sql(f"CREATE OR REPLACE VIEW {table_name} AS {_select_table(root, current_release(spark, root))}")
+
+
+def write_years(spark: SparkSession, lines: DataFrame, root: str, release: dict[str, str]) -> dict[str, str]:
+    """Write the years that ``lines`` touch, with the rows that they replace or
+    add, to new folders. Returns the table's entries for the next release."""
+    incoming = stored(to_table_rows(lines), "sales_upsert")
+    existing = read_sales_table(spark, root, release)
+    keys = incoming.select("row_id")
+    years = stored(incoming.select("order_year")
+                   .union(existing.join(keys, "row_id", "left_semi").select("order_year")).distinct(), "sales_upsert")
+    kept = (existing.join(F.broadcast(years), existing["order_year"].eqNullSafe(years["order_year"]), "left_semi")
+            .join(keys, "row_id", "left_anti"))
+    new = new_folder()
+    rows = kept.unionByName(incoming).withColumn("year", F.coalesce(F.col("order_year").cast("string"), F.lit("none")))
+    rows.write.partitionBy("year").parquet(f"{root}/{new}")
+    # Order years have at most four digits, so these are few.
+    touched = {str(r[0]) if r[0] is not None else "none" for r in years.collect()}
+    filled = {str(r[0]) if r[0] is not None else "none" for r in
+              spark.read.parquet(f"{root}/{new}").select("order_year").distinct().collect()} if touched else set()
+    untouched = {name: folder for name, folder in release.items()
+                 if name.startswith(_YEAR) and name.removeprefix(_YEAR) not in touched}
+    return untouched | {_YEAR + year: f"{new}/year={year}" for year in filled}
+
+
+def upsert_sales_table(spark: SparkSession, lines: DataFrame, root: str, table_name: str | None = None) -> DataFrame:
+    """Create the table if absent, then replace rows by row_id with the given
+    cleaned lines and add new ones. Returns the table, under ``table_name`` too
+    if given."""
+    release = current_release(spark, root)
+    publish_release(spark, root, write_years(spark, lines, root, release))
+    if table_name:
+        name_sales_table(spark, root, table_name)
+    return read_sales_table(spark, root)
 
 
-def upsert_sales_table(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
-    """Create the table if absent, then replace rows by row_id with the given
-    cleaned lines and add new ones. Returns the table."""
-    create_sales_table(spark, location)
-    finish_stopped_load(spark, location)
-    incoming = to_table_rows(lines)
-    staged_in = fresh_path(spark, "sales_upsert")
-    incoming.write.parquet(staged_in)
-    incoming = spark.read.schema(SALES_TABLE_SCHEMA).parquet(staged_in)
-    existing = read_sales_table(spark, location)
-    keys = incoming.select("row_id").distinct()
-    moved_years = existing.join(keys, "row_id", "left_semi").select("order_year")
-    years = incoming.select("order_year").union(moved_years).distinct()
-    kept = (
-        existing.join(years, existing["order_year"].eqNullSafe(years["order_year"]), "left_semi")
-        .join(keys, "row_id", "left_anti")
-    )
-    # Only years with a row are overwritten, so each gets one without a key,
-    # which readers leave out; a year that lost its last row is then empty.
-    marks = years.select(*[F.col("order_year") if f.name == "order_year" else F.lit(None).cast(f.dataType).alias(f.name)
-                           for f in SALES_TABLE_SCHEMA.fields])
-    new_parts = kept.unionByName(incoming).unionByName(marks)
-    load = uuid.uuid4().hex
-    new_parts.write.parquet(f"{location}/_loads/{load}")
-    _replace_years(spark, location, load)
-    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{location}/_loads/{load}")
-    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
-    return read_sales_table(spark, location)
-
-
-def query_sales_table(spark: SparkSession, location: str, statement: str, table_name: str = "sales") -> DataFrame:
+def query_sales_table(spark: SparkSession, root: str, statement: str, table_name: str = "sales") -> DataFrame:
     """Run one SQL query over the sales table, which it calls ``table_name``."""
-    create_sales_table(spark, location)
-    read_sales_table(spark, location).createOrReplaceTempView(table_name)
+    name_sales_table(spark, root, table_name)
     return spark.sql(statement)

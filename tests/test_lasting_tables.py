@@ -9,8 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslens.operators.cleaning import drop_duplicate_rows
+from saleslens.operators.rfm import rfm_segments
+from saleslens.plans import jobs
 from saleslens.plans.staging import cleaned_lines
+from saleslens.schema import RFM_SCHEMA
 from saleslens.sources import sales_table
+from saleslens.sources.csv_files import read_csv
+from saleslens.sources.releases import current_release
 from saleslens.sources.tables import read_order_lines, read_workbook_files
 from saleslens.sources.workbooks import read_workbooks
 from saleslens.streaming import jobs as streams
@@ -41,21 +46,60 @@ def test_stopped_workbook_load_goes_on(spark, small_dir, monkeypatch):
         assert loaded.exceptAll(expected).isEmpty() and expected.exceptAll(loaded).isEmpty()
 
 
-def test_stopped_table_load_is_finished(spark, small_dir, monkeypatch):
+def test_stopped_table_load_changes_nothing(spark, small_dir, monkeypatch):
     lines = cleaned_lines(spark, small_dir)
     location = tempfile.mkdtemp(prefix="table-") + "/sales"
     some = lines.where("row_id % 2 = 0")
+    n_some = some.select("row_id").distinct().count()
+    count = "SELECT count(*) AS n, count(DISTINCT ROW_ID) AS ids FROM Sales"
+    assert tuple(sales_table.query_sales_table(spark, location, count).first()) == (0, 0)
+    sales_table.upsert_sales_table(spark, some, location, "sales")
+    before = spark.sql(count)
     with monkeypatch.context() as m:
-        m.setattr(sales_table, "_replace_years", stop)
+        m.setattr(sales_table, "publish_release", stop)
         with pytest.raises(Stopped):
-            sales_table.upsert_sales_table(spark, some, location)
-    sales_table.finish_stopped_load(spark, location)
-    n = sales_table.query_sales_table(spark, location, "SELECT count(*) AS n, count(DISTINCT ROW_ID) AS ids FROM Sales")
-    assert tuple(n.first()) == (some.select("row_id").distinct().count(),) * 2
-    # The same table takes the grown input.
+            sales_table.upsert_sales_table(spark, lines, location, "sales")
+    assert tuple(spark.sql(count).first()) == (n_some, n_some)
+    # The same table takes the grown input, and an earlier result stays as it was.
+    sales_table.upsert_sales_table(spark, lines, location, "sales")
+    n_all = lines.select("row_id").distinct().count()
+    assert tuple(spark.newSession().sql(count).first()) == (n_all, n_all)
+    assert tuple(before.first()) == (n_some, n_some)
+
+
+def test_load_moves_rows_between_years(spark, small_dir):
+    location = tempfile.mkdtemp(prefix="table-") + "/sales"
+    lines = cleaned_lines(spark, small_dir).where("order_year in (2020, 2021)").dropDuplicates(["row_id"])
     sales_table.upsert_sales_table(spark, lines, location)
-    n = sales_table.query_sales_table(spark, location, "SELECT count(*) FROM sales")
-    assert n.first()[0] == lines.select("row_id").distinct().count()
+    moved = lines.where("order_year = 2020").withColumn("order_year", F.lit(2023))
+    table = sales_table.upsert_sales_table(spark, moved, location)
+    years = {r[0]: r[1] for r in table.groupBy("order_year").count().collect()}
+    old = {r[0]: r[1] for r in lines.groupBy("order_year").count().collect()}
+    assert years == {2021: old[2021], 2023: old[2020]}
+
+
+def test_refresh_publishes_all_outputs_or_none(spark, small_dir, monkeypatch):
+    listing, raw = read_workbook_files(spark, small_dir), read_order_lines(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    run = lambda files: jobs.full_sales_refresh(spark, files, raw, root, "refreshed_sales")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    alone = run(listing.limit(0))
+    # Without workbooks the customers are those of the order lines.
+    assert rows(alone.output) == rows(rfm_segments(cleaned_lines(spark, small_dir)))
+    before = rows(alone.output)
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "write_years", stop)
+        with pytest.raises(Stopped):
+            run(listing)
+    assert rows(read_csv(spark, f"{root}/{current_release(spark, root)['customers_csv']}", RFM_SCHEMA)) == before
+    both = run(listing)
+    ids = raw.select("customer_id").union(read_workbooks(listing).select("customer_id")).distinct().count()
+    assert both.output.count() == both.output.select("customer_id").distinct().count()
+    assert ids - 1 <= both.output.count() <= ids
+    assert rows(both.output) == rows(run(listing.orderBy(F.col("path").desc()).repartition(3)).output)
+    lines = both.reports["validation_summary"].first()["total_rows"]
+    assert lines >= spark.sql("SELECT count(*) FROM refreshed_sales").first()[0] > 0
+    assert rows(alone.output) == before
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
