@@ -5,15 +5,6 @@ of the selected lines.
 pushes into the Parquet scan; ``None`` means no predicate at all (so lines
 with a null region or category stay selected), and an empty list selects
 nothing.
-
-The per-request variants answer many selections at once without pairing
-requests with lines. Lines are first aggregated into cells of
-(region, category[, month | product]) — a table bounded by the dimension
-sizes, not by the line count — and requests are reduced to their distinct
-selections. A selection's figures are sums over its cells; its distinct
-orders are counted from per-order cell signatures (the set of cells an order
-touches), grouped and counted once, so the line table is read once whatever
-the number of requests.
 """
 
 from __future__ import annotations
@@ -21,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.expressions import as_amount, exact_sum
-from saleslens.operators.topk import top_k_per_group
+from saleslens.functions.expressions import exact_sum
 
 
 def filter_sales(df: DataFrame, regions=None, categories=None) -> DataFrame:
@@ -136,205 +126,6 @@ def slice_top_products(s: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# --- many selections at once --------------------------------------------------
-
-
-def _key(any_value: bool, v):
-    """Join key of one dimension: a concrete value, or the 'any value' key
-    that a missing (null) selection list uses."""
-    return F.to_json(F.struct(F.lit(any_value).alias("a"), v.alias("v")))
-
-
-def _list_keys(c: str):
-    """Keys of a selection list: one per non-null listed value, or the single
-    'any value' key when the list is null. An empty list has no keys."""
-    values = F.filter(F.col(c), lambda x: x.isNotNull())
-    return F.when(F.col(c).isNull(), F.array(_key(True, F.lit(None).cast("string")))).otherwise(
-        F.transform(values, lambda x: _key(False, x))
-    )
-
-
-def with_cell(lines: DataFrame) -> DataFrame:
-    """Tag each line with its (region, category) cell as a text key."""
-    return lines.withColumn("cell", F.to_json(F.struct("region", "category")))
-
-
-def distinct_selections(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(request_id, sel_id) and (sel_id, region keys, category keys) for the
-    distinct selections among the requests (lists compared as sets)."""
-    norm = requests.select(
-        "request_id",
-        F.array_sort(F.array_distinct(_list_keys("regions"))).alias("rks"),
-        F.array_sort(F.array_distinct(_list_keys("categories"))).alias("cks"),
-    ).withColumn("sel_id", F.concat_ws("|", F.to_json(F.col("rks")), F.to_json(F.col("cks"))))
-    sels = norm.select("sel_id", "rks", "cks").dropDuplicates(["sel_id"])
-    return norm.select("request_id", "sel_id"), sels
-
-
-def selection_cells(sels: DataFrame, lines: DataFrame) -> DataFrame:
-    """(sel_id, cell) for every (region, category) cell of the lines that a
-    selection picks, by equi-joins on dimension keys. Both inputs are small:
-    distinct selections and distinct cells."""
-    cells = with_cell(lines).select("cell", "region", "category").distinct()
-    cell_keys = (
-        cells.select("cell", "category",
-                     F.explode(F.array(_key(False, F.col("region")),
-                                       _key(True, F.lit(None).cast("string")))).alias("rk"))
-        .select("cell", "rk",
-                F.explode(F.array(_key(False, F.col("category")),
-                                  _key(True, F.lit(None).cast("string")))).alias("ck"))
-    )
-    sel_keys = (
-        sels.select("sel_id", "cks", F.explode("rks").alias("rk"))
-        .select("sel_id", "rk", F.explode("cks").alias("ck"))
-    )
-    return sel_keys.join(cell_keys, ["rk", "ck"]).select("sel_id", "cell").distinct()
-
-
-def _selection_figures(sel_cells: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sums and distinct orders per selection from cell aggregates and
-    per-order cell signatures."""
-    tagged = with_cell(lines)
-    cell_sums = tagged.groupBy("cell").agg(
-        F.sum("sales").alias("_s"), F.sum("profit").alias("_p"),
-        F.sum("discount").alias("_d"), F.count("discount").alias("_dn"),
-    )
-    sums = sel_cells.join(cell_sums, "cell").groupBy("sel_id").agg(
-        F.sum("_s").alias("_s"), F.sum("_p").alias("_p"),
-        F.sum("_d").alias("_d"), F.sum("_dn").alias("_dn"),
-    )
-    per_order = (
-        tagged.where(F.col("order_id").isNotNull())
-        .select("order_id", "cell").distinct()
-        .groupBy("order_id").agg(F.array_sort(F.collect_set("cell")).alias("sig"))
-    )
-    sigs = per_order.groupBy("sig").agg(F.count("*").alias("_orders")).withColumn(
-        "sig_id", F.to_json(F.col("sig"))
-    )
-    sig_cells = sigs.select("sig_id", F.explode("sig").alias("cell"))
-    orders = (
-        sel_cells.join(sig_cells, "cell")
-        .select("sel_id", "sig_id").distinct()
-        .join(sigs.select("sig_id", "_orders"), "sig_id")
-        .groupBy("sel_id").agg(F.sum("_orders").alias("orders"))
-    )
-    return sums.join(orders, "sel_id", "full")
-
-
-def slice_kpis_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """slice_kpis for every request, one row each, also when nothing is
-    selected."""
-    req_sel, sels = distinct_selections(requests)
-    figures = _selection_figures(selection_cells(sels, lines), lines)
-    j = req_sel.join(figures, "sel_id", "left")
-    total_sales = F.coalesce(F.col("_s"), F.lit(0.0)).cast("double")
-    total_profit = F.coalesce(F.col("_p"), F.lit(0.0)).cast("double")
-    return j.select(
-        "request_id",
-        total_sales.alias("total_sales"),
-        total_profit.alias("total_profit"),
-        F.when(total_sales == 0, F.lit(0.0)).otherwise(total_profit / total_sales * 100)
-        .alias("profit_margin_pct"),
-        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-        F.when(F.col("_dn") > 0, F.col("_d") / F.col("_dn") * 100).cast("double")
-        .alias("avg_discount_pct"),
-    )
-
-
-def slice_monthly_sales_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sales per (request, order month) over each request's selected lines."""
-    req_sel, sels = distinct_selections(requests)
-    sel_cells = selection_cells(sels, lines)
-    cell_months = (
-        with_cell(lines).where(F.col("order_yearmonth").isNotNull())
-        .groupBy("cell", "order_yearmonth").agg(F.sum("sales").alias("_s"))
-    )
-    per_sel = sel_cells.join(cell_months, "cell").groupBy("sel_id", "order_yearmonth").agg(
-        F.coalesce(F.sum("_s"), F.lit(0.0)).cast("double").alias("sales")
-    )
-    return req_sel.join(per_sel, "sel_id").select("request_id", "order_yearmonth", "sales")
-
-
-def slice_top_products_per_request(
-    requests: DataFrame, lines: DataFrame, k: int = 10
-) -> DataFrame:
-    """The k best-selling product names of each request's selected lines."""
-    req_sel, sels = distinct_selections(requests)
-    sel_cells = selection_cells(sels, lines)
-    cell_products = (
-        with_cell(lines).where(F.col("product_name").isNotNull())
-        .groupBy("cell", "product_name")
-        .agg(F.sum(as_amount("sales")).alias("_s"), F.sum(as_amount("profit")).alias("_p"),
-             F.sum(as_amount("quantity")).alias("_q"))
-    )
-    per_sel = sel_cells.join(cell_products, "cell").groupBy("sel_id", "product_name").agg(
-        F.coalesce(F.sum("_s").cast("double"), F.lit(0.0)).alias("sales"),
-        F.coalesce(F.sum("_p").cast("double"), F.lit(0.0)).alias("profit"),
-        F.coalesce(F.sum("_q").cast("double"), F.lit(0.0)).alias("quantity"),
-    )
-    top = top_k_per_group(
-        per_sel, ["sel_id"], [F.col("sales").desc(), F.col("product_name").asc()], k,
-        "product_rank",
-    )
-    return req_sel.join(top, "sel_id").select(
-        "request_id", "product_rank", "product_name", "sales", "profit", "quantity"
-    )
-
-
-def _sums_per_request(requests: DataFrame, lines: DataFrame, by: str, measures: list[str]) -> DataFrame:
-    """Sums per (request, value of ``by``) over each request's selected lines."""
-    req_sel, sels = distinct_selections(requests)
-    per_cell = with_cell(lines).where(F.col(by).isNotNull()).groupBy("cell", by).agg(
-        *[F.sum(m).alias(m) for m in measures])
-    per_sel = selection_cells(sels, lines).join(per_cell, "cell").groupBy("sel_id", by).agg(
-        *[F.coalesce(F.sum(m), F.lit(0.0)).cast("double").alias(m) for m in measures])
-    return req_sel.join(per_sel, "sel_id").select("request_id", by, *measures)
-
-
-def slice_state_profit_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Profit per (request, state), for the map of each request."""
-    return _sums_per_request(requests, lines, "state", ["profit"])
-
-
-def slice_category_totals_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Sales and profit per (request, category)."""
-    return _sums_per_request(requests, lines, "category", ["sales", "profit"])
-
-
-def discount_profit_trend_per_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """discount_profit_trend per (request, category). Lines are reduced to the
-    count, means and squared deviations of each cell; those of a selection
-    follow from its cells'."""
-    req_sel, sels = distinct_selections(requests)
-    both = F.col("discount").isNotNull() & F.col("profit").isNotNull()
-    of_both = lambda c: F.when(both, F.col(c))
-    per_cell = with_cell(lines).where(F.col("category").isNotNull()).groupBy("cell", "category").agg(
-        F.regr_count("profit", "discount").alias("n"),
-        F.regr_avgx("profit", "discount").alias("mx"), F.regr_avgy("profit", "discount").alias("my"),
-        F.regr_sxx("profit", "discount").alias("sxx"), F.regr_syy("profit", "discount").alias("syy"),
-        F.regr_sxy("profit", "discount").alias("sxy"),
-        F.min(of_both("discount")).alias("x_min"), F.max(of_both("discount")).alias("x_max"),
-        F.min(of_both("profit")).alias("y_min"), F.max(of_both("profit")).alias("y_max"))
-    n, mx, my = F.col("n"), F.col("mx"), F.col("my")
-    per_sel = (
-        selection_cells(sels, lines).join(per_cell, "cell").groupBy("sel_id", "category").agg(
-            F.sum("n").alias("n"), F.try_divide(F.sum(n * mx), F.sum("n")).alias("mx"),
-            F.try_divide(F.sum(n * my), F.sum("n")).alias("my"),
-            F.sum(F.col("sxx") + n * mx * mx).alias("xx"), F.sum(F.col("syy") + n * my * my).alias("yy"),
-            F.sum(F.col("sxy") + n * mx * my).alias("xy"),
-            F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"),
-            F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"))
-        .withColumn("xx", F.col("xx") - n * mx * mx).withColumn("yy", F.col("yy") - n * my * my)
-        .withColumn("xy", F.col("xy") - n * mx * my)
-        .withColumn("slope", F.when(F.col("x_min") < F.col("x_max"), F.col("xy") / F.col("xx")))
-    )
-    return req_sel.join(per_sel, "sel_id").select(
-        "request_id", "category", F.col("n").cast("long").alias("n"), "slope",
-        (my - F.col("slope") * mx).alias("intercept"),
-        F.when(F.col("y_min") < F.col("y_max"), F.col("slope") * F.col("xy") / F.col("yy")).alias("r2"),
-        F.col("x_min").cast("double").alias("x_min"), F.col("x_max").cast("double").alias("x_max"))
-
-
 # DuckDB statements of the slice figures with no selection (every line), over
 # a view named cleaned_lines; used to check the queries.
 SLICE_KPIS_SQL = """

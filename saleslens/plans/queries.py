@@ -15,13 +15,14 @@ from saleslens.operators import behaviour as _behaviour
 from saleslens.operators import cleaning as _cleaning
 from saleslens.operators import features as _features
 from saleslens.operators import forecast as _forecast
+from saleslens.operators import pages as _pages
 from saleslens.operators import profiling as _profiling
 from saleslens.operators import reports as _reports
 from saleslens.operators import rfm as _rfm
 from saleslens.operators import slices as _slices
 from saleslens.operators import stats as _stats
 from saleslens.plans import jobs as _jobs
-from saleslens.plans.staging import cleaned_lines, customer_table, parsed_lines
+from saleslens.plans.staging import cleaned_lines, customer_table, dashboard_cells, parsed_lines
 from saleslens.sources.sales_table import query_sales_table
 from saleslens.sources.tables import (
     read_order_lines,
@@ -327,21 +328,15 @@ def slice_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_kpis_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.slice_kpis_per_request(
-        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir)
-    )
+    return _pages.slice_kpis_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 def slice_monthly_sales_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.slice_monthly_sales_per_request(
-        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir)
-    )
+    return _pages.slice_monthly_sales_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 def slice_top_products_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.slice_top_products_per_request(
-        read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir), 10
-    )
+    return _pages.slice_top_products_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 # --- estimates and forecast ------------------------------------------------------
@@ -423,15 +418,15 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_state_profit_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.slice_state_profit_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+    return _pages.slice_state_profit_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 def slice_category_totals_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.slice_category_totals_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+    return _pages.slice_category_totals_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 def discount_profit_trend_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _slices.discount_profit_trend_per_request(read_slice_requests(spark, data_dir), cleaned_lines(spark, data_dir))
+    return _pages.discount_profit_trend_per_request(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
 
 
 CUSTOMERS_PER_REGION_AND_CATEGORY_SQL = """
@@ -453,3 +448,8 @@ def full_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _output_dir(spark, data_dir, "order_lines", "full_sales_refresh")
     return _jobs.full_sales_refresh(
         spark, read_workbook_files(spark, data_dir), read_order_lines(spark, data_dir), root).output
+
+
+def dashboard_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels of every request's dashboard page."""
+    return _pages.dashboard_pages(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))

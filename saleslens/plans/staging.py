@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslens.operators.cleaning import clean_lines
 from saleslens.operators.features import add_features
+from saleslens.operators.pages import DashboardCells
+from saleslens.operators.pages import dashboard_cells as cells_of
 from saleslens.schema import RAW_COLUMNS
 from saleslens.sources.tables import read_order_lines, table_path
 from saleslens.workspace import input_fingerprint, stage
@@ -45,3 +47,13 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "order_lines")
     key = ("customer_table", path, input_fingerprint(spark, path))
     return stage(spark, key, lambda: rfm_segments(cleaned_lines(spark, data_dir)))
+
+
+def dashboard_cells(spark: SparkSession, data_dir: str) -> DashboardCells:
+    """The figures behind all dashboard pages of a folder, staged like the
+    cleaned lines, so that further requests don't read the lines again."""
+    path = table_path(data_dir, "order_lines")
+    content = input_fingerprint(spark, path)
+    cells = cells_of(cleaned_lines(spark, data_dir))
+    return DashboardCells(*(stage(spark, (f"dashboard_{name}", path, content), lambda table=table: table)
+                            for name, table in cells._asdict().items()))

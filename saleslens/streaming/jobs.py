@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslens.functions.expressions import nan_to_null, parse_order_date
-from saleslens.operators.slices import slice_kpis_per_request
-from saleslens.plans.staging import cleaned_lines
+from saleslens.operators.pages import DashboardCells, slice_kpis_per_request
+from saleslens.plans.staging import dashboard_cells
 from saleslens.schema import RAW_COLUMNS, RAW_SCHEMA
 from saleslens.sources.tables import table_path
 from saleslens.workspace import lasting_path, path_exists
@@ -273,9 +273,10 @@ def run_daily_region_sales(spark: SparkSession, source: str, base: str,
     )
 
 
-def run_slice_kpis(spark: SparkSession, source: str, lines: DataFrame, base: str,
+def run_slice_kpis(spark: SparkSession, source: str, cells: DashboardCells, base: str,
                    max_files: int | None = None) -> DataFrame:
-    """Answer each arriving request once against the (unchanging) cleaned lines."""
+    """Answer each arriving request once from the (unchanging) dashboard cells,
+    so a batch costs no pass over the lines."""
     sink, asked = f"{base}/answers", f"{base}/requests"
     stream = file_stream(spark, source, REQUEST_SCHEMA, max_files)
 
@@ -286,7 +287,7 @@ def run_slice_kpis(spark: SparkSession, source: str, lines: DataFrame, base: str
             batch = batch.join(prior, same, "left_anti")
         own = f"{asked}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(own)
-        answers = slice_kpis_per_request(spark.read.schema(REQUEST_SCHEMA).parquet(own), lines)
+        answers = slice_kpis_per_request(spark.read.schema(REQUEST_SCHEMA).parquet(own), cells)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(stream, handle, source, base)
@@ -317,4 +318,4 @@ def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     source, base = _stream_base(spark, data_dir, "slice_requests", "slice_kpis")
-    return run_slice_kpis(spark, source, cleaned_lines(spark, data_dir), base)
+    return run_slice_kpis(spark, source, dashboard_cells(spark, data_dir), base)

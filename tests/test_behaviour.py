@@ -1,11 +1,11 @@
-"""Retention, discount limits, product pairs and per-request figures against
-values worked out by hand. The orders are made up for the tests."""
+"""Retention, discount limits and product pairs against values worked out by
+hand. The orders are made up for the tests."""
 
 from __future__ import annotations
 
 import pytest
 
-from saleslens.operators import behaviour, slices
+from saleslens.operators import behaviour
 
 
 def test_customer_retention(spark):
@@ -31,20 +31,3 @@ def test_products_bought_together(spark):
                                   "order_id int, product_id string")
     (row,) = behaviour.products_bought_together(lines).collect()
     assert tuple(row)[:5] == ("A", "B", 2, 3, 2) and row.lift == pytest.approx(4 / 3)
-
-
-def test_figures_per_request(spark):
-    lines = spark.createDataFrame(
-        [("W", "x", "s", 1.0, 10.0, 0.0), ("E", "x", "t", 2.0, 5.0, 0.1), ("E", "x", "t", 4.0, 0.0, 0.2),
-         ("W", "y", None, 8.0, 3.0, 0.3)],
-        "region string, category string, state string, sales double, profit double, discount double")
-    requests = spark.createDataFrame([(1, None, None), (2, ["W", "W"], None), (3, [], None), (4, None, ["x"])],
-                                     "request_id bigint, regions array<string>, categories array<string>")
-    rows = lambda df: sorted(map(tuple, df.collect()))
-    assert rows(slices.slice_state_profit_per_request(requests, lines)) == [
-        (1, "s", 10.0), (1, "t", 5.0), (2, "s", 10.0), (4, "s", 10.0), (4, "t", 5.0)]
-    assert rows(slices.slice_category_totals_per_request(requests, lines)) == [
-        (1, "x", 7.0, 15.0), (1, "y", 8.0, 3.0), (2, "x", 1.0, 10.0), (2, "y", 8.0, 3.0), (4, "x", 7.0, 15.0)]
-    trend = {r[:2]: r[2:] for r in rows(slices.discount_profit_trend_per_request(requests, lines))}
-    assert trend[1, "x"] == trend[4, "x"] == pytest.approx((3, -50.0, 10.0, 1.0, 0.0, 0.2))
-    assert trend[1, "y"] == trend[2, "y"] == (1, None, None, None, 0.3, 0.3) and len(trend) == 5

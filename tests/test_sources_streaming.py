@@ -21,7 +21,7 @@ from saleslens.sources.sales_table import upsert_sales_table
 from saleslens.sources.tables import read_order_lines, read_slice_requests
 from saleslens.sources.workbooks import WorkbookError, decode_workbook, read_workbooks
 from saleslens.streaming import jobs as streams
-from saleslens.operators.slices import slice_kpis_per_request
+from saleslens.operators.pages import dashboard_cells, slice_kpis_per_request
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -148,8 +148,8 @@ def test_stream_slice_kpis_answers_each_once(spark, small_dir):
     req = read_slice_requests(spark, small_dir)
     src = _split_files(spark, req, 3, "requested_at")
     base = tempfile.mkdtemp(prefix="stream-")
-    lines = cleaned_lines(spark, small_dir)
-    got = streams.run_slice_kpis(spark, src + "/*", lines, base, max_files=1)
+    cells = dashboard_cells(cleaned_lines(spark, small_dir))
+    got = streams.run_slice_kpis(spark, src + "/*", cells, base, max_files=1)
     assert got.count() == req.count() == got.select("request_id").distinct().count()
-    batch = slice_kpis_per_request(req, lines)
+    batch = slice_kpis_per_request(req, cells)
     assert got.select("request_id", "orders").exceptAll(batch.select("request_id", "orders")).count() == 0

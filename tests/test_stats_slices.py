@@ -14,7 +14,6 @@ from saleslens.operators import slices, stats
 from saleslens.operators.cleaning import over_cleaned_lines
 from saleslens.operators.stats import STATS_SQL
 from saleslens.plans.staging import cleaned_lines
-from saleslens.sources.tables import read_slice_requests
 
 
 def test_histogram_edges(spark):
@@ -87,29 +86,3 @@ def test_trend_line_example(spark):
     r = slices.discount_profit_trend(df).collect()[0]
     assert (r.n, r.slope, r.intercept, r.r2) == (3, pytest.approx(-50.0), pytest.approx(10.0),
                                                  pytest.approx(1.0))
-
-
-def test_per_request_matches_one_by_one(spark, odd_dir):
-    """Every request's figures equal filtering the lines for it alone."""
-    lines = cleaned_lines(spark, odd_dir)
-    requests = read_slice_requests(spark, odd_dir)
-    got = {r.request_id: r for r in slices.slice_kpis_per_request(requests, lines).collect()}
-    months = {}
-    for r in slices.slice_monthly_sales_per_request(requests, lines).collect():
-        months.setdefault(r.request_id, {})[r.order_yearmonth] = r.sales
-    tops = {}
-    for r in slices.slice_top_products_per_request(requests, lines).collect():
-        tops.setdefault(r.request_id, []).append((r.product_rank, r.product_name))
-    reqs = requests.collect()
-    assert len(got) == len(reqs)
-    for req in reqs[:12]:
-        sel = slices.filter_sales(lines, req.regions, req.categories)
-        e = slices.slice_kpis(sel).collect()[0]
-        g = got[req.request_id]
-        assert g.orders == e.orders
-        assert g.total_sales == pytest.approx(e.total_sales, rel=1e-9, abs=1e-6)
-        assert (g.avg_discount_pct is None) == (e.avg_discount_pct is None)
-        m = {r.order_yearmonth: r.sales for r in slices.slice_monthly_sales(sel).collect()}
-        assert months.get(req.request_id, {}).keys() == m.keys()
-        t = [(i + 1, r.product_name) for i, r in enumerate(slices.slice_top_products(sel).collect())]
-        assert tops.get(req.request_id, []) == sorted(t) or sorted(tops.get(req.request_id, [])) == t
