@@ -14,6 +14,9 @@ module provides two exact replacements:
   partition on the sort key, checkpoint (so every branch sees the same
   partition bounds), sum per partition, broadcast the few partition offsets
   and finish with a window inside each range partition.
+
+``rank_within_groups`` ranks the rows of many groups together in one range
+partitioning; a group may span partitions and so may equal values.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.workspace import checkpoint_dir
+from saleslens.workspace import checkpoint_dir, stored
 
 
 def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -227,3 +230,42 @@ def competition_rank(
     if distinct_values <= BROADCAST_RANK_ROWS:
         table = F.broadcast(table)
     return df.join(table, on=value_col, how="left"), n
+
+
+def rank_within_groups(df: DataFrame, groups: list[str], key: list[str], spread: list[str]) -> DataFrame:
+    """Add ``rank`` (1 + the number of rows of the same group with a smaller
+    ``key``) and ``group_size``. Groups must not be null.
+
+    Rows are range partitioned by group and key, and by ``spread`` within equal
+    keys, so neither a large group nor a frequent value fills one task. A task
+    ranks its own rows; one row per task and group tells how many rows lie
+    before them.
+    """
+    place = [F.col(c).asc_nulls_first() for c in (*groups, *key, *spread)]
+    dealt = stored(df.repartitionByRange(_range_partitions(df, None), *place)
+                   .withColumn("_part", F.spark_partition_id()), "ranks")
+    own = Window.partitionBy("_part", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in key])
+    local = dealt.withColumn("_smaller", F.rank().over(own) - 1)
+    spans = (
+        local.groupBy("_part", *groups)
+        .agg(F.count("*").alias("n"), F.min(F.struct(*key)).alias("first"), F.max(F.struct(*key)).alias("last"),
+             F.max("_smaller").alias("before_last"))
+        .orderBy("_part").collect()
+    )
+    # Per group: rows so far, the last key and the number of rows before it.
+    state: dict[tuple, tuple] = {}
+    offsets = []
+    for span in spans:
+        group = tuple(span[c] for c in groups)
+        so_far, last, before = state.get(group, (0, None, 0))
+        before_first = before if span["first"] == last else so_far
+        offsets.append((span["_part"], *group, so_far, before_first))
+        before_last = before_first if span["first"] == span["last"] else so_far + span["before_last"]
+        state[group] = so_far + span["n"], span["last"], before_last
+    types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in groups)
+    table = df.sparkSession.createDataFrame(
+        [(*row, state[row[1:-2]][0]) for row in offsets],
+        f"_part int, {types}, _offset long, _before_first long, group_size long")
+    smaller = F.when(F.col("_smaller") == 0, F.col("_before_first")).otherwise(F.col("_offset") + F.col("_smaller"))
+    return (local.join(F.broadcast(table), ["_part", *groups]).withColumn("rank", smaller + 1)
+            .drop("_part", "_smaller", "_offset", "_before_first"))

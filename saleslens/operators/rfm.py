@@ -9,11 +9,13 @@ the whole customer table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslens.functions.expressions import exact_sum, quintile_bin
-from saleslens.operators.ranking import competition_rank, row_position
+from saleslens.functions.expressions import as_amount, exact_sum, quintile_bin
+from saleslens.operators.ranking import competition_rank, rank_within_groups, row_position
+from saleslens.workspace import stored
+
 
 def rfm_metrics(df: DataFrame) -> DataFrame:
     """recency (days before the day after the latest order date, at least 1),
@@ -77,14 +79,73 @@ def segment_label(r="r_score", f="f_score", m="m_score"):
     )
 
 
+def with_segments(rfm: DataFrame, within: list[str]) -> DataFrame:
+    """Add the three scores and the segment to customer metrics, each among
+    the customers with equal ``within`` columns. All metrics are ranked
+    together, in one range partitioning."""
+    rfm = stored(rfm, "rfm")
+    metric = lambda name, value, tie: F.struct(
+        F.lit(name).alias("metric"), F.col(value).cast("double").alias("value"), tie.cast("string").alias("tie"))
+    none = F.lit(None)
+    metrics = F.array(metric("r", "recency", none), metric("f", "frequency", F.col("customer_id")),
+                      metric("m", "monetary", none))
+    ranked = rank_within_groups(
+        rfm.select(*within, "customer_id", F.inline(metrics)).where("value is not null"),
+        [*within, "metric"], ["value", "tie"], ["customer_id"])
+    quintile = quintile_bin("rank", "group_size")
+    scores = ranked.groupBy(*within, "customer_id").agg(
+        F.max(F.when(F.col("metric") == "r", 6 - quintile)).cast("int").alias("r_score"),
+        *[F.max(F.when(F.col("metric") == m, quintile)).cast("int").alias(f"{m}_score") for m in ("f", "m")])
+    return rfm.join(scores, [*within, "customer_id"], "left").withColumn("rfm_segment", segment_label())
+
+
 def rfm_segments(df: DataFrame) -> DataFrame:
     """One row per customer: metrics, the three scores and the segment."""
-    rfm = rfm_metrics(df)
-    scored = frequency_score(monetary_score(recency_score(rfm)))
-    return scored.select(
-        "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
-        segment_label().alias("rfm_segment"),
+    return with_segments(rfm_metrics(df), []).select(
+        "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "rfm_segment")
+
+
+def yearly_metrics(df: DataFrame) -> DataFrame:
+    """rfm_metrics as they stood at the end of each order year: one row per
+    year and customer seen by then. Lines without a date don't count."""
+    per_order = (
+        df.where("order_date is not null").groupBy("customer_id", "order_id", F.year("order_date").alias("year"))
+        .agg(F.sum(as_amount("sales")).alias("spent"), F.max("order_date").alias("last"))
+        # An order counts in the first year that has a line of it.
+        .withColumn("first", F.min("year").over(Window.partitionBy("customer_id", "order_id")))
     )
+    new_order = (F.col("year") == F.col("first")) & F.col("order_id").isNotNull()
+    per_year = stored(per_order.groupBy("customer_id", "year").agg(
+        F.sum("spent").alias("spent"), F.max("last").alias("last"), F.count_if(new_order).alias("orders")), "rfm")
+    # One row per order year reaches the driver.
+    latest = per_year.groupBy("year").agg(F.max("last").alias("last")).orderBy("year").collect()
+    years = [(r["year"], max(x["last"] for x in latest[: i + 1])) for i, r in enumerate(latest)]
+    ends = df.sparkSession.createDataFrame(years, "year int, latest date")
+
+    history = per_year.groupBy("customer_id").agg(
+        F.min("year").alias("first"), F.collect_list(F.struct("year", "spent", "last", "orders")).alias("history"))
+    all_years = F.array(*[F.lit(y) for y, _ in years]) if years else F.array().cast("array<int>")
+    so_far = history.withColumn("year", F.explode(F.filter(all_years, lambda y: y >= F.col("first")))).withColumn(
+        "history", F.filter("history", lambda x: x["year"] <= F.col("year")))
+    total = lambda field, kind: F.aggregate(
+        "history", F.lit(0).cast(kind), lambda acc, x: (acc + F.coalesce(x[field], F.lit(0).cast(kind))).cast(kind))
+    return so_far.join(F.broadcast(ends), "year").select(
+        "year", "customer_id",
+        (F.datediff("latest", F.array_max(F.transform("history", lambda x: x["last"]))) + 1).alias("recency"),
+        total("orders", "bigint").alias("frequency"), total("spent", "decimal(38,10)").cast("double").alias("monetary"))
+
+
+def rfm_segment_transitions(df: DataFrame) -> DataFrame:
+    """Customers per segment at the end of an order year and at the end of the
+    next year present, stayers included."""
+    per_year = with_segments(yearly_metrics(df), ["year"])
+    later = Window.partitionBy("customer_id").orderBy("year")
+    moves = per_year.select(
+        F.col("year").alias("from_year"), F.lead("year").over(later).alias("to_year"),
+        F.col("rfm_segment").alias("from_segment"), F.lead("rfm_segment").over(later).alias("to_segment"))
+    return (moves.where("to_year is not null").groupBy("from_year", "to_year", "from_segment", "to_segment")
+            .agg(F.count("*").alias("customers"))
+            .orderBy("from_year", "from_segment", "to_segment"))
 
 
 def rfm_segment_counts(customers: DataFrame) -> DataFrame:

@@ -453,3 +453,7 @@ def full_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All panels of every request's dashboard page."""
     return _pages.dashboard_pages(read_slice_requests(spark, data_dir), dashboard_cells(spark, data_dir))
+
+
+def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rfm.rfm_segment_transitions(cleaned_lines(spark, data_dir))
