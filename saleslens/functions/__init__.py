@@ -1,25 +1 @@
-"""Shared column expressions (parsing, rounding, ratios, bins)."""
-
-from saleslens.functions.expressions import (
-    discount_bucket,
-    nan_to_null,
-    number_to_text,
-    parse_decimal_text,
-    parse_order_date,
-    quintile_bin,
-    ratio_pct,
-    round_half_up,
-    utc_date,
-)
-
-__all__ = [
-    "discount_bucket",
-    "nan_to_null",
-    "number_to_text",
-    "parse_decimal_text",
-    "parse_order_date",
-    "quintile_bin",
-    "ratio_pct",
-    "round_half_up",
-    "utc_date",
-]
+"""Shared column expressions (parsing, rounding, ratios, bins) and moments."""

@@ -20,10 +20,11 @@ from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslens.functions.expressions import as_amount
+from saleslens.functions.moments import merged_moments
 from saleslens.operators.topk import top_k_per_group
 
 
@@ -42,7 +43,6 @@ def dashboard_cells(lines: DataFrame) -> DashboardCells:
     parts = {"month": "order_yearmonth", "state": "state", "product": "product_name"}
     cell = ["region", "category"]
     both = F.col("discount").isNotNull() & F.col("profit").isNotNull()
-    ends = {"x_min": F.min("discount"), "x_max": F.max("discount"), "y_min": F.min("profit"), "y_max": F.max("profit")}
     grouped = (
         lines.withColumn("_x", F.when(both, F.col("discount"))).withColumn("_y", F.when(both, F.col("profit")))
         .groupingSets([cell, *[[*cell, c] for c in parts.values()]], *cell, *parts.values())
@@ -143,26 +143,14 @@ def _sums(part: str, item: str, measures: list[str]) -> Callable[[DataFrame, Das
 
 
 def _trend(picked: DataFrame, cells: DashboardCells) -> DataFrame:
-    """Cells' squared deviations are from their own means. Those from the
-    selection's mean follow by adding the squared distances of the means, which
-    never subtracts two large numbers."""
-    same = Window.partitionBy("selection", "category")
-    mean = lambda c: F.try_divide(F.sum(F.col("n") * F.col(c)).over(same), F.sum("n").over(same))
-    moved = (_figures(picked, cells, "all").where("category is not null")
-             .withColumn("ax", mean("x_mean")).withColumn("ay", mean("y_mean"))
-             .withColumn("dx", F.col("x_mean") - F.col("ax")).withColumn("dy", F.col("y_mean") - F.col("ay")))
-    around = lambda c, a, b: F.sum(F.col(c) + F.col("n") * F.col(a) * F.col(b)).alias(c)
-    fitted = (
-        moved.groupBy("selection", "category").agg(
-            F.sum("n").alias("n"), F.first("ax").alias("ax"), F.first("ay").alias("ay"),
-            around("xx", "dx", "dx"), around("yy", "dy", "dy"), around("xy", "dx", "dy"),
-            F.min("x_min").alias("x_min"), F.max("x_max").alias("x_max"),
-            F.min("y_min").alias("y_min"), F.max("y_max").alias("y_max"))
-        .withColumn("slope", F.when(F.col("x_min") < F.col("x_max"), F.try_divide("xy", "xx"))))
+    parts = _figures(picked, cells, "all").where("category is not null")
+    ends = [F.min(c).cast("double").alias(c) for c in ("x_min", "y_min")] + [F.max(c).cast("double").alias(c) for c in ("x_max", "y_max")]
+    fitted = merged_moments(parts, ["selection", "category"], *ends).withColumn(
+        "slope", F.when(F.col("x_min") < F.col("x_max"), F.try_divide("xy", "xx")))
     return fitted.select(
-        "selection", "category", "n", "slope", (F.col("ay") - F.col("slope") * F.col("ax")).alias("intercept"),
+        "selection", "category", "n", "slope", (F.col("y_mean") - F.col("slope") * F.col("x_mean")).alias("intercept"),
         F.when(F.col("y_min") < F.col("y_max"), F.try_divide(F.col("slope") * F.col("xy"), F.col("yy"))).alias("r2"),
-        F.col("x_min").cast("double").alias("x_min"), F.col("x_max").cast("double").alias("x_max"))
+        "x_min", "x_max")
 
 
 def _products(k: int) -> Callable[[DataFrame, DashboardCells], DataFrame]:

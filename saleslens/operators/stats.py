@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslens.functions.moments import merged_moments, pair_moments
+
 CORRELATION_COLUMNS = (
     "sales", "quantity", "discount", "profit", "shipping_days", "profit_margin", "cost",
 )
@@ -107,26 +111,31 @@ def histogram_by_category(df: DataFrame, cols=("sales", "profit"), bins: int = 5
     return _histogram(df.where(F.col("category").isNotNull()), cols, bins, ["category"])
 
 
+#: Cells per bandwidth and powers kept of the distances from a cell's centre.
+#: The sums are then within 1e-10 of adding each value's kernel, far tails included.
+_CELLS_PER_WIDTH = 40
+_POWERS = 10
+
+
 def _kernel_sums(params: dict, points: int):
-    """Per Arrow batch of (column_name, value, wt): the weighted Gaussian
-    kernel sums at every grid point, as (column_name, point, s) rows."""
+    """Gaussian kernel sums at every grid point from the power sums of cells,
+    as (column_name, point, s) rows. The kernel around a cell's centre is
+    expanded in Hermite polynomials."""
 
     def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        acc: dict[str, np.ndarray] = {}
+        total: dict[str, np.ndarray] = {}
         for pdf in batches:
-            for name, grp in pdf.groupby("column_name", sort=False):
+            for name, cells in pdf.groupby("column_name", sort=False):
                 p = params[name]
                 grid = p["lo"] + np.arange(points) * p["step"]
-                v = grp["value"].to_numpy(dtype="float64")
-                w = grp["wt"].to_numpy(dtype="float64")
-                total = acc.setdefault(name, np.zeros(points))
-                for start in range(0, len(v), 4096):
-                    z = (grid[None, :] - v[start:start + 4096, None]) / p["h"]
-                    total += np.exp(-0.5 * z * z).T @ w[start:start + 4096]
-        rows = [(name, j + 1, float(t)) for name, tot in acc.items() for j, t in enumerate(tot)]
+                centre = p["lo"] + (cells["cell"].to_numpy() + 0.5) * p["h"] / _CELLS_PER_WIDTH
+                z = (grid[None, :] - centre[:, None]) / p["h"]
+                below, hermite, sums = np.zeros_like(z), np.ones_like(z), np.zeros_like(z)
+                for k in range(_POWERS + 1):
+                    sums += hermite * (cells[f"p{k}"].to_numpy() / math.factorial(k))[:, None]
+                    below, hermite = hermite, z * hermite - k * below
+                total[name] = total.get(name, 0) + (np.exp(-0.5 * z * z) * sums).sum(axis=0)
+        rows = [(name, j + 1, float(t)) for name, sums in total.items() for j, t in enumerate(sums)]
         yield pd.DataFrame(rows, columns=["column_name", "point", "s"])
 
     return run
@@ -140,11 +149,10 @@ def density_curve(
     density scaled to histogram counts (n * bin width). Columns with zero
     variance or fewer than two values give no rows.
 
-    Equal values are collapsed with their count first. Each task then adds
-    its values' kernel terms at all grid points with vectorised NumPy over
-    Arrow batches (rows x grid in blocks), emitting one partial sum per grid
-    point; a grouped sum combines the tasks. Only the per-column parameters
-    (four numbers each) reach the driver.
+    Values are first reduced to cells of a fortieth of the bandwidth, each with
+    the power sums of its values' distances from its centre. Kernels are then
+    worked out per cell, so that step doesn't grow with the number of lines.
+    Only the per-column parameters (four numbers each) reach the driver.
     """
     spark = df.sparkSession
     long = _long(df, cols, [])
@@ -164,18 +172,17 @@ def density_curve(
     schema = "column_name string, point int, x double, density double, scaled_count double"
     if not params:
         return spark.createDataFrame([], schema)
-    weighted = (
-        long.where(F.col("column_name").isin(list(params)))
-        .groupBy("column_name", "value").agg(F.count("*").cast("double").alias("wt"))
-    )
-    partial = weighted.mapInPandas(
-        _kernel_sums(params, points), "column_name string, point int, s double"
-    )
-    sums = partial.groupBy("column_name", "point").agg(F.sum("s").alias("s"))
     meta = spark.createDataFrame(
         [(k, float(v["n"]), v["lo"], v["hi"], v["h"], v["step"]) for k, v in params.items()],
         "column_name string, n double, lo double, hi double, h double, step double",
     )
+    place = (F.col("value") - F.col("lo")) / F.col("h") * _CELLS_PER_WIDTH
+    placed = (long.join(F.broadcast(meta), "column_name").withColumn("cell", F.floor(place))
+              .withColumn("d", (place - F.col("cell") - 0.5) / _CELLS_PER_WIDTH))
+    cells = placed.groupBy("column_name", "cell").agg(
+        *[F.sum(F.pow("d", F.lit(float(k)))).alias(f"p{k}") for k in range(_POWERS + 1)])
+    partial = cells.mapInPandas(_kernel_sums(params, points), "column_name string, point int, s double")
+    sums = partial.groupBy("column_name", "point").agg(F.sum("s").alias("s"))
     norm = 1.0 / math.sqrt(2 * math.pi)
     out = sums.join(F.broadcast(meta), "column_name").select(
         "column_name",
@@ -190,49 +197,33 @@ def density_curve(
     ).orderBy("column_name", "point")
 
 
-def _pair_stats(cols):
-    """The slopes of each pair of columns both ways, whose product is the
-    squared correlation; unlike ``corr`` they are null for a constant column."""
-    aggs = [F.regr_sxx(a, a).alias(f"sxx_{a}") for a in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            aggs += [F.regr_slope(b, a).alias(f"{a}__{b}"), F.regr_slope(a, b).alias(f"{b}__{a}")]
-    return aggs
-
-
-def _pair_corr(a: str, b: str):
-    if a == b:
-        return F.when(F.col(f"sxx_{a}") > 0, F.lit(1.0))
-    slope, squared = F.col(f"{a}__{b}"), F.col(f"{a}__{b}") * F.col(f"{b}__{a}")
-    return F.signum(slope) * F.when(squared > 1, F.lit(1.0)).otherwise(F.sqrt(squared))
-
-
-def _correlations(df: DataFrame, cols, keys: list[str]) -> DataFrame:
-    cols = list(cols)
-    data = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
-    agg = data.groupBy(*keys).agg(*_pair_stats(cols)) if keys else data.agg(*_pair_stats(cols))
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            x, y = (a, b) if i <= j else (b, a)
-            entries.append(F.struct(
-                F.lit(a).alias("column_x"), F.lit(b).alias("column_y"),
-                _pair_corr(x, y).alias("correlation"),
-            ))
-    return agg.select(*keys, F.explode(F.array(*entries)).alias("e")).select(
-        *keys, "e.column_x", "e.column_y", "e.correlation"
-    )
+def _correlations(df: DataFrame, cols, key: str | None) -> DataFrame:
+    keys = [key] if key else []
+    # Parts of a constant column have no deviations and equal means.
+    alike = lambda c, d: (F.max(c) == F.min(c)) & (F.max(d) == 0)
+    moments = merged_moments(
+        pair_moments(df, cols, key).where("n > 0"), [*keys, "column_x", "column_y"],
+        (alike("x_mean", "xx") | alike("y_mean", "yy")).alias("constant"))
+    r = F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))
+    r = F.when(F.col("column_x") == F.col("column_y"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    found = moments.select(*keys, "column_x", "column_y", F.when(~F.col("constant"), r).alias("correlation"))
+    pairs = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "column_x string, column_y string")
+    if not key:
+        return pairs.join(found, ["column_x", "column_y"], "left")
+    groups = df.select(key).distinct().withColumn("column_x", F.explode(F.array(*map(F.lit, cols)))).withColumn(
+        "column_y", F.explode(F.array(*map(F.lit, cols))))
+    return groups.join(found, [key, "column_x", "column_y"], "left")
 
 
 def correlation_matrix(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, over lines where both are
     present; null for fewer than two lines or a constant column."""
-    return _correlations(df, cols, [])
+    return _correlations(df, cols, None)
 
 
 def correlation_by_region(df: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
     """The correlation matrix within each non-null region."""
-    return _correlations(df.where(F.col("region").isNotNull()), cols, ["region"])
+    return _correlations(df.where(F.col("region").isNotNull()), cols, "region")
 
 
 def sample_lines(df: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -9,11 +9,11 @@ restart that replays the last batch neither loses nor repeats rows:
   ``batch_id=N`` folder (rewritten on replay); a row is new when no earlier
   batch holds an equal row. Exact copies share their arrival time, so a batch
   is only compared with earlier rows that arrived in its own time span;
-* aggregate sinks are partitioned by month and updated in place. Each batch
-  first stores its own figures, then the months it touches are summed anew
-  from the figures of all batches. A stop while months are being replaced
-  loses nothing, since the replay writes the same months again. Late lines
-  simply update their (old) month.
+* aggregate sinks hold one small table of totals per batch: those after the
+  batch before, with the batch's own figures added. A batch costs the same
+  however many came before it, readers see the totals of the last whole batch,
+  and a replay writes the same ones again. Late lines simply add to their (old)
+  month.
 
 A file stream takes each path once. When a file that was read has been
 rewritten, all files are read again as further batches under a progress of
@@ -143,8 +143,9 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id
 
 def write_batch_rows(rows: DataFrame, sink: str, batch_id: int) -> str:
     path = f"{sink}/batch_id={batch_id}"
-    # Sorted by arrival, so that a later batch skips what is outside its span.
-    (rows.sortWithinPartitions("ingest_month", "ingested_at")
+    # Few files a month, large months in several, and each sorted by arrival, so
+    # that a later batch skips what is outside its span.
+    (rows.hint("rebalance", "ingest_month").sortWithinPartitions("ingest_month", "ingested_at")
      .write.mode("overwrite").partitionBy("ingest_month").parquet(path))
     return path
 
@@ -177,28 +178,23 @@ def dedup_lines(
     return read_distinct_sink(spark, sink)
 
 
-# --- in-place aggregate sinks -------------------------------------------------------
-
-
-def update_months(spark: SparkSession, base: str, name: str, figures: DataFrame, keys: list[str],
-                  batch_id: int) -> None:
-    """Store a batch's figures (one row per key, with its month in ``part``)
-    and rewrite the months they touch in the table ``base/name``."""
-    changes = f"{base}/{name}_by_batch"
-    own = f"{changes}/batch_id={batch_id}"
-    figures.write.mode("overwrite").parquet(own)
-    touched = spark.read.schema(figures.schema).parquet(own).select("part").distinct()
-    measures = [c for c in figures.columns if c not in (*keys, "part")]
-    (
-        spark.read.schema(figures.schema).parquet(changes)
-        .join(touched, "part", "left_semi")
-        .groupBy("part", *keys).agg(*[F.sum(m).alias(m) for m in measures])
-        .repartition("part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("part")
-        .parquet(f"{base}/{name}")
-    )
+# --- aggregate sinks ---------------------------------------------------------------
+
+
+def read_totals(spark: SparkSession, sink: str, schema, before: int | None = None) -> DataFrame:
+    """The totals after the last whole batch (before batch ``before``)."""
+    done = [int(name) for name in _names(spark, sink)
+            if (before is None or int(name) < before) and path_exists(spark, f"{sink}/{name}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(f"{sink}/{max(done)}") if done else spark.createDataFrame([], schema)
+
+
+def add_to_totals(figures: DataFrame, keys: list[str], sink: str, batch_id: int) -> None:
+    """Store the totals after a batch from its own figures and those before.
+    They have one row per key, a part of the calendar, so they stay small."""
+    before = read_totals(figures.sparkSession, sink, figures.schema, batch_id)
+    measures = [c for c in figures.columns if c not in keys]
+    (before.unionByName(figures).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+     .write.mode("overwrite").parquet(f"{sink}/{batch_id}"))
 
 
 def monthly_delta(rows: DataFrame) -> DataFrame:
@@ -213,7 +209,6 @@ def monthly_delta(rows: DataFrame) -> DataFrame:
             F.coalesce(F.sum(nan_to_null("sales")), F.lit(0.0)).alias("sales"),
             F.coalesce(F.sum(nan_to_null("profit")), F.lit(0.0)).alias("profit"),
         )
-        .withColumn("part", F.col("order_yearmonth"))
     )
 
 
@@ -233,44 +228,29 @@ def daily_region_delta(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
             F.coalesce(F.sum(F.when(on_time, nan_to_null("sales"))), F.lit(0.0)).alias("on_time_sales"),
             F.count_if(~on_time).cast("long").alias("late_lines"),
         )
-        .withColumn("part", F.date_format("order_day", "yyyy-MM"))
     )
 
 
 def _stream_base(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, str]:
     source = table_path(data_dir, table)
-    return source, lasting_path(spark, "streams", job, source)
+    return source, lasting_path(spark, "stream_jobs", job, source)
 
 
 def run_monthly_revenue(spark: SparkSession, source: str, base: str,
                         max_files: int | None = None) -> DataFrame:
-    table = f"{base}/monthly_revenue"
-
-    def after(rows: DataFrame, batch_id: int) -> None:
-        update_months(spark, base, "monthly_revenue", monthly_delta(rows), ["order_yearmonth"], batch_id)
-
-    dedup_lines(spark, source, base, max_files, after)
-    columns = "order_yearmonth string, lines bigint, sales double, profit double"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(table).select("order_yearmonth", "lines", "sales", "profit")
+    sink = f"{base}/monthly_revenue"
+    dedup_lines(spark, source, base, max_files,
+                lambda rows, batch_id: add_to_totals(monthly_delta(rows), ["order_yearmonth"], sink, batch_id))
+    return read_totals(spark, sink, "order_yearmonth string, lines bigint, sales double, profit double")
 
 
 def run_daily_region_sales(spark: SparkSession, source: str, base: str,
                            max_files: int | None = None) -> DataFrame:
-    table = f"{base}/daily_region_sales"
-
-    def after(rows: DataFrame, batch_id: int) -> None:
-        update_months(spark, base, "daily_region_sales", daily_region_delta(rows), ["order_day", "region"],
-                      batch_id)
-
-    dedup_lines(spark, source, base, max_files, after)
-    columns = "order_day date, region string, on_time_lines bigint, on_time_sales double, late_lines bigint"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], columns)
-    return spark.read.schema(columns).parquet(table).select(
-        "order_day", "region", "on_time_lines", "on_time_sales", "late_lines"
-    )
+    sink = f"{base}/daily_region_sales"
+    dedup_lines(spark, source, base, max_files,
+                lambda rows, batch_id: add_to_totals(daily_region_delta(rows), ["order_day", "region"], sink, batch_id))
+    return read_totals(
+        spark, sink, "order_day date, region string, on_time_lines bigint, on_time_sales double, late_lines bigint")
 
 
 def run_slice_kpis(spark: SparkSession, source: str, cells: DashboardCells, base: str,

@@ -114,10 +114,10 @@ def test_copies_in_later_batches_count_once(spark, odd_dir, ansi, monkeypatch):
     spark.conf.set("spark.sql.ansi.enabled", ansi)
     try:
         assert found(streams.run_monthly_revenue(spark, source + "/*", base)) == expected
-        # All lines arrive once more, and the job stops after storing the batch's figures.
+        # All lines arrive once more, and the job stops after storing the batch's lines.
         raw.coalesce(1).write.parquet(f"{source}/b")
         with monkeypatch.context() as m:
-            m.setattr(streams, "update_months", stop)
+            m.setattr(streams, "add_to_totals", stop)
             with pytest.raises(Exception):
                 streams.run_monthly_revenue(spark, source + "/*", base)
         assert found(streams.run_monthly_revenue(spark, source + "/*", base)) == expected

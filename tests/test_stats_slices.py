@@ -86,3 +86,30 @@ def test_trend_line_example(spark):
     r = slices.discount_profit_trend(df).collect()[0]
     assert (r.n, r.slope, r.intercept, r.r2) == (3, pytest.approx(-50.0), pytest.approx(10.0),
                                                  pytest.approx(1.0))
+
+
+def test_correlation_of_large_nearly_equal_values(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=400)
+    y = x + rng.normal(size=400)
+    rows = [("a" if i % 3 else "b", float(1e8 + a), float(b) if i % 5 else None, 0.1) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "region string, u double, v double, w double").repartition(7)
+    got = {(r.column_x, r.column_y): r.correlation for r in stats.correlation_matrix(df, ("u", "v", "w")).collect()}
+    both = np.arange(400) % 5 > 0
+    expect = np.corrcoef(1e8 + x[both], y[both])[0, 1]
+    assert got["u", "v"] == got["v", "u"] == pytest.approx(expect, rel=1e-7)
+    assert got["u", "u"] == 1 and got["w", "w"] is got["u", "w"] is None and len(got) == 9
+    apart = {(r.region, r.column_x, r.column_y): r.correlation
+             for r in stats.correlation_by_region(df, ("u", "v")).collect()}
+    own = both & (np.arange(400) % 3 == 0)
+    assert apart["b", "u", "v"] == pytest.approx(np.corrcoef(x[own], y[own])[0, 1], rel=1e-6) and len(apart) == 8
+
+
+def test_density_far_from_all_values(spark):
+    rng = np.random.default_rng(5)
+    x = np.append(rng.normal(size=3000), 60.0)
+    out = stats.density_curve(spark.createDataFrame([(float(v),) for v in x], "sales double").repartition(3), ("sales",)).collect()
+    h = x.std(ddof=1) * len(x) ** -0.2
+    for r in out:
+        direct = np.exp(-0.5 * ((r.x - x) / h) ** 2).sum() / (len(x) * h * math.sqrt(2 * math.pi))
+        assert r.density == pytest.approx(direct, rel=1e-9, abs=1e-290)
