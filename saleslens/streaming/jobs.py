@@ -77,10 +77,16 @@ def _run(stream: DataFrame, handler, source: str, base: str) -> None:
     progress lies in ``base``, in a folder named after its first batch id."""
     spark = stream.sparkSession
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream's own session plans without looking at sizes. Batches are
+        # ordinary queries, so their large months are split as elsewhere.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handler(batch, batch_id)
+
     def run(first: int) -> str:
         checkpoint = f"{base}/_checkpoint_{first}" if first else f"{base}/_checkpoint"
         q = (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: handler(batch, first + batch_id))
+            stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, first + batch_id))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
