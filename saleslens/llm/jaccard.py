@@ -4,12 +4,13 @@ n-grams.
 The distance is a metric, which bounds where a document's partners can be:
 
 1. Documents with equal sets become one.
-2. Sets of similar size are cut into parts by hash, one part more than the
-   elements in which two partners can differ. Partners therefore agree in a
-   part, and every part that occurs is the pivot of a region: the documents
+2. Sets of similar size are cut into parts by hash, some parts more than the
+   elements in which two partners can differ. Partners therefore agree in those
+   many parts, and every part that occurs is the pivot of a region: the documents
    that lie at distance 0 from it. Sets near the end of a size range, whose
    partners may lie in the next one, also enter the regions of that range.
-3. The documents that share a region are dealt to regions once more, now by
+   Documents that share fewer regions with others than partners do have none.
+3. The remaining documents are dealt to regions once more, now by
    their rarest n-grams: a document can differ from a partner in so many at
    most, so they have one in common among one more than that.
 4. Regions that share documents form a cluster, cut into blocks that all hold
@@ -74,8 +75,9 @@ def set_ids(h: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(_sums(mixed(h), starts) + np.diff(starts).astype(np.uint64)).view(np.int64)
 
 
-def region_keys(h: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The regions of each set: (index of the set, key of the region)."""
+def region_keys(h: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The regions of each set, as the index of the set and the key of the
+    region, and for each set in how many of them it meets any partner at least."""
     size = np.diff(starts)
     sums = _sums(mixed(h), starts)
     doc = np.repeat(np.arange(len(size)), size)
@@ -95,13 +97,14 @@ def region_keys(h: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[n
         begin = starts[wide][:, None]
         owners.append(np.repeat(wide, len(one)))
         keys.append(mixed(sums[wide][:, None] - mixed(h[begin + one]) - mixed(h[begin + two])).ravel())
+    shared = np.full(len(size), np.iinfo(np.int64).max)
     level = np.floor(np.log(np.maximum(size, 1) / (_SMALL + 1)) / np.log(_GROWTH) + 1e-9).astype(int)
     upper = np.floor(np.log(np.maximum(size, 1) / similarity / (_SMALL + 1)) / np.log(_GROWTH) + 1e-9).astype(int)
     for at, use in ((level, ~small), (upper, ~small & (upper > level))):
         most = (_SMALL + 1) * _GROWTH ** (at + 1)
         differ = np.floor(2 * most * (1 - similarity) / (1 + similarity))
-        # Parts that are empty in both sets agree too; the spare parts make up for
-        # them but for less than one document in a hundred million.
+        # Partners agree in more parts than these are beyond ``differ``, but some
+        # of those can be empty in both.
         parts = np.where(use, differ + 7 + most // 64, 0).astype(np.int64)
         inside = use[doc]
         h_in, doc_in = h[inside], doc[inside]
@@ -111,10 +114,15 @@ def region_keys(h: np.ndarray, starts: np.ndarray, similarity: float) -> tuple[n
         np.add.at(part, place, mixed(h_in))
         owner = np.repeat(np.arange(len(size)), parts)
         number = np.arange(len(part)) - (np.cumsum(parts) - parts)[owner]
-        full = np.flatnonzero(part)
+        # Partners that agree in empty parts only have all others among those in
+        # which they differ. Sets with so few parts in use take the empty ones too.
+        in_use = np.bincount(owner[part != 0], minlength=len(size))
+        full = np.flatnonzero((part != 0) | (in_use <= differ)[owner])
+        shared = np.where(use, np.minimum(shared, in_use - differ), shared)
         owners.append(owner[full])
         keys.append(mixed(part[full] + mixed((number[full] + 4096 * (1 + at[owner[full]])).astype(np.uint64))))
-    return np.concatenate(owners), np.concatenate(keys)
+    shared = np.where(size <= _SMALL + 2, 1, np.maximum(shared, 1))
+    return np.concatenate(owners), np.concatenate(keys), shared
 
 
 def _set_table(docs: DataFrame, width: int) -> DataFrame:
@@ -130,27 +138,48 @@ def _set_table(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _same_region(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Edges (a, b) from every set of a region to its smallest. Keys travel in
-    packed arrays, dealt by their last digits; most regions hold one set."""
+    """set_id of the sets that meet others in as many regions as partners do.
+    Keys travel in packed arrays, dealt by their last digits; most regions hold
+    one set."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = lambda x: (x.view(np.uint64) % np.uint64(n)).astype(np.int64)
 
-    def deal(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        key, own = (np.concatenate(x) for x in zip(*found, strict=True))
-        return packed((key % np.uint64(n)).astype(np.int64), n, keys=key, sets=own)
+    def deal(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        key, own, least = (np.concatenate(x) for x in zip(*found, strict=True))
+        return packed(part(key), n, keys=key, sets=own, least=least)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+        found: list[tuple[np.ndarray, ...]] = []
         for _, data, starts in (chunk for batch in batches for chunk in chunks(batch)):
             h, at = shingle_sets(data, starts, width)
-            owner, key = region_keys(h, at, similarity)
-            found.append((key, set_ids(h, at)[owner]))
-            if sum(len(key) for key, _ in found) > MOST_ENTRIES:
+            owner, key, least = region_keys(h, at, similarity)
+            found.append((key, set_ids(h, at)[owner], np.minimum(least, 65535).astype(np.uint16)[owner]))
+            if sum(len(x[0]) for x in found) > MOST_ENTRIES:
                 yield deal(found)
                 found = []
         if found:
             yield deal(found)
 
-    return _meet(docs.select("text").mapInArrow(keys, "part bigint, keys binary, sets binary"), n)
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, own, least = unpacked(batches, keys=np.uint64, sets=np.int64, least=np.uint16)
+        order = np.lexsort((own, key))
+        key, own, least = key[order], own[order], least[order]
+        new = np.ones(len(key), bool)  # copies of a text bring the same entries
+        new[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
+        key, own, least = key[new], own[new], least[new]
+        _, region, sets = np.unique(key, return_inverse=True, return_counts=True)
+        met = sets[region] > 1
+        own, first, regions = np.unique(own[met], return_index=True, return_counts=True)
+        yield packed(part(own), n, sets=own, least=least[met][first], regions=regions.astype(np.int32))
+
+    def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, least, regions = unpacked(batches, sets=np.int64, least=np.uint16, regions=np.int32)
+        known, first, number = np.unique(own, return_index=True, return_inverse=True)
+        yield pa.record_batch({"set_id": known[np.bincount(number, regions, len(known)) >= least[first]]})
+
+    met = (docs.select("text").mapInArrow(keys, "part bigint, keys binary, sets binary, least binary").repartition(n, "part")
+           .mapInArrow(meet, "part bigint, sets binary, least binary, regions binary"))
+    return met.repartition(n, "part").mapInArrow(enough, "set_id bigint")
 
 
 def _meet(regions: DataFrame, n: int) -> DataFrame:
@@ -285,7 +314,6 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     known = in_small_batches(docs).where("doc_id is not null")
     sets = stored(_set_table(docs, width), "jaccard")
     near = stored(_same_region(known, width, similarity), "jaccard")
-    near = stored(near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct(), "jaccard")
     shingles = stored(_with_shingles(known, sets, near, width), "jaccard")
     clusters = stored(connected_components(_same_rare_shingles(shingles, percent)).select(
         F.col("node").alias("set_id"), F.col("root").alias("cluster")), "jaccard")

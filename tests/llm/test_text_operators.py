@@ -9,7 +9,9 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from saleslens.llm import (
     fingerprints, jaccard, language, licenses, line_dedup, mixing, pieces, quality, repeats, scoring,
@@ -72,6 +74,20 @@ def test_mix_meets_targets(spark):
     assert all(r["taken"] <= 2 * r["size"] for r in got)
 
 
+def test_mixed_rows_meet_targets_with_repeated_rows(spark):
+    rows = [(1, "one two three four five six seven eight nine ten")] * 3 + [(i, "a b c", "b") for i in range(5, 30)]
+    rows += [(90, None), (91, "  "), (None, "no id here", None)]
+    docs = table(spark, rows).withColumn("epochs", F.lit("kept")).withColumn("cut", F.lit(None).cast("int"))
+    taken = {}
+    for r in mixing.mix_sources(docs).collect():
+        taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert {s: sum(len(r["text"].split()) for r in found if r["source"] == s) for s in taken} == taken
+    assert {r["epochs"] for r in found} == {"kept"}
+
+
 def test_quality_counts(spark):
     text = "a b c x a b c\nrow # one\nrow # one\n \n"
     got = quality.text_measures(table(spark, [(1, text)])).first()
@@ -136,6 +152,19 @@ def test_links_of_short_texts_match_brute_force(spark):
     check_links(spark, docs, 5, 80)
 
 
+def test_linked_sets_share_a_region_even_if_only_empty_parts_agree():
+    """Nine shingles and the same with two more, all of which fall into two of
+    the ten parts, so that both of these differ."""
+    rng = np.random.default_rng(1)
+    drawn = rng.integers(1, 2**63, 2000).astype(np.uint64)
+    part = (drawn >> np.uint64(20)) % np.uint64(10)
+    zero, one = drawn[part == 0], drawn[part == 1]
+    large = np.concatenate([zero[:6], one[:5]])
+    small = np.concatenate([zero[:5], one[:4]])
+    regions = [set(jaccard.region_keys(np.sort(x), np.array([0, len(x)]), 0.8)[1].tolist()) for x in (small, large)]
+    assert regions[0] & regions[1]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(203, 201), (203, 202)]
     random.Random(2).shuffle(edges)
