@@ -28,22 +28,30 @@ from saleslens.sources.tables import read_table
 from saleslens.workspace import stored
 
 
-def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Set ``n_chars``, where there is such a column, to the text's length."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*columns)
+def packed(docs: DataFrame) -> DataFrame:
+    """What the operators look at, and the whole row in ``document``, where
+    columns that an operator adds can't replace the row's own."""
+    return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
+
+
+def with_text(rows: DataFrame) -> DataFrame:
+    """The packed rows' documents with the text that they have now. ``n_chars``,
+    where there is such a column, is set to its length."""
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in rows.schema["document"].dataType.names:
+        document = document.withField("n_chars", F.length("text").cast("long"))
+    return rows.select(document.alias("document")).select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones among them know."""
-    found = identify_languages(docs, train_languages(docs))
-    return found.where("not rejected").select(*docs.columns)
+    found = identify_languages(packed(docs), train_languages(docs))
+    return found.where("not rejected").select("document.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats."""
-    return with_length(drop_boilerplate_lines(docs), docs.columns)
+    return with_text(drop_boilerplate_lines(packed(docs)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,12 +63,17 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their targets."""
-    return with_length(mixed_documents(docs), docs.columns)
+    return with_text(mixed_documents(packed(docs)))
+
+
+def vocabulary() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encode_documents(docs, vocabulary())
 
 
 STAGES = [
@@ -74,6 +87,8 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table of a data folder."""
+    if not os.path.exists(vocabulary()):
+        raise FileNotFoundError(f"no vocabulary at {vocabulary()}; TOKENIZER_DIR names its folder")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name)
