@@ -42,6 +42,9 @@ PIVOTS = 8
 #: Sets of up to this size differ in one element at most at a similarity of 0.8 or more.
 _SMALL = 8
 _GROWTH = 1.6
+#: Ids of documents to fetch that are sent to all tasks (16 bytes each). More
+#: are joined with a shuffle of the texts.
+BROADCAST_IDS = 2_000_000
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,11 +205,11 @@ def _same_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Edges as above, for regions of the sets that have a shingle in common
     among the rarest of each. All sets rank shingles alike: by the number of
     sets that hold them, then by hash."""
-    n = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = lambda x: (x.view(np.uint64) % np.uint64(n)).astype(np.int64)
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
+        for batch in (whole.slice(i, 300) for whole in batches for i in range(0, whole.num_rows, 300)):
             held = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
             if held:
                 key = np.concatenate(held)
@@ -296,8 +299,11 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, members: DataFrame, width:
                 yield pa.record_batch({"set_id": part["set_id"], "shingles": pa.array(
                     [h[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())})
 
-    one_each = (sets.join(members.select("set_id"), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    texts = docs.select("doc_id", "text").join(stored(one_each, "jaccard"), "doc_id").select("set_id", "text")
+    one_each = stored(sets.join(members.select("set_id"), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
+                      "jaccard")
+    if one_each.count() <= BROADCAST_IDS:
+        one_each = F.broadcast(one_each)
+    texts = docs.select("doc_id", "text").join(one_each, "doc_id").select("set_id", "text")
     return texts.mapInArrow(run, "set_id bigint, shingles binary").dropDuplicates(["set_id"])
 
 

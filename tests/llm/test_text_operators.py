@@ -128,6 +128,7 @@ def check_links(spark, docs, width, percent):
 @pytest.mark.parametrize("block", [1000, 4])
 def test_links_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", 10 * (block - 4))
     monkeypatch.setattr(jaccard, "PIVOTS", min(block // 4, 8))
     rng = random.Random(8)
     base = [rng.choice(WORDS) + str(i) for i in range(90)]
