@@ -1,5 +1,5 @@
 """What customers do over time and together: who comes back, which discounts
-lose money, which products are bought in one order."""
+lose money, which products are bought in one order, what to offer next."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.expressions import as_amount
+from saleslens.workspace import stored
 
 
 def customer_retention(lines: DataFrame) -> DataFrame:
@@ -73,3 +74,58 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
                 (F.col("orders_together").cast("double") * F.col("n")
                  / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
     )
+
+
+def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` products for every customer that they have not bought, by
+    how alike they are to all that they have.
+
+    Two products are alike as far as they share orders: orders with both, over
+    the root of the product of the orders with each. Scores that differ by less
+    than 1e-9 are ties, which go by product id.
+    """
+    bought = lines.select("order_id", "product_id").distinct()
+    orders = bought.groupBy("product_id").agg(F.count("*").cast("double").alias("orders"))
+    sized = bought.join(orders, "product_id")
+    one = sized.select("order_id", F.col("product_id").alias("a"), F.col("orders").alias("orders_a"))
+    other = sized.select("order_id", F.col("product_id").alias("b"), F.col("orders").alias("orders_b"))
+    likeness = stored(
+        one.join(other, "order_id").where("a < b").groupBy("a", "b")
+        .agg((F.count("*") / F.sqrt(F.max("orders_a") * F.max("orders_b"))).alias("likeness")), "likeness")
+    either_way = likeness.union(likeness.select("b", "a", "likeness"))
+
+    # What a customer has counts as a candidate without a score, and drops out after the sum.
+    has = stored(lines.select("customer_id", "product_id").distinct(), "bought")
+    offered = has.join(either_way, F.col("product_id") == F.col("a")).select(
+        "customer_id", F.col("b").alias("product_id"), "likeness", F.lit(False).alias("owned"))
+    scores = (offered.union(has.select("customer_id", "product_id", F.lit(0.0), F.lit(True)))
+              .groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"), F.max("owned").alias("owned"))
+              .where("NOT owned"))
+    customer = Window.partitionBy("customer_id")
+    by_score = customer.orderBy(F.desc("score"), "product_id")
+    falls = F.coalesce((F.lag("score").over(by_score) - F.col("score") >= 1e-9).cast("int"), F.lit(0))
+    return (
+        scores.withColumn("falls", falls).withColumn("tier", F.sum("falls").over(by_score))
+        .withColumn("recommendation_rank", F.row_number().over(customer.orderBy("tier", "product_id")))
+        .where(F.col("recommendation_rank") <= k)
+        .select("customer_id", "product_id", "recommendation_rank", "score")
+    )
+
+
+#: What product_recommendations returns, over the table order_lines.
+PRODUCT_RECOMMENDATIONS_SQL = """
+    WITH bought AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+    has AS (SELECT DISTINCT customer_id, product_id FROM order_lines),
+    orders AS (SELECT product_id, count(*) AS n FROM bought GROUP BY ALL),
+    together AS (
+        SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+        FROM bought x JOIN bought y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL
+    ), scores AS (
+        SELECT h.customer_id, t.b AS product_id, sum(t.n / sqrt(oa.n * ob.n)) AS score
+        FROM has h JOIN together t ON t.a = h.product_id
+             JOIN orders oa ON oa.product_id = t.a JOIN orders ob ON ob.product_id = t.b
+        WHERE NOT EXISTS (FROM has o WHERE o.customer_id = h.customer_id AND o.product_id = t.b) GROUP BY ALL
+    )
+    SELECT customer_id, product_id, CAST(row_number() OVER (
+               PARTITION BY customer_id ORDER BY round(score, 8) DESC, product_id) AS INTEGER) AS recommendation_rank, score
+    FROM scores QUALIFY recommendation_rank <= 10"""

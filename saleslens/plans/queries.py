@@ -17,6 +17,7 @@ from saleslens.operators import features as _features
 from saleslens.operators import forecast as _forecast
 from saleslens.operators import pages as _pages
 from saleslens.operators import profiling as _profiling
+from saleslens.operators import profit_changes as _profit_changes
 from saleslens.operators import reports as _reports
 from saleslens.operators import rfm as _rfm
 from saleslens.operators import slices as _slices
@@ -457,3 +458,19 @@ def dashboard_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rfm.rfm_segment_transitions(cleaned_lines(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _behaviour.product_recommendations(read_order_lines(spark, data_dir))
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profit_changes.profit_bridge(cleaned_lines(spark, data_dir))
+
+
+def discount_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profit_changes.discount_payoff(cleaned_lines(spark, data_dir))
+
+
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _profit_changes.revenue_revisions(_cleaning.coerce_dates(read_order_lines(spark, data_dir)))

@@ -4,8 +4,10 @@ hand. The orders are made up for the tests."""
 from __future__ import annotations
 
 import pytest
+from oracle import assert_same_rows
 
 from saleslens.operators import behaviour
+from saleslens.plans import queries
 
 
 def test_customer_retention(spark):
@@ -31,3 +33,22 @@ def test_products_bought_together(spark):
                                   "order_id int, product_id string")
     (row,) = behaviour.products_bought_together(lines).collect()
     assert tuple(row)[:5] == ("A", "B", 2, 3, 2) and row.lift == pytest.approx(4 / 3)
+
+
+def test_product_recommendations(spark):
+    lines = spark.createDataFrame([("1", 1, "A"), ("1", 1, "B"), ("2", 2, "A"), ("2", 2, "C"), ("2", 2, "C"), ("3", 3, "B")],
+                                  "customer_id string, order_id int, product_id string")
+    found = {tuple(r)[:3]: r.score for r in behaviour.product_recommendations(lines).collect()}
+    assert found == {("1", "C", 1): pytest.approx(0.5 ** 0.5), ("2", "B", 1): pytest.approx(0.5), ("3", "A", 1): pytest.approx(0.5)}
+
+
+def test_recommendations_break_ties_by_product(spark):
+    lines = spark.createDataFrame([("1", 1, "A")] + [("2", 2, p) for p in "AZYX"], "customer_id string, order_id int, product_id string")
+    found = behaviour.product_recommendations(lines, k=2).where("customer_id = '1'").collect()
+    assert [(r.recommendation_rank, r.product_id) for r in sorted(found, key=lambda r: r.recommendation_rank)] == [(1, "X"), (2, "Y")]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_recommendations_same_as_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(queries.product_recommendations(spark, data_dir), data_dir, behaviour.PRODUCT_RECOMMENDATIONS_SQL)
