@@ -76,6 +76,11 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(lines: DataFrame, column: str, number: str) -> DataFrame:
+    """A number for each id of a column; numbers rise in code-point order."""
+    return stored(lines.select(column).distinct().orderBy(column).withColumn(number, F.monotonically_increasing_id()), "numbers")
+
+
 def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` products for every customer that they have not bought, by
     how alike they are to all that they have.
@@ -83,33 +88,42 @@ def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
     Two products are alike as far as they share orders: orders with both, over
     the root of the product of the orders with each. Scores that differ by less
     than 1e-9 are ties, which go by product id.
+
+    Ids travel as numbers. What customers have is dealt by customer before it
+    meets the likenesses: while Spark finds those small enough to send to all
+    tasks, scores are added up and ranked where they arise, without a shuffle.
     """
-    bought = lines.select("order_id", "product_id").distinct()
-    orders = bought.groupBy("product_id").agg(F.count("*").cast("double").alias("orders"))
-    sized = bought.join(orders, "product_id")
-    one = sized.select("order_id", F.col("product_id").alias("a"), F.col("orders").alias("orders_a"))
-    other = sized.select("order_id", F.col("product_id").alias("b"), F.col("orders").alias("orders_b"))
-    likeness = stored(
-        one.join(other, "order_id").where("a < b").groupBy("a", "b")
-        .agg((F.count("*") / F.sqrt(F.max("orders_a") * F.max("orders_b"))).alias("likeness")), "likeness")
-    either_way = likeness.union(likeness.select("b", "a", "likeness"))
-
-    # What a customer has counts as a candidate without a score, and drops out after the sum.
-    has = stored(lines.select("customer_id", "product_id").distinct(), "bought")
-    offered = has.join(either_way, F.col("product_id") == F.col("a")).select(
-        "customer_id", F.col("b").alias("product_id"), "likeness", F.lit(False).alias("owned"))
-    scores = (offered.union(has.select("customer_id", "product_id", F.lit(0.0), F.lit(True)))
-              .groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"), F.max("owned").alias("owned"))
-              .where("NOT owned"))
-    customer = Window.partitionBy("customer_id")
-    by_score = customer.orderBy(F.desc("score"), "product_id")
-    falls = F.coalesce((F.lag("score").over(by_score) - F.col("score") >= 1e-9).cast("int"), F.lit(0))
-    return (
-        scores.withColumn("falls", falls).withColumn("tier", F.sum("falls").over(by_score))
-        .withColumn("recommendation_rank", F.row_number().over(customer.orderBy("tier", "product_id")))
-        .where(F.col("recommendation_rank") <= k)
-        .select("customer_id", "product_id", "recommendation_rank", "score")
-    )
+    products, customers = _numbered(lines, "product_id", "product"), _numbered(lines, "customer_id", "customer")
+    bought = stored(lines.select("order_id", "product_id").distinct().join(products, "product_id")
+                    .select("order_id", "product"), "bought")
+    orders = bought.groupBy("product").agg(F.count("*").cast("double").alias("orders"))
+    of = lambda name: orders.select(F.col("product").alias(name), F.col("orders").alias(f"orders_{name}"))
+    pairs = (bought.withColumnRenamed("product", "a").join(bought.withColumnRenamed("product", "b"), "order_id")
+             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("together")))
+    likeness = pairs.join(of("a"), "a").join(of("b"), "b").select(
+        "a", "b", (F.col("together") / F.sqrt(F.col("orders_a") * F.col("orders_b"))).alias("likeness"))
+    # Nothing is less like a product than itself, so what a customer has drops out of the sums.
+    itself = products.select("product", "product", F.lit(float("-inf")))
+    either_way = stored(likeness.select(F.explode(F.array(
+        F.struct("a", "b", "likeness"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))).alias("pair"))
+        .select("pair.*").union(itself), "likeness")
+
+    # A stated number of partitions: these few bytes grow to hundreds of rows each, so none may be merged.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    has = (lines.select("customer_id", "product_id").distinct().join(products, "product_id").join(customers, "customer_id")
+           .select("customer", F.col("product").alias("a")).repartition(n, "customer"))
+    scores = has.join(either_way, "a").groupBy("customer", "b").agg(F.sum("likeness").alias("score")).where("score > 0")
+
+    customer = Window.partitionBy("customer")
+    by_score = customer.orderBy(F.desc("score"), "b")
+    opens_tier = F.coalesce(F.lag("score").over(by_score) - F.col("score") >= 1e-9, F.lit(True))
+    first_place = F.max(F.when(F.col("opens_tier"), F.col("place"))).over(by_score)
+    best = (scores.select("*", opens_tier.alias("opens_tier"), F.row_number().over(by_score).alias("place"))
+            .withColumn("tier", first_place).where(F.col("tier") <= k)
+            .withColumn("recommendation_rank", F.row_number().over(customer.orderBy("tier", "b")))
+            .where(F.col("recommendation_rank") <= k))
+    return (best.join(customers, "customer").join(products, best.b == products["product"])
+            .select("customer_id", "product_id", "recommendation_rank", "score"))
 
 
 #: What product_recommendations returns, over the table order_lines.
