@@ -12,7 +12,9 @@ projection, so the heavy work is the single deduplication shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,25 +196,36 @@ def postal_code_to_text(df: DataFrame, col: str = "postal_code") -> DataFrame:
     return df.withColumn(col, number_to_text(col))
 
 
-def fill_values(raw: DataFrame) -> tuple[dict, dict]:
+def fill_values(raw: DataFrame, gaps: DataFrame | None = None) -> tuple[dict, dict]:
     """Median and mode fill values of raw lines, from one null-count pass, one
     selection per numeric column with nulls and one grouped count of the text
-    columns with nulls."""
+    columns with nulls. ``gaps`` are the lines with missing values, where they
+    lie apart; the others then need no null count."""
     numeric, text = _numeric_columns(raw), _text_columns(raw)
-    missing = set(columns_with_missing(raw, numeric + text))
+    missing = set(columns_with_missing(raw if gaps is None else gaps, numeric + text))
     medians = exact_medians(raw, [c for c in numeric if c in missing])
     modes = _mode_values(raw, [c for c in text if c in missing])
     return medians, modes
 
 
+def has_missing(raw: DataFrame) -> Column:
+    """Whether a raw line has a value to be filled."""
+    flags = [F.isnull(nan_to_null(c)) if _is_fractional(raw, c) else F.isnull(c)
+             for c in _numeric_columns(raw) + _text_columns(raw)]
+    return reduce(Column.__or__, flags)
+
+
+def fill_lines(raw: DataFrame, medians: dict, modes: dict) -> DataFrame:
+    return impute_with_modes(impute_with_medians(raw, medians, _numeric_columns(raw)), modes)
+
+
+def parse_lines(filled: DataFrame) -> DataFrame:
+    return postal_code_to_text(coerce_numerics(coerce_dates(filled)))
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Filled, deduplicated and parsed lines, before features are derived."""
-    medians, modes = fill_values(raw)
-    numeric = _numeric_columns(raw)
-    filled = impute_with_modes(impute_with_medians(raw, medians, numeric), modes)
-    deduped = drop_duplicate_rows(filled)
-    parsed = coerce_numerics(coerce_dates(deduped))
-    return postal_code_to_text(parsed)
+    return parse_lines(drop_duplicate_rows(fill_lines(raw, *fill_values(raw))))
 
 
 def _read_sql(name: str) -> str:

@@ -52,7 +52,7 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in fs.listStatus(target)] if fs.exists(target) else []
 
 
-def _rewritten(spark: SparkSession, source: str, checkpoint: str) -> bool:
+def rewritten(spark: SparkSession, source: str, checkpoint: str) -> bool:
     """Whether a file has another time now than when the stream took it."""
     log = f"{checkpoint}/sources/0"
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
@@ -72,7 +72,7 @@ def _rewritten(spark: SparkSession, source: str, checkpoint: str) -> bool:
     return not files.join(taken, "path").where("time <> taken").isEmpty()
 
 
-def _run(stream: DataFrame, handler, source: str, base: str) -> None:
+def run_stream(stream: DataFrame, handler, source: str, base: str) -> None:
     """Hand all new input to ``handler`` with batch ids that go on rising. The
     progress lies in ``base``, in a folder named after its first batch id."""
     spark = stream.sparkSession
@@ -99,7 +99,7 @@ def _run(stream: DataFrame, handler, source: str, base: str) -> None:
     first = max([0, *(int(n.rsplit("_", 1)[1]) for n in _names(spark, base) if n.startswith("_checkpoint_"))])
     # A batch that was stopped is finished before files are read again.
     checkpoint = run(first)
-    if _rewritten(spark, source, checkpoint):
+    if rewritten(spark, source, checkpoint):
         run(first + 1 + max(int(n) for n in _names(spark, f"{checkpoint}/offsets") if n.isdigit()))
 
 
@@ -180,7 +180,7 @@ def dedup_lines(
         if after is not None:
             after(spark.read.schema(BATCH_ROWS_SCHEMA).parquet(path), batch_id)
 
-    _run(line_stream(spark, source, max_files), handle, source, base)
+    run_stream(line_stream(spark, source, max_files), handle, source, base)
     return read_distinct_sink(spark, sink)
 
 
@@ -237,7 +237,7 @@ def daily_region_delta(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
     )
 
 
-def _stream_base(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, str]:
+def stream_base(spark: SparkSession, data_dir: str, table: str, job: str) -> tuple[str, str]:
     source = table_path(data_dir, table)
     return source, lasting_path(spark, "stream_jobs", job, source)
 
@@ -276,7 +276,7 @@ def run_slice_kpis(spark: SparkSession, source: str, cells: DashboardCells, base
         answers = slice_kpis_per_request(spark.read.schema(REQUEST_SCHEMA).parquet(own), cells)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    _run(stream, handle, source, base)
+    run_stream(stream, handle, source, base)
     if not path_exists(spark, sink):
         return spark.createDataFrame(
             [], "request_id bigint, total_sales double, total_profit double, "
@@ -288,20 +288,20 @@ def run_slice_kpis(spark: SparkSession, source: str, cells: DashboardCells, base
 
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, base = _stream_base(spark, data_dir, "order_lines", "dedup_lines")
+    source, base = stream_base(spark, data_dir, "order_lines", "dedup_lines")
     return dedup_lines(spark, source, base)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, base = _stream_base(spark, data_dir, "order_lines", "monthly_revenue")
+    source, base = stream_base(spark, data_dir, "order_lines", "monthly_revenue")
     return run_monthly_revenue(spark, source, base)
 
 
 def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, base = _stream_base(spark, data_dir, "order_lines", "daily_region_sales")
+    source, base = stream_base(spark, data_dir, "order_lines", "daily_region_sales")
     return run_daily_region_sales(spark, source, base)
 
 
 def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    source, base = _stream_base(spark, data_dir, "slice_requests", "slice_kpis")
+    source, base = stream_base(spark, data_dir, "slice_requests", "slice_kpis")
     return run_slice_kpis(spark, source, dashboard_cells(spark, data_dir), base)
