@@ -144,14 +144,17 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def count_duplicates(df: DataFrame) -> DataFrame:
-    """rows, distinct_rows and duplicate_rows (rows equal to an earlier one).
-
-    Rows are told apart by 128 bits of hashes, so the shuffle carries those
-    instead of whole rows. Hashes pass over nulls; flags say where they are."""
+def row_keys(df: DataFrame) -> list[Column]:
+    """Two columns that tell rows apart by 128 bits of hashes, so that a shuffle
+    carries those instead of whole rows. Hashes pass over nulls; flags say where
+    they are."""
     content = [*df.columns, *[F.isnull(c) for c in df.columns]]
-    keys = [F.xxhash64(F.lit(seed), *content).alias(f"_key{seed}") for seed in (1, 2)]
-    grouped = df.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    return [F.xxhash64(F.lit(seed), *content).alias(f"_key{seed}") for seed in (1, 2)]
+
+
+def count_duplicates(df: DataFrame) -> DataFrame:
+    """rows, distinct_rows and duplicate_rows (rows equal to an earlier one)."""
+    grouped = df.groupBy(*row_keys(df)).agg(F.count("*").alias("_copies"))
     return grouped.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
         F.count("*").cast("long").alias("distinct_rows"),

@@ -16,6 +16,7 @@ from saleslens.operators import cleaning as _cleaning
 from saleslens.operators import features as _features
 from saleslens.operators import forecast as _forecast
 from saleslens.operators import pages as _pages
+from saleslens.operators import predictions as _predictions
 from saleslens.operators import profiling as _profiling
 from saleslens.operators import profit_changes as _profit_changes
 from saleslens.operators import reports as _reports
@@ -474,3 +475,11 @@ def discount_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profit_changes.revenue_revisions(_cleaning.coerce_dates(read_order_lines(spark, data_dir)))
+
+
+def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predictions.repurchase_prediction(_cleaning.coerce_dates(read_order_lines(spark, data_dir)))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _predictions.product_demand_forecast(read_order_lines(spark, data_dir))
