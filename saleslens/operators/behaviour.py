@@ -3,6 +3,8 @@ lose money, which products are bought in one order, what to offer next."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def _numbered(lines: DataFrame, column: str, number: str) -> DataFrame:
     return stored(lines.select(column).distinct().orderBy(column).withColumn(number, F.monotonically_increasing_id()), "numbers")
 
 
-def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
+def product_recommendations(lines: DataFrame, k: int = 10, block_cells: int = 16_000_000) -> DataFrame:
     """Up to ``k`` products for every customer that they have not bought, by
     how alike they are to all that they have.
 
@@ -89,11 +91,12 @@ def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
     the root of the product of the orders with each. Scores that differ by less
     than 1e-9 are ties, which go by product id.
 
-    Ids travel as numbers. What customers have is dealt by customer before it
-    meets the likenesses: while Spark finds those small enough to send to all
-    tasks, scores are added up and ranked where they arise, without a shuffle.
+    Scores of all customers for all products are far more than the lines, so
+    they are never rows. Groups of customers meet the likenesses of a block of
+    products (``block_cells`` at most) in one task, which adds up the scores and
+    hands on only the best of each customer.
     """
-    products, customers = _numbered(lines, "product_id", "product"), _numbered(lines, "customer_id", "customer")
+    products = _numbered(lines, "product_id", "product")
     bought = stored(lines.select("order_id", "product_id").distinct().join(products, "product_id")
                     .select("order_id", "product"), "bought")
     orders = bought.groupBy("product").agg(F.count("*").cast("double").alias("orders"))
@@ -104,17 +107,22 @@ def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
         "a", "b", (F.col("together") / F.sqrt(F.col("orders_a") * F.col("orders_b"))).alias("likeness"))
     # Nothing is less like a product than itself, so what a customer has drops out of the sums.
     itself = products.select("product", "product", F.lit(float("-inf")))
-    either_way = stored(likeness.select(F.explode(F.array(
+    blocks = products.count() ** 2 // block_cells + 1
+    alike = stored(likeness.select(F.explode(F.array(
         F.struct("a", "b", "likeness"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "likeness"))).alias("pair"))
-        .select("pair.*").union(itself), "likeness")
-
-    # A stated number of partitions: these few bytes grow to hundreds of rows each, so none may be merged.
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    has = (lines.select("customer_id", "product_id").distinct().join(products, "product_id").join(customers, "customer_id")
-           .select("customer", F.col("product").alias("a")).repartition(n, "customer"))
-    scores = has.join(either_way, "a").groupBy("customer", "b").agg(F.sum("likeness").alias("score")).where("score > 0")
-
-    customer = Window.partitionBy("customer")
+        .select("pair.*").union(itself).groupBy("a", F.pmod(F.xxhash64("b"), F.lit(blocks)).alias("block"))
+        .agg(F.collect_list(F.struct("b", "likeness")).alias("to")), "likeness")
+
+    has = stored(lines.where("customer_id is not null").select("customer_id", "product_id").join(products, "product_id")
+                 .select("customer_id", "product").distinct(), "has")
+    groups = has.count() // 1_000_000 + 1
+    every = lambda n, name: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias(name)
+    customers = has.select("*", F.pmod(F.xxhash64("customer_id"), F.lit(groups)).alias("group"), every(blocks, "block"))
+    scores = customers.groupBy("group", "block").cogroup(
+        alike.select("*", every(groups, "group")).groupBy("group", "block")
+    ).applyInArrow(lambda has, alike: _best_scores(has, alike, k), f"customer_id {has.schema['customer_id'].dataType.simpleString()}, b long, score double")
+
+    customer = Window.partitionBy("customer_id")
     by_score = customer.orderBy(F.desc("score"), "b")
     opens_tier = F.coalesce(F.lag("score").over(by_score) - F.col("score") >= 1e-9, F.lit(True))
     first_place = F.max(F.when(F.col("opens_tier"), F.col("place"))).over(by_score)
@@ -122,10 +130,43 @@ def product_recommendations(lines: DataFrame, k: int = 10) -> DataFrame:
             .withColumn("tier", first_place).where(F.col("tier") <= k)
             .withColumn("recommendation_rank", F.row_number().over(customer.orderBy("tier", "b")))
             .where(F.col("recommendation_rank") <= k))
-    return (best.join(customers, "customer").join(products, best.b == products["product"])
+    return (best.join(products, best.b == products["product"])
             .select("customer_id", "product_id", "recommendation_rank", "score"))
 
 
+def _best_scores(has: pa.Table, alike: pa.Table, k: int) -> pa.Table:
+    """The scores of each customer's best products in a block: the k best and,
+    of those tied with the last of them, the k with the smallest numbers."""
+    found: list[tuple] = [(np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
+    owner = has["customer_id"].combine_chunks().dictionary_encode()
+    if has.num_rows and alike.num_rows:
+        to = alike["to"].combine_chunks()
+        b, likeness = (to.flatten().field(name).to_numpy() for name in ("b", "likeness"))
+        products, row = np.unique(alike["a"].to_numpy(), return_inverse=True)
+        candidates, column = np.unique(b, return_inverse=True)
+        matrix = np.zeros((len(products), len(candidates)))
+        matrix[np.repeat(row, to.value_lengths().to_numpy()), column] = likeness
+        own, product = owner.indices.to_numpy(), has["product"].to_numpy()
+        order = np.lexsort((product, own))
+        order = order[np.isin(product[order], products)]  # others are like nothing in this block
+        own, at = own[order], np.searchsorted(products, product[order])
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        # Whole customers, some thousands of products at a time.
+        parts = np.flatnonzero(np.diff(starts // max(1, 4_000_000 // len(candidates)), prepend=-1))
+        for first, last in zip(parts, [*parts[1:], len(starts)], strict=True):
+            begin, end = starts[first], starts[last] if last < len(starts) else len(own)
+            score = np.add.reduceat(matrix[at[begin:end]], starts[first:last] - begin, axis=0)
+            place = max(0, len(candidates) - k)
+            least = np.partition(score, place, axis=1)[:, [place]]
+            keep = (score > 0) & (score > least - 1e-9)
+            tied = keep & (score < least + 1e-9)
+            keep &= ~tied | (np.cumsum(tied, axis=1) <= k)
+            customer, column = np.nonzero(keep)
+            found.append((own[starts[first:last]][customer], candidates[column], score[customer, column]))
+    customer, b, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"customer_id": owner.dictionary.take(pa.array(customer)), "b": b, "score": score})
+
+
 #: What product_recommendations returns, over the table order_lines.
 PRODUCT_RECOMMENDATIONS_SQL = """
     WITH bought AS (SELECT DISTINCT order_id, product_id FROM order_lines),

@@ -8,6 +8,7 @@ from oracle import assert_same_rows
 
 from saleslens.operators import behaviour
 from saleslens.plans import queries
+from saleslens.sources.tables import read_order_lines
 
 
 def test_customer_retention(spark):
@@ -48,6 +49,13 @@ def test_recommendations_break_ties_by_product(spark):
     assert [(r.recommendation_rank, r.product_id) for r in sorted(found, key=lambda r: r.recommendation_rank)] == [(1, "X"), (2, "Y")]
 
 
+def test_recommendations_are_ranked_across_blocks_of_products(spark, small_dir):
+    lines = read_order_lines(spark, small_dir)
+    whole, blocks = (sorted((r.customer_id, r.recommendation_rank, r.product_id) for r in
+                            behaviour.product_recommendations(lines, block_cells=cells).collect()) for cells in (10**9, 10_000))
+    assert whole == blocks
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_recommendations_same_as_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
