@@ -135,13 +135,21 @@ def impute_mode(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return impute_with_modes(df, mode_fill_values(df, cols))
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, near: str | None = None) -> DataFrame:
     """Keep one copy of each row equal in every column (nulls equal, NaN equal).
 
-    One shuffle hashed on all columns; copies of one row meet in one task, so
-    a hot customer or product does not skew it.
+    Rows are dealt once, by all columns, so a hot customer or product skews
+    nothing. Few rows are copies, so looking for them before that would only
+    fill the memory of the tasks that read. The number of tasks follows the
+    number of rows, so each task holds few. With ``near``, rows of similar
+    values in that column end up together.
     """
-    return df.dropDuplicates()
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // 200_000)
+    if near is None:
+        return df.repartition(parts, *df.columns).dropDuplicates()
+    # The hash lets rows with one and the same value lie in several tasks.
+    return (df.withColumn("_key", F.xxhash64(*df.columns)).repartitionByRange(parts, near, "_key")
+            .dropDuplicates().drop("_key"))
 
 
 def row_keys(df: DataFrame) -> list[Column]:

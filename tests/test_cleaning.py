@@ -101,3 +101,13 @@ def test_cleaned_lines_laws(spark, odd_dir):
     nulls = c.agg(*[F.count_if(F.col(x).isNull()).alias(x) for x in
                     ("sales", "quantity", "profit", "postal_code", "ship_mode", "segment")]).collect()[0]
     assert all(v == 0 for v in nulls)
+
+
+@pytest.mark.parametrize("near", [None, "day"])
+def test_copies_are_looked_for_only_where_they_meet(spark, capsys, near):
+    rows = spark.range(2000).selectExpr("id div 100000 AS day", "id % 1000 AS n", "if(id % 2 = 0, null, 'x') AS s")
+    kept = cleaning.drop_duplicate_rows(rows, **({"near": near} if near else {}))
+    assert kept.count() == 1000 and kept.columns == rows.columns
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
