@@ -10,8 +10,9 @@ requests, batches of them or panels reads it instead of the lines.
 Distinct orders don't add up over cells, since an order can touch several.
 They are counted by the set of cells that they touch.
 
-Requests are reduced to their distinct selections first, so equal selections
-are worked out once.
+Requests are reduced to their distinct selections first, and those to the
+distinct sets of cells that they pick, so the figures of a set are worked out
+once however many requests there are.
 """
 
 from __future__ import annotations
@@ -167,8 +168,13 @@ _CATEGORIES = _sums("all", "category", ["sales", "profit"])
 
 def _per_request(requests: DataFrame, cells: DashboardCells, panel, how: str = "inner") -> DataFrame:
     asked = _with_selection(requests)
-    picked = _selected_cells(asked.dropDuplicates(["selection"]), cells)
-    return asked.select("request_id", "selection").join(panel(picked, cells), "selection", how).drop("selection")
+    picked = (_selected_cells(asked.dropDuplicates(["selection"]), cells)
+              .groupBy("selection").agg(F.array_sort(F.collect_list(F.struct("region", "category"))).alias("cells"))
+              .withColumn("picked", F.to_json("cells")))
+    different = picked.dropDuplicates(["picked"]).select(F.col("picked").alias("selection"), F.inline("cells"))
+    figures = panel(different, cells).withColumnRenamed("selection", "picked")
+    return (asked.select("request_id", "selection").join(picked.select("selection", "picked"), "selection", how)
+            .join(figures, "picked", how).drop("selection", "picked"))
 
 
 def slice_kpis_per_request(requests: DataFrame, cells: DashboardCells) -> DataFrame:

@@ -88,3 +88,14 @@ def test_pages_match_each_request_alone(spark, odd_dir):
             expected = {(r[item] if item else "all", c): r[c] for r in df.collect() for c in df.columns if c != item}
             got = {k: v for k, v in page.get((req.request_id, panel), {}).items() if k[1] != "product_rank"}
             assert got == pytest.approx(expected, rel=1e-9, abs=1e-6), (req, panel)
+
+
+def test_requests_for_the_same_cells_share_their_figures(spark, cells):
+    asked = spark.createDataFrame([(1, ["W"], None), (2, ["W", "nowhere"], None), (3, ["W"], ["x", "y"])], REQUESTS)
+    worked_out = []
+
+    def panel(picked, cells):
+        worked_out.append(picked.select("selection").distinct().count())
+        return picked.groupBy("selection").count()
+
+    assert rows(pages._per_request(asked, cells, panel)) == [(1, 2), (2, 2), (3, 2)] and worked_out == [1]
