@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslens.functions.expressions import nan_to_null, parse_order_date
+from saleslens.operators.cleaning import drop_duplicate_rows
 from saleslens.operators.pages import DashboardCells, slice_kpis_per_request
 from saleslens.plans.staging import dashboard_cells
 from saleslens.schema import RAW_COLUMNS, RAW_SCHEMA
@@ -134,7 +135,7 @@ def _ingest_month():
 def new_distinct_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id: int) -> DataFrame:
     """Rows of the batch not equal (in every column) to a row of an earlier
     batch in the sink, one copy each."""
-    rows = batch.select(*RAW_COLUMNS).dropDuplicates().withColumn("ingest_month", _ingest_month())
+    rows = drop_duplicate_rows(batch.select(*RAW_COLUMNS), near="ingested_at").withColumn("ingest_month", _ingest_month())
     if not path_exists(spark, sink):
         return rows
     span = rows.agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"),
@@ -144,14 +145,14 @@ def new_distinct_rows(spark: SparkSession, batch: DataFrame, sink: str, batch_id
         & (F.col("ingest_month").between(span["first_month"], span["last_month"]) | F.col("ingest_month").isNull())
         & (F.col("ingested_at").between(span["first"], span["last"]) | F.col("ingested_at").isNull()))
     cols = RAW_COLUMNS + ["ingest_month"]
-    return rows.select(*cols).subtract(prior.select(*cols))
+    # Few files a month, large months in several.
+    return rows.select(*cols).subtract(prior.select(*cols)).hint("rebalance", "ingest_month")
 
 
 def write_batch_rows(rows: DataFrame, sink: str, batch_id: int) -> str:
     path = f"{sink}/batch_id={batch_id}"
-    # Few files a month, large months in several, and each sorted by arrival, so
-    # that a later batch skips what is outside its span.
-    (rows.hint("rebalance", "ingest_month").sortWithinPartitions("ingest_month", "ingested_at")
+    # Sorted by arrival, so that a later batch skips what is outside its span.
+    (rows.sortWithinPartitions("ingest_month", "ingested_at")
      .write.mode("overwrite").partitionBy("ingest_month").parquet(path))
     return path
 
