@@ -7,7 +7,8 @@ parsing stay null) and turn the postal code into text.
 
 Fill values are computed only for columns that actually hold nulls, each in
 one distributed pass; the fill itself is a literal ``coalesce`` inside one
-projection, so the heavy work is the single deduplication shuffle.
+projection. Copies are looked for by hashes, so whole rows are shuffled only
+where they may have copies.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from saleslens.functions.expressions import (
     parse_order_date,
 )
 from saleslens.operators.ranking import exact_medians
+from saleslens.workspace import stored
+
+#: Up to so many repeated keys are sent to every task. More of them meet their
+#: rows in a shuffle.
+_MOST_SENT = 5_000_000
 
 
 def _numeric_columns(df: DataFrame) -> list[str]:
@@ -135,16 +141,36 @@ def impute_mode(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return impute_with_modes(df, mode_fill_values(df, cols))
 
 
-def drop_duplicate_rows(df: DataFrame, near: str | None = None) -> DataFrame:
+def split_by_repeats(df: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose values of ``keys`` no other row has, and all others.
+
+    To tell them apart, a shuffle carries one hash per row instead of the row.
+    Different values with one hash count as repeated, so who treats the others
+    has to compare the values themselves. ``df`` is read several times.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // 250_000)
+    repeated = stored(hashed.select("_hash").repartition(parts, "_hash").groupBy("_hash").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("_hash"), "repeated_keys")
+    if repeated.count() <= _MOST_SENT:
+        repeated = F.broadcast(repeated)
+    return tuple(hashed.join(repeated, "_hash", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+
+
+def drop_duplicate_rows(df: DataFrame, near: str | None = None, few: int = 2_000_000) -> DataFrame:
     """Keep one copy of each row equal in every column (nulls equal, NaN equal).
 
-    Rows are dealt once, by all columns, so a hot customer or product skews
-    nothing. Few rows are copies, so looking for them before that would only
-    fill the memory of the tasks that read. The number of tasks follows the
-    number of rows, so each task holds few. With ``near``, rows of similar
-    values in that column end up together.
+    Up to ``few`` rows are dealt once, by all columns, which also spreads a
+    small file over all tasks. Of more rows, only those that may have copies are
+    dealt; the rest stay where they are. The number of tasks follows the number
+    of rows, so each task holds few. With ``near``, all rows are dealt, and those
+    of similar values in that column end up together.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // 200_000)
+    rows = df.count()
+    if near is None and rows > few:
+        single, others = split_by_repeats(df, *df.columns)
+        return single.unionByName(drop_duplicate_rows(others, few=rows))
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, rows // 200_000)
     if near is None:
         return df.repartition(parts, *df.columns).dropDuplicates()
     # The hash lets rows with one and the same value lie in several tasks.

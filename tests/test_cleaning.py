@@ -111,3 +111,25 @@ def test_copies_are_looked_for_only_where_they_meet(spark, capsys, near):
     kept.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_rows_without_copies_are_not_shuffled(spark, capsys):
+    # Half of the rows have copies; NaN, nulls and both zeros are equal to themselves.
+    rows = spark.range(3000).selectExpr(
+        "if(id < 2000, id % 1000, id) AS n", "if(id % 2 = 0, null, 'x') AS s",
+        "CASE WHEN id % 5 = 0 THEN double('NaN') WHEN id < 1000 THEN -0.0D ELSE 0.0D END AS v")
+    kept = cleaning.drop_duplicate_rows(rows, few=100)
+    assert kept.columns == rows.columns
+    assert kept.count() == 2000 and kept.exceptAll(rows.distinct()).isEmpty()
+    kept.explain()
+    single = capsys.readouterr().out.split("LeftAnti")[0]
+    assert "Exchange hashpartitioning" not in single
+
+
+def test_split_by_repeats(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "b"), (3, None)], "k int, v string")
+    for most in (cleaning._MOST_SENT, 0):
+        monkeypatch.setattr(cleaning, "_MOST_SENT", most)
+        single, others = cleaning.split_by_repeats(rows, "k")
+        assert sorted(r["k"] for r in single.collect()) == [2, 3]
+        assert sorted(str(r["k"]) for r in others.collect()) == ["1", "1", "None", "None"]
