@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslens.functions.expressions import utc_date
+from saleslens.operators.cleaning import split_by_repeats
 from saleslens.schema import SALES_TABLE_COLUMNS, SALES_TABLE_SCHEMA
 from saleslens.sources.releases import current_release, new_folder, publish_release
 from saleslens.workspace import stored
@@ -25,11 +26,13 @@ _YEAR = "sales_table/"
 
 
 def latest_per_row_id(lines: DataFrame) -> DataFrame:
-    """One line per row_id: the latest ingested_at wins (ties: any one)."""
+    """One line per row_id: the latest ingested_at wins (ties: any one). Only
+    lines that may share their row_id are shuffled."""
+    single, others = split_by_repeats(lines, "row_id")
     if "ingested_at" not in lines.columns:
-        return lines.dropDuplicates(["row_id"])
+        return single.unionByName(others.dropDuplicates(["row_id"]))
     w = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc_nulls_last())
-    return lines.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return single.unionByName(others.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n"))
 
 
 def to_table_rows(lines: DataFrame) -> DataFrame:

@@ -136,3 +136,13 @@ def test_rewritten_files_are_read_again(spark, small_dir):
         assert sorted((r[0], r[1]) for r in got.collect()) == sorted((r[0], r[1]) for r in expected.collect())
         answers = [r["request_id"] for r in streams.stream_slice_kpis(spark, folder).collect()]
         assert sorted(answers) == sorted(tables["slice_requests"]["request_id"].to_pylist()[:n])
+
+
+def test_only_lines_with_a_shared_key_are_compared(spark, capsys):
+    lines = spark.range(1000).selectExpr(
+        "if(id < 900, id, id % 10) AS row_id", "timestamp_seconds(id) AS ingested_at", "id AS n")
+    latest = sales_table.latest_per_row_id(lines)
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("LeftAnti") < plan.index("Exchange hashpartitioning")
+    assert {r["row_id"]: r["n"] for r in latest.collect()} == {i: i if i >= 10 else 990 + i for i in range(900)}
