@@ -32,9 +32,16 @@ _OPTIONS = {
 _READ_OPTIONS = _OPTIONS | {"nullValue": "\x00", "emptyValue": ""}
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write (replacing any earlier export at ``path``) and return the path."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+#: A CSV file is read by one task, since fields may hold line breaks.
+_FILE_ROWS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, compression: str = "none", file_rows: int = _FILE_ROWS) -> str:
+    """Write (replacing any earlier export at ``path``) and return the path.
+    A file holds up to ``file_rows`` rows. ``compression`` may be ``gzip``, for
+    exports that grow with the input; ``read_csv`` reads both."""
+    (df.write.mode("overwrite").options(**_OPTIONS)
+     .option("compression", compression).option("maxRecordsPerFile", file_rows).csv(path))
     return path
 
 

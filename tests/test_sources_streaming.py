@@ -94,6 +94,13 @@ def test_csv_round_trip_keeps_values(spark, odd_dir):
     assert diff.count() == 0 and back.count() == lines.count()
 
 
+def test_csv_files_stay_small(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    path = write_csv(rows, tempfile.mkdtemp(prefix="csv-") + "/out", "gzip", file_rows=300)
+    assert len(spark.read.format("binaryFile").load(path).where("path like '%.csv.gz'").collect()) == 4
+    assert read_csv(spark, path, rows.schema).distinct().count() == 1000
+
+
 def test_csv_header_must_match(spark):
     path = tempfile.mkdtemp(prefix="csv-") + "/bad"
     write_csv(spark.createDataFrame([(1, "a")], "x int, y string"), path)
