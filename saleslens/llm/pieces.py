@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from saleslens.llm.arrays import mixed
 from saleslens.llm.text import in_small_batches
@@ -58,7 +59,7 @@ class PieceModel:
         self._hash, self._id = hashes[order], np.array(plain)[order]
         self._may = np.zeros(1 << 22, bool)
         self._may[hashes >> _SLOT] = True
-        self._seen: dict[tuple[str, int], tuple[float, ...]] = {}
+        self._seen: dict[tuple[str, int], list[tuple[float, list[int]]]] = {}
 
     @staticmethod
     def _hashes(text: str) -> list[np.uint64]:
@@ -165,18 +166,29 @@ class PieceModel:
 
     def spelt(self, pieces: np.ndarray) -> np.ndarray:
         """Put byte pieces in the place of characters without a piece."""
+        if not (pieces < 0).any():
+            return pieces
         one_byte = (pieces < 0) & (pieces >= -128)
         pieces = np.where(one_byte, self.bytes[np.where(one_byte, -1 - pieces, 0)], pieces)
         if not (pieces < 0).any():
             return pieces
         return np.concatenate([[p] if p >= 0 else self.bytes[list(chr(-1 - p).encode())] for p in pieces.tolist()])
 
-    def scores(self, unit: str, n: int) -> tuple[float, ...]:
-        """The scores of the n best segmentations of a unit."""
+    @staticmethod
+    def places(pieces: np.ndarray) -> np.ndarray:
+        """Where each piece starts, and the last one ends, once they are spelt."""
+        char = -1 - pieces
+        return np.cumsum([0, *(1 + (char > 0x7F) + (char > 0x7FF) + (char > 0xFFFF))]).tolist()
+
+    def choices(self, unit: str, n: int, best: np.ndarray) -> list[tuple[float, list[int]]]:
+        """The n best segmentations of a unit, spelt. Of several that are equally
+        good, ``best`` comes first."""
         if (unit, n) not in self._seen:
             if len(self._seen) >= 100_000:
                 self._seen.clear()
-            self._seen[unit, n] = tuple(s for s, _ in self.n_best(unit, n))
+            found = self.n_best(unit, n)
+            ways = [best.tolist(), *(p for _, p in found if p != best.tolist())]
+            self._seen[unit, n] = [(s, self.spelt(np.array(p)).tolist()) for (s, _), p in zip(found, ways, strict=False)]
         return self._seen[unit, n]
 
     def decode(self, ids: list) -> str | list[str]:
@@ -201,24 +213,34 @@ def text_n_best(model: PieceModel, text: str, n: int) -> list[tuple[float, list[
     return [(s, model.spelt(np.array(p)).tolist()) for s, p in best]
 
 
+_OTHERS = pa.list_(pa.list_(pa.struct({"at": pa.int32(), "size": pa.int32(), "ids": pa.list_(pa.int32())})))
+
+
 @lru_cache(maxsize=2)
 def _loaded(proto: bytes) -> PieceModel:
     return PieceModel(proto)
 
 
-def _best_sums(options: list[tuple[float, ...]], n: int) -> list[float]:
-    """The n largest sums that take one number from each descending list."""
-    sums = [0.0]
+def _best_sums(options: list[list[float]], n: int) -> list[tuple[float, tuple[int, ...]]]:
+    """The n largest sums that take one number from each descending list, and
+    the places of the numbers that each takes."""
+    sums: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]
     for own in options:
-        sums = heapq.nlargest(n, (a + b for a in sums for b in own))
+        sums = heapq.nlargest(n, ((a + b, taken + (i,)) for a, taken in sums for i, b in enumerate(own)), key=lambda x: x[0])
     return sums
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows).astype(np.int32)))
+
+
 def encode_documents(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
     """One row per document: doc_id, ids (the best segmentation), n_pieces,
     scores (log-probabilities of the ``n_best`` best segmentations, best
-    first, fewer if there are no more) and round_trip (decoding gives back the
-    text).
+    first, fewer if there are no more), round_trip (decoding gives back the
+    text) and others (the other ``n_best`` - 1 segmentations, each as the few
+    places where it differs from ids; ``all_segmentations`` writes them out).
 
     ``model_file`` is read once, where this function is called, and sent to
     the tasks. A null or empty text has no pieces and the one score 0.
@@ -238,7 +260,32 @@ def encode_documents(docs: DataFrame, model_file: str, n_best: int = 3) -> DataF
             yield from _encode(model, held, n_best)
 
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, ids array<int>, n_pieces int, scores array<double>, round_trip boolean")
+        run, "doc_id bigint, ids array<int>, n_pieces int, scores array<double>, round_trip boolean, "
+             "others array<array<struct<at:int,size:int,ids:array<int>>>>")
+
+
+def all_segmentations(encoded: DataFrame) -> DataFrame:
+    """One row per document and segmentation: doc_id, rank (0 for the best),
+    score and ids."""
+    # Changes are listed from the last to the first, so each leaves the places of the next as they are.
+    changed = lambda ids, c: F.concat(F.slice(ids, 1, c["at"]), c["ids"], F.slice(ids, c["at"] + c["size"] + 1, F.size(ids) + 1))
+    every = F.concat(F.array("ids"), F.transform("others", lambda way: F.aggregate(way, F.col("ids"), changed)))
+    return (encoded.select("doc_id", "scores", F.posexplode(every).alias("rank", "ids"))
+            .select("doc_id", "rank", F.get("scores", F.col("rank")).alias("score"), "ids"))
+
+
+def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
+    """The text of every row's ``ids``: doc_id and text. Null ids have none."""
+    with open(model_file, "rb") as f:
+        proto = encoded.sparkSession.sparkContext.broadcast(f.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _loaded(proto.value)
+        for batch in batches:
+            texts = [None if ids is None else model.decode(ids) if ids else "" for ids in batch["ids"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
+
+    return in_small_batches(encoded).select("doc_id", "ids").mapInArrow(run, "doc_id bigint, text string")
 
 
 def _encode(model: PieceModel, batches: list[pa.RecordBatch], n_best: int) -> Iterator[pa.RecordBatch]:
@@ -254,20 +301,30 @@ def _encode(model: PieceModel, batches: list[pa.RecordBatch], n_best: int) -> It
     count = np.concatenate([np.diff(f[1]) for f in found])
     starts = np.cumsum(count) - count
     for first in range(0, len(rows), 512):
-        ids, scores = [], []
+        ids, scores, others = [], [], []
         for row in rows[first : first + 512]:
             n = count[row]
-            at = np.repeat(starts[row] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            ids.append(model.spelt(pieces[at]).astype(np.int32))
+            ends = np.cumsum(n)
+            own = pieces[np.repeat(starts[row] - (ends - n), n) + np.arange(n.sum())]
             # Only the units whose second choice costs least differ from the best segmentation.
-            near = row[np.argsort(gap[row], kind="stable")[: n_best - 1]]
-            rest = score[row].sum() - score[near].sum()
-            scores.append([rest + x for x in _best_sums([model.scores(units[i], n_best) for i in near], n_best)])
+            near = np.argsort(gap[row], kind="stable")[: n_best - 1]
+            near.sort()
+            rest = score[row].sum() - score[row[near]].sum()
+            spans = [(ends[i] - n[i], ends[i]) for i in near]
+            choices = [model.choices(units[row[i]], n_best, own[a:b]) for i, (a, b) in zip(near, spans, strict=True)]
+            sums = _best_sums([[s for s, _ in c] for c in choices], n_best)
+            scores.append([rest + s for s, _ in sums])
+            ids.append(model.spelt(own))
+            place = model.places(own) if len(ids[-1]) > len(own) else range(len(own) + 1)
+            others.append([[
+                {"at": place[a], "size": place[b] - place[a], "ids": choice[i][1]}
+                for (a, b), choice, i in zip(spans[::-1], choices[::-1], taken[::-1], strict=True) if i] for _, taken in sums[1:]])
         back = model.decode([x.tolist() for x in ids])
         yield pa.record_batch({
-            "doc_id": batch["doc_id"].slice(first, len(ids)).combine_chunks(), "ids": pa.array(ids, pa.list_(pa.int32())),
+            "doc_id": batch["doc_id"].slice(first, len(ids)).combine_chunks(), "ids": _lists(ids),
             "n_pieces": pa.array([len(x) for x in ids], pa.int32()), "scores": pa.array(scores, pa.list_(pa.float64())),
-            "round_trip": [x == t for x, t in zip(back, texts[first : first + 512], strict=True)]})
+            "round_trip": [x == t for x, t in zip(back, texts[first : first + 512], strict=True)],
+            "others": pa.array(others, _OTHERS)})
 
 
 def document_pieces(spark, data_dir: str, model_file: str | None = None) -> DataFrame:

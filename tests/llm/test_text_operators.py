@@ -212,6 +212,24 @@ def test_pieces_round_trip(spark, rows):
     assert all(r["round_trip"] for r in pieces.encode_documents(table(spark, rows + [(500, " a\t\n 日本😀 ")]), path).collect())
 
 
+def test_all_best_segmentations_are_returned(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["another word", "aaaaaaa aaaaaaa", "日本 news 😀 ünseen 😀😀 ends", "a", "", None, "two\nlines  of text"]
+    found = pieces.encode_documents(table(spark, list(enumerate(texts))), path, 4)
+    with open(path, "rb") as f:
+        model = pieces.PieceModel(f.read())
+    written_out = pieces.all_segmentations(found).orderBy("doc_id", "rank").collect()
+    for r in found.collect():
+        text, ways = texts[r["doc_id"]] or "", [w["ids"] for w in written_out if w["doc_id"] == r["doc_id"]]
+        assert ways[0] == r["ids"] and len({*map(tuple, ways)}) == len(ways) == len(r["scores"])
+        assert r["scores"] == pytest.approx([s for s, _ in pieces.text_n_best(model, text, 4)])
+        assert [model.decode(w) if w else "" for w in ways] == [text] * len(ways)
+        if text.isascii() and "\n" not in text:  # others hold characters without a piece
+            assert [sum(model.log_p[w]) for w in ways] == pytest.approx(r["scores"])
+    assert {r["doc_id"]: r["text"] for r in pieces.decode_documents(found, path).collect()} == {
+        i: t or "" for i, t in enumerate(texts)}
+
+
 def test_licenses(spark):
     docs = [(1, "word " * 40 + licenses.TEMPLATES["MIT"][2] + " end" * 9), (2, "Licensed under CC BY 4.0."), (3, "a license")]
     got = {r["doc_id"]: r["licenses"] for r in licenses.scan_licenses(table(spark, docs)).collect()}
