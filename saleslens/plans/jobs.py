@@ -43,7 +43,7 @@ def _summary_lines(summary_row) -> list[str]:
 
 
 def _export_cleaned(spark: SparkSession, cleaned: DataFrame, export_dir: str) -> JobResult:
-    csv_path = write_csv(cleaned, f"{export_dir}/cleaned_lines")
+    csv_path = write_csv(cleaned, f"{export_dir}/cleaned_lines", "gzip")
     summary = profiling.validation_summary(cleaned)
     row = summary.collect()[0]
     text_path = write_text_summary(spark, _summary_lines(row), f"{export_dir}/summary")
@@ -216,5 +216,5 @@ def full_sales_refresh(spark: SparkSession, listing: DataFrame, raw: DataFrame,
 
 def cleaned_csv_roundtrip(spark: SparkSession, cleaned: DataFrame, path: str) -> DataFrame:
     """Write cleaned lines as CSV and read them back with the fixed schema."""
-    write_csv(cleaned.select(*CLEAN_SCHEMA.names), path)
+    write_csv(cleaned.select(*CLEAN_SCHEMA.names), path, "gzip")
     return read_csv(spark, path, CLEAN_SCHEMA)
