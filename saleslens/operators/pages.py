@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from saleslens.functions.expressions import as_amount
 from saleslens.functions.moments import merged_moments
 from saleslens.operators.topk import top_k_per_group
+from saleslens.workspace import stored
 
 
 class DashboardCells(NamedTuple):
@@ -154,11 +155,27 @@ def _trend(picked: DataFrame, cells: DashboardCells) -> DataFrame:
         "x_min", "x_max")
 
 
+def deal_products(figures: DataFrame, sets: int, most: int = 1_000_000) -> DataFrame:
+    """Figures per product, dealt by product so that a task has at most about
+    ``most`` rows when each of them is added up for ``sets`` sets of cells."""
+    products = figures.where("part = 'product'")
+    parts = max(figures.sparkSession.sparkContext.defaultParallelism, products.count() * sets // most)
+    return products.repartition(parts, "item")
+
+
 def _products(k: int) -> Callable[[DataFrame, DashboardCells], DataFrame]:
     sums = _sums("product", "product_name", ["sales", "profit", "quantity"])
     order = [F.col("sales").desc(), F.col("product_name").asc()]
-    return lambda picked, cells: top_k_per_group(sums(picked, cells), ["selection"], order, k, "product_rank").select(
-        "selection", "product_rank", "product_name", "sales", "profit", "quantity")
+
+    def panel(picked: DataFrame, cells: DashboardCells) -> DataFrame:
+        # Each task adds up its own products and passes on k of them per set.
+        picked = stored(picked, "cell_sets")
+        sets = picked.select("selection").distinct().count()
+        dealt = cells._replace(figures=deal_products(cells.figures, sets))
+        return top_k_per_group(sums(picked, dealt), ["selection"], order, k, "product_rank").select(
+            "selection", "product_rank", "product_name", "sales", "profit", "quantity")
+
+    return panel
 
 
 _MONTHS = _sums("month", "order_yearmonth", ["sales"])
@@ -170,7 +187,7 @@ def _per_request(requests: DataFrame, cells: DashboardCells, panel, how: str = "
     asked = _with_selection(requests)
     picked = (_selected_cells(asked.dropDuplicates(["selection"]), cells)
               .groupBy("selection").agg(F.array_sort(F.collect_list(F.struct("region", "category"))).alias("cells"))
-              .withColumn("picked", F.to_json("cells")))
+              .withColumn("picked", F.unhex(F.md5(F.to_json("cells")))))
     different = picked.dropDuplicates(["picked"]).select(F.col("picked").alias("selection"), F.inline("cells"))
     figures = panel(different, cells).withColumnRenamed("selection", "picked")
     return (asked.select("request_id", "selection").join(picked.select("selection", "picked"), "selection", how)

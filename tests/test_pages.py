@@ -4,6 +4,7 @@ each request's lines alone. All rows are made up for the tests."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleslens.operators import pages, slices
 from saleslens.plans.staging import cleaned_lines
@@ -99,3 +100,10 @@ def test_requests_for_the_same_cells_share_their_figures(spark, cells):
         return picked.groupBy("selection").count()
 
     assert rows(pages._per_request(asked, cells, panel)) == [(1, 2), (2, 2), (3, 2)] and worked_out == [1]
+
+
+def test_products_are_dealt_by_the_sets_they_are_added_up_for(spark):
+    figures = spark.range(4000).selectExpr("'W' AS region", "'x' AS category", "'product' AS part", "concat('P', id) AS item")
+    dealt = pages.deal_products(figures, sets=10, most=1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) * 10 < 2 * 1000
