@@ -8,8 +8,9 @@ when a median or a most frequent value moves. So lines lie in two places:
 * lines with gaps are filled anew after every batch, and leave out those that
   have become equal to another line.
 
-What a batch costs beyond its own lines is the lines with gaps, and the columns
-that have gaps, which the fill values are taken from.
+What a batch costs beyond its own lines is the lines with gaps, the columns
+that have gaps, which the fill values are taken from, and one hash per line, by
+which copies are found.
 
 Each batch publishes its files together with those of earlier complete lines
 as the next release, so readers see it whole or not at all. A batch that is
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslens.operators.cleaning import drop_duplicate_rows, fill_lines, fill_values, has_missing, parse_lines
+from saleslens.operators.cleaning import fill_lines, fill_values, has_missing, parse_lines, split_by_repeats
 from saleslens.operators.features import add_features
 from saleslens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from saleslens.sources.releases import current_release, new_folder, publish_release
@@ -43,27 +44,29 @@ def _add_batch(batch: DataFrame, batch_id: int, base: str, reading: str) -> None
     """``reading`` names the folder of everything received since the input was
     last read from its start."""
     spark = batch.sparkSession
-    received, distinct = f"{base}/{reading}/received", f"{base}/{reading}/distinct"
+    received = f"{base}/{reading}/received"
     lines = batch.select(*RAW_COLUMNS)
-    lines.withColumn("gaps", has_missing(lines)).write.mode("overwrite").partitionBy("gaps").parquet(
-        f"{received}/batch_id={batch_id}")
-    everything = spark.read.schema(f"{_ddl()}, gaps boolean, batch_id bigint").parquet(received)
-    own = everything.where((F.col("batch_id") == batch_id) & ~F.col("gaps")).select(*RAW_COLUMNS)
-    jobs.write_batch_rows(jobs.new_distinct_rows(spark, own, distinct, batch_id), distinct, batch_id)
-    complete = fill_lines(jobs.read_sink_rows(spark, distinct), {}, {})
-
-    with_gaps = everything.where("gaps").select(*RAW_COLUMNS)
-    filled = drop_duplicate_rows(fill_lines(with_gaps, *fill_values(everything.select(*RAW_COLUMNS), with_gaps)))
-    # Only complete lines with the same key can be equal to a filled one.
-    same_key = complete.select(*RAW_COLUMNS).join(filled.select("row_id").distinct(), "row_id", "left_semi")
-    filled = filled.subtract(same_key.select(*filled.columns))
+    (lines.withColumn("gaps", has_missing(lines)).write.mode("overwrite").option("compression", "zstd")
+     .partitionBy("gaps").parquet(f"{received}/batch_id={batch_id}"))
+    everything = (spark.read.schema(f"{_ddl()}, gaps boolean, batch_id bigint").parquet(received)
+                  .where(F.col("batch_id") <= batch_id).withColumn("own", F.col("batch_id") == batch_id).drop("batch_id"))
+    raw = everything.select(*RAW_COLUMNS)
+    filled = fill_lines(everything, *fill_values(raw, everything.where("gaps").select(*RAW_COLUMNS)))
+    # Whole lines are compared only where hashes say that there may be copies.
+    single, others = split_by_repeats(filled, *RAW_COLUMNS)
+
+    def one_each(wanted: str, known: str) -> DataFrame:
+        """The wanted lines, one of each, without those equal to a known one."""
+        pick = lambda rows, which: rows.where(which).select(*RAW_COLUMNS)
+        return pick(single, wanted).unionByName(pick(others, wanted).subtract(pick(others, known)))
 
     release = {name: folder for name, folder in current_release(spark, base).items()
                if name.startswith(f"{reading}/{_COMPLETE}/")}
-    for name, rows in ((f"{reading}/{_COMPLETE}/{batch_id}", complete.where(F.col("batch_id") == batch_id).select(*RAW_COLUMNS)),
-                       (f"{reading}/{_FILLED}", filled)):
+    for name, rows in ((f"{reading}/{_COMPLETE}/{batch_id}", one_each("own AND NOT gaps", "NOT own AND NOT gaps")),
+                       (f"{reading}/{_FILLED}", one_each("gaps", "NOT gaps"))):
         release[name] = new_folder()
-        add_features(parse_lines(rows)).select(*CLEAN_COLUMNS).write.parquet(f"{base}/{release[name]}")
+        (add_features(parse_lines(rows)).select(*CLEAN_COLUMNS)
+         .write.option("compression", "zstd").parquet(f"{base}/{release[name]}"))
     publish_release(spark, base, release)
 
 

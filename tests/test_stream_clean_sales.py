@@ -59,3 +59,13 @@ def test_rewritten_input_is_read_afresh(spark, parts, tmp_path):
     for part in parts[:2]:
         pq.write_table(part.toArrow(), source)
         assert _same(keep_sales_clean(spark, source, base), clean_sales(spark.read.parquet(source)))
+
+
+def test_complete_lines_are_stored_as_received_and_cleaned_only(spark, odd_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    source, base = f"{tmp_path}/in", f"{tmp_path}/out"
+    lines = read_order_lines(spark, odd_dir).select(*RAW_COLUMNS).dropna().dropDuplicates().limit(50)
+    lines.coalesce(1).write.parquet(source)
+    assert keep_sales_clean(spark, source, base).count() == 50
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in (tmp_path / "out").rglob("*.parquet")) == 100
