@@ -6,6 +6,8 @@ whole-stage code generation and needs no Python worker.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,20 @@ def round_half_up(c, places: int = 2) -> Column:
 
 
 def exact_sum(c) -> Column:
-    """Sum in decimal arithmetic, as a double. Sums of equal amounts are then
-    equal whatever the order of the rows, so ranks and ties can rest on them."""
-    return F.sum(as_amount(c)).cast("double")
+    """Exact sum of amounts, as a double. Sums of equal amounts are then equal
+    whatever the order of the rows, so ranks and ties can rest on them.
+
+    Amounts below 100,000 with at most four decimals are added as whole
+    ten-thousandths, which takes a fraction of the time; a sum has room for
+    billions of them. All others are added as decimals."""
+    c = col_or_name(c)
+    value = c.cast("double")
+    small = F.when(F.abs(value) < 100_000, F.rint(value * 10_000))
+    whole = F.when(small / 10_000 == value, small.cast("long"))
+    short = F.sum(whole).cast("decimal(19,0)") * F.lit(Decimal("0.0001"))
+    # Two digits below the widest decimal leave room for the last addition.
+    other = F.sum(F.when(whole.isNull(), as_amount(c))).cast("decimal(37,10)")
+    return F.coalesce(short + other, short, other).cast("double")
 
 
 def as_amount(c) -> Column:

@@ -4,11 +4,12 @@ All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from saleslens.functions.expressions import parse_order_date
+from saleslens.functions.expressions import exact_sum, parse_order_date
 from saleslens.operators import reports, rfm, slices, stats
 from saleslens.schema import RAW_SCHEMA, SALES_TABLE_SCHEMA
 from saleslens.sources.csv_files import read_csv, write_csv
@@ -33,6 +34,17 @@ def test_equal_sums_tie(spark):
     assert [r["product_name"] for r in slices.slice_top_products(lines).collect()] == ["A", "B"]
 
 
+def test_small_amounts_are_added_as_whole_numbers(spark, capsys):
+    groups = {"small": [0.1, 0.2, -99999.9999], "other": [1e5, 123456789.125, 0.00001], "none": [None],
+              "mixed": [0.1, None, 1e12, 0.1234567, -0.3, 0.0]}
+    lines = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    sums = lines.groupBy("k").agg(exact_sum("v").alias("v"))
+    expected = {k: float(sum(Decimal(repr(v)) for v in vs if v is not None)) for k, vs in groups.items()}
+    assert {r["k"]: r["v"] for r in sums.collect()} == expected | {"none": None}
+    sums.explain()
+    assert "as bigint" in capsys.readouterr().out
+
+
 def test_date_with_line_break_is_no_date(spark):
     got = spark.createDataFrame([("1/2/2024\n",), ("1/2/2024",)], "d string").select(parse_order_date("d")).collect()
     assert [r[0] for r in got] == [None, datetime.date(2024, 1, 2)]
