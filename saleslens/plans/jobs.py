@@ -182,10 +182,11 @@ def sales_table_load(spark: SparkSession, cleaned: DataFrame, location: str, tab
 
 def landed_lines(listing: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw order lines together with the rows of all listed workbooks, which
-    arrived at their file's time."""
+    arrived at their file's time. Workbooks are decoded once, and only their
+    rows are stored for that."""
     times = listing.select(F.col("path").alias("source_path"), F.col("modification_time").alias("ingested_at"))
-    rows = read_workbooks(listing).join(times, "source_path")
-    return raw.select(*RAW_COLUMNS).unionByName(rows.select(*RAW_COLUMNS))
+    rows = stored(read_workbooks(listing).join(times, "source_path").select(*RAW_COLUMNS), "workbook_rows")
+    return raw.select(*RAW_COLUMNS).unionByName(rows)
 
 
 def full_sales_refresh(spark: SparkSession, listing: DataFrame, raw: DataFrame, root: str,
@@ -199,7 +200,7 @@ def full_sales_refresh(spark: SparkSession, listing: DataFrame, raw: DataFrame,
     before it in place.
     """
     release, new = current_release(spark, root), new_folder()
-    cleaned = stored(clean_sales(stored(landed_lines(listing, raw), "landed_lines")), "cleaned_lines")
+    cleaned = stored(clean_sales(landed_lines(listing, raw)), "cleaned_lines", "zstd")
     constraints = stored(profiling.check_constraints(cleaned), "constraints")
     export = _export_cleaned(spark, cleaned, f"{root}/{new}")
     customers = customer_segmentation_job(spark, cleaned, f"{root}/{new}")

@@ -1,10 +1,11 @@
 """The declared 33-column sales table: created if absent, upserted by row key,
 and known to SQL by a name.
 
-Each order year lies in a Parquet folder of its own. A load writes new folders
-for the years that it touches (an incoming row's year and, if the key moved,
-its old one) and publishes them together with the untouched ones as the next
-release. The table's name stands for the folders of one release: a query sees
+Each order year lies in Parquet folders of its own: one with the rows of the
+load that last touched it and, if that load left others in place, one with those.
+A load writes new folders for the years that it touches (an incoming row's year
+and, if the key moved, its old one) and publishes them together with the
+untouched ones as the next release. The table's name stands for the folders of one release: a query sees
 a load whole or not at all, and a result taken before a load stays readable.
 Loading the same lines again leaves the same rows.
 """
@@ -21,7 +22,7 @@ from saleslens.sources.releases import current_release, new_folder, publish_rele
 from saleslens.workspace import stored
 
 _MONEY = ("sales", "profit", "revenue", "cost", "discount", "profit_margin")
-#: Release entries of the table: this and the order year.
+#: Release entries of the table: this, the order year and which of its rows.
 _YEAR = "sales_table/"
 
 
@@ -77,26 +78,36 @@ def name_sales_table(spark: SparkSession, root: str, table_name: str = "sales")
     spark.sql(f"CREATE OR REPLACE VIEW {table_name} AS {_select_table(root, current_release(spark, root))}")
 
 
+def _write_by_year(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write table rows with a folder per order year and return a scan of them."""
+    (rows.withColumn("year", F.coalesce(F.col("order_year").cast("string"), F.lit("none")))
+     .write.partitionBy("year").option("compression", "zstd").parquet(path))
+    return spark.read.schema(SALES_TABLE_SCHEMA).parquet(path).select(*SALES_TABLE_COLUMNS)
+
+
+def _year_names(rows: DataFrame) -> set[str]:
+    """Order years have at most four digits, so these are few."""
+    return {str(r[0]) if r[0] is not None else "none" for r in rows.select("order_year").distinct().collect()}
+
+
 def write_years(spark: SparkSession, lines: DataFrame, root: str, release: dict[str, str]) -> dict[str, str]:
     """Write the years that ``lines`` touch, with the rows that they replace or
     add, to new folders. Returns the table's entries for the next release."""
-    incoming = stored(to_table_rows(lines), "sales_upsert")
+    new = new_folder()
+    incoming = _write_by_year(spark, to_table_rows(lines), f"{root}/{new}/loaded")
     existing = read_sales_table(spark, root, release)
     keys = incoming.select("row_id")
     years = stored(incoming.select("order_year")
                    .union(existing.join(keys, "row_id", "left_semi").select("order_year")).distinct(), "sales_upsert")
-    kept = (existing.join(F.broadcast(years), existing["order_year"].eqNullSafe(years["order_year"]), "left_semi")
-            .join(keys, "row_id", "left_anti"))
-    new = new_folder()
-    rows = kept.unionByName(incoming).withColumn("year", F.coalesce(F.col("order_year").cast("string"), F.lit("none")))
-    rows.write.partitionBy("year").parquet(f"{root}/{new}")
-    # Order years have at most four digits, so these are few.
-    touched = {str(r[0]) if r[0] is not None else "none" for r in years.collect()}
-    filled = {str(r[0]) if r[0] is not None else "none" for r in
-              spark.read.parquet(f"{root}/{new}").select("order_year").distinct().collect()} if touched else set()
-    untouched = {name: folder for name, folder in release.items()
-                 if name.startswith(_YEAR) and name.removeprefix(_YEAR) not in touched}
-    return untouched | {_YEAR + year: f"{new}/year={year}" for year in filled}
+    kept = _write_by_year(
+        spark, existing.join(F.broadcast(years), existing["order_year"].eqNullSafe(years["order_year"]), "left_semi")
+        .join(keys, "row_id", "left_anti"), f"{root}/{new}/kept")
+    touched = _year_names(years)
+    entries = {name: folder for name, folder in release.items()
+               if name.startswith(_YEAR) and name.removeprefix(_YEAR).split("/")[0] not in touched}
+    for part, rows in (("loaded", incoming), ("kept", kept)):
+        entries |= {f"{_YEAR}{year}/{part}": f"{new}/{part}/year={year}" for year in _year_names(rows)}
+    return entries
 
 
 def upsert_sales_table(spark: SparkSession, lines: DataFrame, root: str, table_name: str | None = None) -> DataFrame:

@@ -96,7 +96,7 @@ def stage(spark: SparkSession, key: tuple, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, compression: str | None = None) -> DataFrame:
     """Write an intermediate result once to the work folder and return a scan
     of it: later steps neither recompute it nor depend on the executors that
     made it, and joins see its real size. The copy goes when the session ends."""
@@ -107,7 +107,7 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     before = spark.conf.get(setting, "false")
     spark.conf.set(setting, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, compression=compression)
     finally:
         spark.conf.set(setting, before)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -20,6 +20,7 @@ from saleslens.sources.tables import read_order_lines, read_workbook_files
 from saleslens.sources.workbooks import read_workbooks
 from saleslens.streaming import jobs as streams
 from saleslens.streaming import workbook_load
+from saleslens.workspace import stored
 
 
 class Stopped(Exception):
@@ -146,3 +147,19 @@ def test_only_lines_with_a_shared_key_are_compared(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and plan.index("LeftAnti") < plan.index("Exchange hashpartitioning")
     assert {r["row_id"]: r["n"] for r in latest.collect()} == {i: i if i >= 10 else 990 + i for i in range(900)}
+
+
+def test_refresh_stores_order_lines_once(spark, small_dir, monkeypatch):
+    listing, raw = read_workbook_files(spark, small_dir).limit(1), read_order_lines(spark, small_dir)
+    sizes = []
+
+    def noted(df, *args):
+        copy = stored(df, *args)
+        sizes.append(copy.count())
+        return copy
+
+    for module in (jobs, sales_table):
+        monkeypatch.setattr(module, "stored", noted)
+    jobs.full_sales_refresh(spark, listing, raw, tempfile.mkdtemp(prefix="refresh-"), "refreshed_sales")
+    # The cleaned lines are the only stored copy as large as the order lines.
+    assert sum(size > raw.count() // 2 for size in sizes) == 1
